@@ -38,35 +38,49 @@ def _lax_int(v: Column, k: Column) -> Column:
              .when(k == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("bigint")))
 
 
+def _absent(v: Column) -> Column:
+    return v.isNull() | (F.schema_of_variant(v) == "VOID")
+
+
 def with_item(df: DataFrame, payload: str = "payload", status: str = "status", out: str = "_item") -> DataFrame:
     """Add struct ``out`` holding ``reason`` (NULL when valid; else ``error``,
     ``missing``, ``required`` or ``type``, the first that applies) and the typed
-    item fields (set only when valid)."""
+    item fields (set only when valid).
+
+    The integer fields and the text fields are each typed by one lambda over
+    an array of field values, so the generated code stays the same size
+    however many fields the model has.
+    """
     cols = df.columns
-    fields = ITEM_INT_FIELDS + ITEM_STR_FIELDS
     s1 = df.withColumn("_v", F.try_parse_json(F.col(payload)))
-    s2 = s1.select(*cols, F.col("_v").isNull().alias("_unparsed"),
-                   F.schema_of_variant("_v").alias("_top"),
-                   *[F.try_variant_get("_v", f"$.{n}", "variant").alias(f"_f_{n}") for n in fields])
-    s3 = s2.select(*cols, "_unparsed", "_top", *[f"_f_{n}" for n in fields],
-                   *[F.schema_of_variant(f"_f_{n}").alias(f"_k_{n}") for n in fields])
-    typed = []
-    for n in ITEM_INT_FIELDS:
-        typed.append(_lax_int(F.col(f"_f_{n}"), F.col(f"_k_{n}")).alias(f"_x_{n}"))
-    for n in ITEM_STR_FIELDS:
-        typed.append(F.when(F.col(f"_k_{n}") == "STRING", F.try_variant_get(f"_f_{n}", "$", "string"))
-                     .alias(f"_x_{n}"))
-    absent = [((F.col(f"_f_{n}").isNull() | (F.col(f"_k_{n}") == "VOID"))).alias(f"_a_{n}") for n in fields]
-    s4 = s3.select(*cols, "_unparsed", "_top", *typed, *absent)
-    bad = F.lit(False)
-    for n in fields:
-        bad = bad | (~F.col(f"_a_{n}") & F.col(f"_x_{n}").isNull())
-    bad = bad | ~(F.col("_x_time").isNull() | F.col("_x_time").between(MIN_EPOCH, MAX_EPOCH))
+    s2 = s1.select(
+        *cols, F.col("_v").isNull().alias("_unparsed"), F.schema_of_variant("_v").alias("_top"),
+        F.array(*[F.try_variant_get("_v", f"$.{n}", "variant") for n in ITEM_INT_FIELDS]).alias("_ints"),
+        F.array(*[F.try_variant_get("_v", f"$.{n}", "variant") for n in ITEM_STR_FIELDS]).alias("_strs"))
+    ints = F.transform("_ints", lambda v: F.struct(
+        _absent(v).alias("a"), _lax_int(v, F.schema_of_variant(v)).alias("x")))
+    strs = F.transform("_strs", lambda v: F.struct(
+        _absent(v).alias("a"),
+        F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string")).alias("x")))
+    s3 = s2.select(*cols, "_unparsed", "_top", ints.alias("_ix"), strs.alias("_sx"))
+    def wrong(e: Column) -> Column:
+        return ~e["a"] & e["x"].isNull()
+
+    time_i = ITEM_INT_FIELDS.index("time")
+    t = F.col("_ix")[time_i]["x"]
+    bad = F.exists("_ix", wrong) | F.exists("_sx", wrong) | ~(t.isNull() | t.between(MIN_EPOCH, MAX_EPOCH))
+    required = F.col("_ix")[ITEM_INT_FIELDS.index("id")]["a"] | F.col("_sx")[ITEM_STR_FIELDS.index("type")]["a"]
     reason = (F.when((F.col(status) == "error") | F.col("_unparsed"), "error")
                .when(~F.col("_top").startswith("OBJECT") | (F.col("_top") == "OBJECT<>"), "missing")
-               .when(F.col("_a_id") | F.col("_a_type"), "required")
+               .when(required, "required")
                .when(bad, "type"))
-    s5 = s4.select(*cols, *[f"_x_{n}" for n in fields], reason.alias("_reason"))
+    s4 = s3.select(*cols, "_ix", "_sx", reason.alias("_reason"))
+
+    def value(name: str) -> Column:
+        if name in ITEM_INT_FIELDS:
+            return F.col("_ix")[ITEM_INT_FIELDS.index(name)]["x"]
+        return F.col("_sx")[ITEM_STR_FIELDS.index(name)]["x"]
+
     item = F.struct(F.col("_reason").alias("reason"),
-                    *[F.when(F.col("_reason").isNull(), F.col(f"_x_{n}")).alias(n) for n in ITEM_COLUMNS])
-    return s5.select(*cols, item.alias(out))
+                    *[F.when(F.col("_reason").isNull(), value(n)).alias(n) for n in ITEM_COLUMNS])
+    return s4.select(*cols, item.alias(out))
