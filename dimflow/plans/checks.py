@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dimflow.operators import audits, history_checks as hc, sketches
-from dimflow.plans.dimension import facts, history, states
+from dimflow.plans.dimension import ACTOR_HISTORY_BACKFILL_SQL, facts, history, states
 from dimflow.session import join_path, work_dir
 
 VERSION = 2021
@@ -170,3 +170,26 @@ def rating_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of credit ratings per year."""
     q = sketches.approx_quantiles(facts(spark, folder), "year", "rating")
     return q.select("year", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+HISTORY_SNAPSHOT_RECONCILE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM actor_states WHERE current_year <= 2021),
+bad AS (SELECT DISTINCT actorid FROM d GROUP BY actorid, current_year HAVING count(*) > 1),
+ex AS (SELECT actorid, quality_class, is_active, start_date, end_date FROM (
+""" + ACTOR_HISTORY_BACKFILL_SQL + """
+)),
+st AS (SELECT DISTINCT actorid, quality_class, is_active, start_date, end_date
+       FROM actor_history WHERE current_year = 2021),
+j AS (SELECT coalesce(st.actorid, ex.actorid) AS a, st.actorid IS NOT NULL AS ins, ex.actorid IS NOT NULL AS inx
+      FROM st FULL JOIN ex ON st.actorid = ex.actorid AND st.start_date = ex.start_date
+       AND st.end_date = ex.end_date AND st.quality_class IS NOT DISTINCT FROM ex.quality_class
+       AND st.is_active IS NOT DISTINCT FROM ex.is_active),
+per AS (SELECT a, count(*) FILTER (WHERE ins) AS ns, count(*) FILTER (WHERE inx) AS nx,
+               count(*) FILTER (WHERE ins AND NOT inx) AS os, count(*) FILTER (WHERE inx AND NOT ins) AS ox
+        FROM j GROUP BY a)
+SELECT coalesce(per.a, bad.actorid) AS actorid,
+       CASE WHEN bad.actorid IS NOT NULL THEN 'quarantined' WHEN coalesce(ns, 0) = 0 THEN 'missing_stored'
+            WHEN nx = 0 THEN 'missing_expected' WHEN os = 0 AND ox = 0 THEN 'match' ELSE 'differ' END AS status,
+       coalesce(os, 0) AS only_stored, coalesce(ox, 0) AS only_expected
+FROM per FULL JOIN bad ON per.a = bad.actorid
+"""

@@ -16,7 +16,7 @@ CASES = [
     (dimension, "actor_history_from_facts"), (dimension, "actor_history_increment"),
     (dimension, "actor_history_increment_literal"), (dimension, "history_change_kinds"),
     (checks, "history_open_closed_split"), (checks, "history_as_of_lookup"), (checks, "class_transition_counts"),
-    (checks, "history_interval_audit"), (checks, "snapshot_constraint_audit"), (checks, "facts_quality_audit"),
+    (checks, "history_interval_audit"), (checks, "history_snapshot_reconcile"), (checks, "snapshot_constraint_audit"), (checks, "facts_quality_audit"),
     (checks, "hot_actor_keys"),
     (joins, "facts_states_merge_join"), (joins, "facts_skew_join"), (joins, "hot_key_split_join"),
     (joins, "state_tier_broadcast_join"), (joins, "states_history_bucket_join"),
