@@ -135,36 +135,39 @@ def _interval(cls: Column, active: Column, start: Column, end: Column) -> Column
                     start.cast("int").alias("start_date"), end.cast("int").alias("end_date"))
 
 
-def increment_inputs(history: DataFrame, snapshot: DataFrame, period: int,
-                     spec: ScdSpec = DEFAULT) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Distinct open rows, closed rows and snapshot rows for an increment to ``period``.
-
-    ``history`` must hold the rows of version ``period - 1``; ``snapshot`` the
-    snapshot rows (only ``period`` is used). Returns ``(open_joined, closed,
-    quarantined)`` where ``open_joined`` is the full outer join of open rows
-    and snapshot rows on the key, without quarantined keys, with columns
-    ``o_*`` and ``s_*`` and flags ``has_open``/``has_snap``.
+def increment_frame(history: DataFrame, snapshot: DataFrame, period: int,
+                    spec: ScdSpec = DEFAULT) -> DataFrame:
+    """History rows of version ``period - 1`` and snapshot rows of ``period``,
+    co-grouped by key in one shuffle.
+
+    Both sides are unioned (``_src`` is ``h`` or ``s``), clustered by key once
+    and made exact-distinct (snapshot rows compare their item array by
+    fingerprint). Per-key windows over that one partitioning add ``_n_open``
+    and ``_n_snap`` (distinct open and snapshot rows) and ``_snap`` (the
+    snapshot's tracked values when there is exactly one).
     """
-    prev = period - 1
-    key = spec.key
-    hist = history.select(key, *spec.tracked, "start_date", "end_date").repartition(key).dropDuplicates()
-    open_rows = hist.where(F.col("end_date") == prev)
-    closed = hist.where(F.col("end_date") < prev)
-    open_flag = (F.count(F.lit(1)).over(Window.partitionBy(key)) > 1)
-    open_rows = open_rows.withColumn("_o_conflict", open_flag)
-    snap = distinct_snapshots(snapshot.where(F.col(spec.period) == period), spec)
-    o = open_rows.select(key, "_o_conflict", F.lit(True).alias("has_open"),
-                         *[F.col(c).alias(f"o_{c}") for c in spec.tracked],
-                         F.col("start_date").alias("o_start"), F.col("end_date").alias("o_end"))
-    s = snap.select(key, F.col("_conflict").alias("_s_conflict"), F.lit(True).alias("has_snap"),
-                    *[F.col(c).alias(f"s_{c}") for c in spec.tracked])
-    joined = o.join(s, key, "full")
-    bad = F.coalesce(F.col("_o_conflict"), F.lit(False)) | F.coalesce(F.col("_s_conflict"), F.lit(False))
-    joined = joined.withColumn("_bad", bad)
-    quarantined = joined.where("_bad").select(key).distinct()
-    clean = joined.where(~F.col("_bad")).drop("_bad", "_o_conflict", "_s_conflict")
-    closed_clean = closed.join(quarantined, key, "left_anti")
-    return clean, closed_clean, quarantined
+    key, prev = spec.key, period - 1
+    c0, c1 = spec.tracked
+    present_other = [c for c in spec.other if c in snapshot.columns]
+    h = history.select(key, c0, c1, F.col("start_date").cast("int"), F.col("end_date").cast("int"),
+                       F.lit("h").alias("_src"), F.lit(None).cast("string").alias("_s_other"),
+                       F.lit(None).cast("long").alias("_s_x"), F.lit(None).cast("int").alias("_s_m"))
+    snap = snapshot.where(F.col(spec.period) == period)
+    light = [c for c in present_other if c != "films"]
+    heavy = [c for c in present_other if c == "films"]
+    s = snap.select(key, c0, c1, F.lit(None).cast("int").alias("start_date"), F.lit(None).cast("int").alias("end_date"),
+                    F.lit("s").alias("_src"),
+                    F.to_json(F.struct(*[F.col(c) for c in light], *[F.size(c).alias(f"n_{c}") for c in heavy]))
+                     .alias("_s_other"),
+                    (F.xxhash64(*[F.col(c) for c in heavy]) if heavy else F.lit(None)).cast("long").alias("_s_x"),
+                    (F.hash(*[F.col(c) for c in heavy]) if heavy else F.lit(None)).cast("int").alias("_s_m"))
+    u = h.unionByName(s).repartition(key).dropDuplicates()
+    w = Window.partitionBy(key)
+    is_open = (F.col("_src") == "h") & (F.col("end_date") == prev)
+    return (u.withColumn("_n_open", F.sum(is_open.cast("int")).over(w))
+             .withColumn("_n_snap", F.sum((F.col("_src") == "s").cast("int")).over(w))
+             .withColumn("_snap", F.max(F.when(F.col("_src") == "s", F.struct(F.col(c0).alias("c0"), F.col(c1).alias("c1"))))
+                         .over(w)))
 
 
 def scd2_increment(history: DataFrame, snapshot: DataFrame, period: int,
@@ -175,44 +178,51 @@ def scd2_increment(history: DataFrame, snapshot: DataFrame, period: int,
     is extended to ``period``; a changed one is kept and a new row opens; an
     open row with no snapshot stays as it is; a new key opens a row. Keys with
     two different open rows or snapshot rows are quarantined (second frame).
-    One full outer join of the open rows with the snapshot, then ``inline`` of
-    a conditional array and a union with the closed rows.
+    One shuffle: every output row is decided from its key's co-grouped rows.
     """
-    key = spec.key
-    joined, closed, quarantined = increment_inputs(history, snapshot, period, spec)
-    o_cls, o_act = F.col(f"o_{spec.tracked[0]}"), F.col(f"o_{spec.tracked[1]}")
-    s_cls, s_act = F.col(f"s_{spec.tracked[0]}"), F.col(f"s_{spec.tracked[1]}")
-    has_o = F.coalesce(F.col("has_open"), F.lit(False))
-    has_s = F.coalesce(F.col("has_snap"), F.lit(False))
-    same = same_tracked(spec, "o_", "s_")
+    key, prev = spec.key, period - 1
+    c0, c1 = spec.tracked
+    u = increment_frame(history, snapshot, period, spec)
+    ok = (F.col("_n_open") <= 1) & (F.col("_n_snap") <= 1)
+    quarantined = u.where(~ok).select(key).distinct()
     p = F.lit(period)
-    kept = _interval(o_cls, o_act, F.col("o_start"), F.col("o_end"))
-    extended = _interval(o_cls, o_act, F.col("o_start"), p)
-    opened = _interval(s_cls, s_act, p, p)
-    rows = (F.when(has_o & has_s & same, F.array(extended))
-             .when(has_o & has_s, F.array(kept, opened))
-             .when(has_o, F.array(kept))
-             .otherwise(F.array(opened)))
-    moved = joined.select(key, F.inline(rows))
-    out = moved.unionByName(closed.select(key, *spec.tracked, "start_date", "end_date"))
-    return out.withColumn("current_year", F.lit(period).cast("int")), quarantined
+    same = F.col(c0).eqNullSafe(F.col("_snap.c0")) & F.col(c1).eqNullSafe(F.col("_snap.c1"))
+    kept = _interval(F.col(c0), F.col(c1), F.col("start_date"), F.col("end_date"))
+    extended = _interval(F.col(c0), F.col(c1), F.col("start_date"), p)
+    opened = _interval(F.col("_snap.c0"), F.col("_snap.c1"), p, p)
+    own = _interval(F.col(c0), F.col(c1), p, p)
+    is_h = F.col("_src") == "h"
+    rows = (F.when(is_h & (F.col("end_date") < prev), F.array(kept))
+             .when(is_h & (F.col("end_date") == prev) & (F.col("_n_snap") == 1) & same, F.array(extended))
+             .when(is_h & (F.col("end_date") == prev) & (F.col("_n_snap") == 1), F.array(kept, opened))
+             .when(is_h & (F.col("end_date") == prev), F.array(kept))
+             .when(~is_h & (F.col("_n_open") == 0), F.array(own))
+             .otherwise(F.array().cast(INTERVALS)))
+    out = u.where(ok).select(key, F.inline(rows)).withColumn("current_year", p.cast("int"))
+    return out.select(key, "quality_class", "is_active", "start_date", "end_date", "current_year"), quarantined
 
 
 def change_kinds(history: DataFrame, snapshot: DataFrame, period: int,
                  spec: ScdSpec = DEFAULT) -> DataFrame:
-    """Each key of an increment sorted into unchanged, changed, new or absent."""
-    key = spec.key
-    joined, _, _ = increment_inputs(history, snapshot, period, spec)
-    has_o = F.coalesce(F.col("has_open"), F.lit(False))
-    has_s = F.coalesce(F.col("has_snap"), F.lit(False))
-    kind = (F.when(has_o & has_s & same_tracked(spec, "o_", "s_"), "unchanged")
-             .when(has_o & has_s, "changed").when(has_s, "new").otherwise("absent"))
-    return joined.select(key, kind.alias("kind"),
-                         F.col(f"o_{spec.tracked[0]}").alias("old_class"),
-                         F.col(f"o_{spec.tracked[1]}").alias("old_active"),
-                         F.col("o_start").cast("int").alias("old_start"),
-                         F.col(f"s_{spec.tracked[0]}").alias("new_class"),
-                         F.col(f"s_{spec.tracked[1]}").alias("new_active"))
+    """Each key of an increment sorted into unchanged, changed, new or absent.
+
+    Keys with conflicting open or snapshot rows are left out.
+    """
+    key, prev = spec.key, period - 1
+    c0, c1 = spec.tracked
+    u = increment_frame(history, snapshot, period, spec)
+    ok = (F.col("_n_open") <= 1) & (F.col("_n_snap") <= 1)
+    is_open = (F.col("_src") == "h") & (F.col("end_date") == prev)
+    lead = is_open | ((F.col("_src") == "s") & (F.col("_n_open") == 0))
+    has_s = F.col("_n_snap") == 1
+    same = F.col(c0).eqNullSafe(F.col("_snap.c0")) & F.col(c1).eqNullSafe(F.col("_snap.c1"))
+    kind = (F.when(is_open & has_s & same, "unchanged").when(is_open & has_s, "changed")
+             .when(is_open, "absent").otherwise("new"))
+    return u.where(ok & lead).select(
+        key, kind.alias("kind"),
+        F.when(is_open, F.col(c0)).alias("old_class"), F.when(is_open, F.col(c1)).alias("old_active"),
+        F.when(is_open, F.col("start_date")).cast("int").alias("old_start"),
+        F.col("_snap.c0").alias("new_class"), F.col("_snap.c1").alias("new_active"))
 
 
 def scd2_increment_literal(history: DataFrame, snapshot: DataFrame, period: int,
