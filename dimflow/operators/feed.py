@@ -58,9 +58,22 @@ def poll_ids(polls: DataFrame) -> DataFrame:
     return expand_ranges(c, "cursor", "head").select("shard", "polled_at", "item_id")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy per-row work over every core when the input arrives in
+    fewer partitions than the cluster has cores (a few large files); inputs
+    already split finer are left as they are, with no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def validate_items(items: DataFrame) -> DataFrame:
-    """Every fetch row with ``valid``, ``reason`` and the typed item fields."""
-    v = with_item(items, out="_i")
+    """Every fetch row with ``valid``, ``reason`` and the typed item fields.
+
+    To keep only valid or only invalid rows, store this result first (see
+    ``store_validated``): a filter on ``valid`` would otherwise be pushed below
+    the validation and evaluate it twice.
+    """
+    v = with_item(spread(items), out="_i")
     return v.select("item_id", "fetched_at", F.col("_i.reason").isNull().alias("valid"),
                     F.col("_i.reason").alias("reason"), *[F.col(f"_i.{c}").alias(c) for c in ITEM_COLUMNS])
 

@@ -37,15 +37,16 @@ def feed_poll_ids(spark: SparkSession, folder: str) -> DataFrame:
 def feed_item_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Every fetched payload validated against the item model; rejects are
     written with their reason to a quarantine table."""
-    v = fd.validate_items(items(spark, folder))
+    base = work_dir(spark, "feed_item_validate")
+    v = fd.store_validated(items(spark, folder), join_path(base, "validated"))
     v.where(~F.col("valid")).select("item_id", "fetched_at", "reason").write.mode("overwrite").parquet(
-        join_path(work_dir(spark, "feed_item_validate"), "quarantine"))
+        join_path(base, "quarantine"))
     return v
 
 
 def feed_items_to_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid fetched item as a common document (repeated fetches repeat)."""
-    v = fd.validate_items(items(spark, folder)).where("valid")
+    v = validated(spark, folder, "feed_items_to_documents").where("valid")
     return fd.to_documents(v, RUN_TS)
 
 
@@ -127,7 +128,7 @@ def feed_fetch_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_distinct_authors_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct authors of valid fetched items per hour of fetch time."""
-    v = fd.validate_items(items(spark, folder)).where(F.col("valid") & (F.col("by") != ""))
+    v = validated(spark, folder, "feed_distinct_authors_approx").where(F.col("valid") & (F.col("by") != ""))
     hourly = v.select(F.date_trunc("HOUR", F.col("fetched_at")).cast("timestamp_ntz").alias("hour_start"), "by")
     return approx_distinct(hourly, "hour_start", "by").withColumnRenamed("distinct", "authors")
 

@@ -45,8 +45,12 @@ def store_partition(df: DataFrame, path: str, column: str, value) -> None:
 
 
 def store_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Write ``df`` partitioned by ``column``, replacing only the partitions present."""
-    (df.repartition(column).write.mode("overwrite")
+    """Write ``df`` partitioned by ``column``, replacing only the partitions present.
+
+    No shuffle by ``column``: every task writes its own rows of each partition,
+    so a large period is written by many tasks, not one.
+    """
+    (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(column).parquet(path))
 

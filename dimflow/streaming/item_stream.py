@@ -35,19 +35,29 @@ def read_item_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
 
 def known_items(items: DataFrame) -> DataFrame:
     """Streaming: each item id once, from its first valid fetch."""
-    v = with_item(items, out="_i").where(F.col("_i.reason").isNull()).select(
+    v = with_item(items, out="_i").select(
         F.col("_i.id").alias("id"), "fetched_at", F.col("_i.type").alias("type"),
-        F.col("_i.by").alias("by"), F.col("_i.time").alias("time"))
+        F.col("_i.by").alias("by"), F.col("_i.time").alias("time"),
+        F.col("_i.reason").isNull().alias("_valid"),
+        F.coalesce(F.col("_i.id"), F.col("item_id")).alias("_key"))
 
     def first_seen(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # Invalid fetches are dropped here rather than by a filter before the
+        # state: such a filter would be pushed below the validation and run it twice.
         if state.exists:
             return
-        pdf = pd.concat(list(batches)).sort_values(["fetched_at", "type", "by", "time"], kind="stable")
+        pdf = pd.concat(list(batches))
+        pdf = pdf[pdf["_valid"]]
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(["fetched_at", "type", "by", "time"], kind="stable")
         state.update((True,))
-        yield pdf.head(1)
+        yield pdf.head(1).drop(columns=["_valid", "_key"])
 
-    return v.groupBy("id").applyInPandasWithState(first_seen, KNOWN_SCHEMA, "seen boolean", "append",
-                                                  GroupStateTimeout.NoTimeout)
+    # Invalid fetches carry no id; keying them by the requested item_id spreads
+    # them over many groups instead of one NULL group.
+    return v.groupBy("_key").applyInPandasWithState(first_seen, KNOWN_SCHEMA, "seen boolean", "append",
+                                                    GroupStateTimeout.NoTimeout)
 
 
 def _hour(seconds: F.Column) -> F.Column:
