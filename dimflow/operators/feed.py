@@ -213,3 +213,44 @@ def poll_health(polls: DataFrame) -> DataFrame:
                       "failed", "backward", "stalled", "first_head", "max_head",
                       (F.col("max_head") - F.col("first_head")).alias("emitted"),
                       "first_poll", "last_poll", F.col("max_gap_seconds").cast("double"))
+
+
+def fetch_by_id(ids: DataFrame, id_col: str, make_fetcher, tasks: int, retries: int = 2,
+                backoff_seconds: float = 1.0) -> DataFrame:
+    """Fetch each ID's payload on the executors.
+
+    ``make_fetcher()`` is called once per task and returns ``fetch(id) ->
+    str | None`` (the body text, None for a JSON-null body) that may raise on
+    transport errors. Each ID is tried up to ``retries + 1`` times; the
+    result is ``status`` ``ok``, ``missing`` or ``error`` with ``payload`` and
+    ``fetched_at``. ``tasks`` caps how many fetches run at once. Filter the IDs
+    before calling: nothing is pushed through the fetch.
+    """
+    import datetime
+    import time
+
+    import pandas as pd
+
+    def run(batches):
+        fetch = make_fetcher()
+        for pdf in batches:
+            status, payload, when = [], [], []
+            for item_id in pdf[id_col]:
+                result, state = None, "error"
+                for attempt in range(retries + 1):
+                    try:
+                        body = fetch(int(item_id))
+                        result = body
+                        state = "ok" if body is not None and body.strip() != "null" else "missing"
+                        break
+                    except Exception:
+                        if attempt < retries:
+                            time.sleep(backoff_seconds)
+                status.append(state)
+                payload.append(result if state != "error" else None)
+                when.append(datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None))
+            yield pdf.assign(status=status, payload=payload, fetched_at=pd.Series(when, dtype="datetime64[us]"))
+
+    schema = ids.schema.simpleString()[len("struct<"):-1]
+    out_schema = f"{schema}, status string, payload string, fetched_at timestamp_ntz"
+    return ids.repartition(tasks).mapInPandas(run, out_schema)

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
+# The parser turns an unquoted empty field into this token and a quoted empty
+# field into "", so only the former reads as NULL.
+NULL_TOKEN = "\u0000"
 
 
 def _with_corrupt(schema: T.StructType) -> T.StructType:
@@ -39,6 +42,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
     """
     df = (spark.read.schema(_with_corrupt(schema)).option("header", header).option("sep", sep)
                .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
+               .option("nullValue", NULL_TOKEN).option("emptyValue", "")
                .option("columnNameOfCorruptRecord", CORRUPT).option("enforceSchema", True)
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .csv(path))
