@@ -116,7 +116,8 @@ def snapshot_step(prev: DataFrame, facts: DataFrame, period: int,
     key = spec.key
     flagged = flag_snapshot_conflicts(prev.where(F.col(spec.snapshot_period) == period - 1), spec)
     quarantined = flagged.where("_conflict").select(key).distinct()
-    cur = yearly_rollup(facts.where(F.col(spec.period) == period), spec)
+    # Clustering the facts by key lets the roll-up and the join reuse one partitioning.
+    cur = yearly_rollup(facts.where(F.col(spec.period) == period).repartition(key), spec)
     p = flagged.select(key, "_conflict", F.col("filmid").alias("p_filmid"),
                        F.col("quality_class").alias("p_class"), F.col("films").alias("p_films"))
     c = cur.select(key, F.col("films").alias("c_films"), "n_titled", "n_rated", "sum_tenths", "first_item")

@@ -38,3 +38,23 @@ def test_filters_reach_the_scan(spark):
     folder = os.path.join(data_root(), "sf0.001")
     df = dimension.actor_history_increment_literal(spark, folder)
     assert "PushedFilters: [IsNotNull(current_year), EqualTo(current_year,2022)]" in _plan(df)
+
+
+def _exchanges(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+
+def test_dimension_operators_shuffle_once_per_input(spark):
+    from dimflow.operators import cumulative as cu
+    from dimflow.operators import scd
+    folder = os.path.join(data_root(), "sf0.001")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        facts, states, hist = (dimension.facts(spark, folder), dimension.states(spark, folder),
+                               dimension.history(spark, folder).where("current_year = 2021"))
+        assert _exchanges(cu.snapshot_range(facts, 2000, 2023)) == 1
+        assert _exchanges(scd.scd2_backfill(states, 2021)[0]) == 1
+        assert _exchanges(scd.scd2_increment(hist, states, 2022)[0]) == 1
+        assert _exchanges(cu.snapshot_step(states, facts, 2016)[0]) == 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
