@@ -23,6 +23,13 @@ def blank_to_null(c: Column) -> Column:
     return F.when(c == "", F.lit(None).cast("string")).otherwise(c)
 
 
+def hour_start(ts_ntz: Column) -> Column:
+    """Start of the UTC hour of a zone-less timestamp, with no session time zone involved."""
+    epoch = F.lit(EPOCH).cast("timestamp_ntz")
+    secs = F.timestamp_diff("SECOND", epoch, ts_ntz)
+    return F.timestamp_add("SECOND", F.floor(secs / 3600) * 3600, epoch)
+
+
 def epoch_text(seconds: Column) -> Column:
     """UTC ``yyyy-MM-dd HH:mm:ss`` of epoch seconds, independent of the session
     time zone (a zone-less timestamp shifted by the seconds, cast to text)."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from dimflow.operators import feed as fd
 from dimflow.operators import threads
 from dimflow.operators.sketches import approx_distinct, approx_quantiles
+from dimflow.functions.text import hour_start
 from dimflow.schemas import DOCUMENT_COLUMNS
 from dimflow.session import join_path, work_dir
 from dimflow.sources.tables import table
@@ -129,7 +130,7 @@ def feed_fetch_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def feed_distinct_authors_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct authors of valid fetched items per hour of fetch time."""
     v = validated(spark, folder, "feed_distinct_authors_approx").where(F.col("valid") & (F.col("by") != ""))
-    hourly = v.select(F.date_trunc("HOUR", F.col("fetched_at")).cast("timestamp_ntz").alias("hour_start"), "by")
+    hourly = v.select(hour_start(F.col("fetched_at")).alias("hour_start"), "by")
     return approx_distinct(hourly, "hour_start", "by").withColumnRenamed("distinct", "authors")
 
 
