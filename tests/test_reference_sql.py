@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from dimflow.plans import chains, checks, dimension, documents, feed, joins
+from dimflow.plans import analytics, chains, checks, dimension, documents, feed, joins
 from tests.compare import assert_same
 from tests.conftest import data_root
 
@@ -23,6 +23,7 @@ CASES = [
     (feed, "feed_poll_ids"), (feed, "feed_item_validate"), (feed, "feed_items_to_documents"),
     (feed, "feed_item_fetch"), (feed, "feed_ingest_batch"), (feed, "feed_poll_health"),
     (documents, "document_stable_ids"), (documents, "document_dated_output"),
+    (analytics, "history_snapshot_roundtrip"), (analytics, "class_tenure_summary"),
 ]
 
 
