@@ -1,9 +1,11 @@
 """Parent chains of feed items: root resolution and descendant counts.
 
 A chain is followed one level per round: the still-open chains are joined
-with the known items on their current parent. Finished chains are appended
-to a result table and the open frontier is stored between rounds, so each
-round's plan is one join deep whatever the chain length. A chain stops at an
+with the known items on their current parent. The known items are stored
+once as a table bucketed by id, so a round shuffles only the open chains,
+never the item table. Finished chains are appended to a result table and the
+open frontier is stored between rounds, so each round's plan is one join deep
+whatever the chain length. A chain stops at an
 item with no parent, at a parent that is not a known item, or at a parent it
 has already visited (a cycle), so the walk always ends.
 """
@@ -12,12 +14,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from dimflow.operators.joins import write_bucketed
 from dimflow.session import join_path
 
 CHAIN_TYPES = ("comment", "pollopt")
 
 
-def root_chains(known: DataFrame, out: str) -> DataFrame:
+def root_chains(known: DataFrame, out: str, buckets: int | None = None) -> DataFrame:
     """For each known comment or poll option with a parent: the last known item
     reached (``root_id``), links followed (``depth``), its type and whether it
     is a true root (``complete``: it has no parent).
@@ -27,6 +30,11 @@ def root_chains(known: DataFrame, out: str) -> DataFrame:
     """
     spark = known.sparkSession
     k = known.select("id", "parent", "type")
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lookup = write_bucketed(
+        k.select(F.col("id").alias("cur_parent"), F.col("parent").alias("next_parent"),
+                 F.col("type").alias("next_type")),
+        "known_items_" + out.rstrip("/").rsplit("/", 1)[-1][:16], ["cur_parent"], n, join_path(out, "known"))
     frontier = (k.where(F.col("type").isin(*CHAIN_TYPES) & F.col("parent").isNotNull())
                  .select(F.col("id").alias("start"), F.col("id").alias("cur"), F.col("parent").alias("cur_parent"),
                          F.col("type").alias("cur_type"), F.lit(0).alias("depth"),
@@ -37,8 +45,7 @@ def root_chains(known: DataFrame, out: str) -> DataFrame:
     frontier.write.mode("overwrite").parquet(frontier_path)
     frontier = spark.read.parquet(frontier_path)
     while True:
-        step = frontier.join(k.select(F.col("id").alias("cur_parent"), F.col("parent").alias("next_parent"),
-                                      F.col("type").alias("next_type")), "cur_parent", "left")
+        step = frontier.join(lookup, "cur_parent", "left")
         known_parent = F.col("next_type").isNotNull() | F.col("next_parent").isNotNull()
         moves = (F.col("cur_parent").isNotNull() & known_parent
                  & ~F.array_contains(F.col("visited"), F.col("cur_parent")))

@@ -90,3 +90,35 @@ def test_every_emitted_id_once(spark):
     items = spark.createDataFrame([(1, T0, "ok", '{"id":1,"type":"story"}'), (2, T0, "ok", '{"id":2}')], FEED_ITEMS)
     rows = sorted((r.item_id, r.outcome, r.reason) for r in fd.ingest_batch(polls, items, RUN_TS).collect())
     assert rows == [(1, "document", None), (2, "rejected", "required"), (3, "not_fetched", "not_fetched")]
+
+
+def _brute_chains(items):
+    known = {i: (p, t) for i, p, t in items}
+    out = {}
+    for i, (p, t) in known.items():
+        if t not in ("comment", "pollopt") or p is None:
+            continue
+        cur, depth, seen = i, 0, {i}
+        while True:
+            parent = known[cur][0]
+            if parent is None or parent not in known or parent in seen:
+                break
+            cur, depth = parent, depth + 1
+            seen.add(cur)
+        out[i] = (cur, depth, known[cur][1], known[cur][0] is None)
+    return out
+
+
+def test_root_chains_equal_brute_force(spark):
+    import tempfile
+
+    from dimflow.operators import threads
+    # Made-up items: a deep chain, a cycle, an unknown parent and a poll option.
+    items = [(1, None, "story"), (2, 1, "comment"), (3, 2, "comment"), (4, 3, "comment"), (5, 4, "comment"),
+             (10, 12, "comment"), (11, 10, "comment"), (12, 11, "comment"), (13, 12, "comment"),
+             (20, 999, "comment"), (21, 20, "comment"), (30, None, "poll"), (31, 30, "pollopt"),
+             (40, None, "comment"), (41, 41, "comment")]
+    known = spark.createDataFrame(items, "id long, parent long, type string")
+    got = {r.id: (r.root_id, r.depth, r.root_type, r.complete)
+           for r in threads.root_chains(known, tempfile.mkdtemp(prefix="chains-", dir="/tmp"), buckets=2).collect()}
+    assert got == _brute_chains(items)
