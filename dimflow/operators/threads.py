@@ -12,6 +12,8 @@ has already visited (a cycle), so the walk always ends.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, functions as F
 
 from dimflow.operators.joins import write_bucketed
@@ -34,7 +36,7 @@ def root_chains(known: DataFrame, out: str, buckets: int | None = None) -> DataF
     lookup = write_bucketed(
         k.select(F.col("id").alias("cur_parent"), F.col("parent").alias("next_parent"),
                  F.col("type").alias("next_type")),
-        "known_items_" + out.rstrip("/").rsplit("/", 1)[-1][:16], ["cur_parent"], n, join_path(out, "known"))
+        "known_items_" + uuid.uuid4().hex[:16], ["cur_parent"], n, join_path(out, "known"))
     frontier = (k.where(F.col("type").isin(*CHAIN_TYPES) & F.col("parent").isNotNull())
                  .select(F.col("id").alias("start"), F.col("id").alias("cur"), F.col("parent").alias("cur_parent"),
                          F.col("type").alias("cur_type"), F.lit(0).alias("depth"),
