@@ -254,3 +254,17 @@ def fetch_by_id(ids: DataFrame, id_col: str, make_fetcher, tasks: int, retries:
     schema = ids.schema.simpleString()[len("struct<"):-1]
     out_schema = f"{schema}, status string, payload string, fetched_at timestamp_ntz"
     return ids.repartition(tasks).mapInPandas(run, out_schema)
+
+
+def item_urls(ids: DataFrame, id_col: str, template: str) -> DataFrame:
+    """Add ``url``: each item's address from a ``format_string`` template such
+    as ``https://host/item/%d.json``."""
+    return ids.withColumn("url", F.format_string(template, F.col(id_col)))
+
+
+def ingest_fetched(ids: DataFrame, make_fetcher, run_ts: str, tasks: int, retries: int = 2) -> DataFrame:
+    """IDs to ingestion rows through a live fetcher: executor-side fetch with
+    bounded retries, then validation and mapping in the JVM. ``ids`` holds
+    ``shard`` and ``item_id``; works on batch and streaming frames."""
+    fetched = fetch_by_id(ids.select("shard", "item_id"), "item_id", make_fetcher, tasks, retries)
+    return ingest_rows(fetched, run_ts)

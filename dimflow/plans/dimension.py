@@ -16,6 +16,8 @@ from dimflow.session import join_path, work_dir
 from dimflow.sources.tables import read_partitioned, store_partition, store_partitions, table
 
 FIRST_YEAR, LAST_YEAR = 2000, 2023
+# History files are written ordered by entity, then interval start.
+HISTORY_ORDER = ["actorid", "start_date"]
 SNAPSHOT_TYPES = {"current_year": "int", "films": FILMS}
 HISTORY_TYPES = {"current_year": "int"}
 
@@ -189,7 +191,7 @@ def actor_history_backfill(spark: SparkSession, folder: str, as_of: int = 2021)
     hist, quarantined = scd.scd2_backfill(states(spark, folder), as_of)
     base = work_dir(spark, "actor_history_backfill")
     path = join_path(base, "history")
-    store_partition(hist, path, "current_year", as_of)
+    store_partition(hist, path, "current_year", as_of, sort_by=HISTORY_ORDER)
     quarantined.write.mode("overwrite").parquet(join_path(base, "quarantine"))
     return read_history(spark, path)
 
@@ -206,7 +208,7 @@ def actor_history_from_facts(spark: SparkSession, folder: str, last: int = LAST_
     snaps = snapshot_range_stored(spark, folder, FIRST_YEAR, last)
     hist, _ = scd.scd2_backfill(read_snapshots(spark, snaps), last)
     path = join_path(work_dir(spark, "actor_history_from_facts"), "history")
-    store_partition(hist, path, "current_year", last)
+    store_partition(hist, path, "current_year", last, sort_by=HISTORY_ORDER)
     return read_history(spark, path)
 
 
@@ -217,7 +219,7 @@ def actor_history_increment(spark: SparkSession, folder: str, period: int = 2022
     out, quarantined = scd.scd2_increment(h, states(spark, folder), period)
     base = work_dir(spark, "actor_history_increment")
     path = join_path(base, "history")
-    store_partition(out, path, "current_year", period)
+    store_partition(out, path, "current_year", period, sort_by=HISTORY_ORDER)
     quarantined.write.mode("overwrite").parquet(join_path(base, "quarantine"))
     return read_history(spark, path)
 

@@ -34,14 +34,19 @@ def read_table(spark: SparkSession, name_or_path: str, fmt: str | None = None) -
     return spark.read.format(fmt).load(name_or_path)
 
 
-def store_partition(df: DataFrame, path: str, column: str, value) -> None:
+def store_partition(df: DataFrame, path: str, column: str, value, sort_by: list[str] | None = None) -> None:
     """Replace the single partition ``column=value`` of the table at ``path``.
 
     The partition folder is overwritten as a whole, so a rerun with fewer (or
     no) rows leaves no stale files behind and other partitions are untouched.
+    ``sort_by`` orders rows within each file (no global sort), which keeps
+    readers' min/max statistics tight for those columns.
     """
     part = join_path(path, f"{column}={value}")
-    df.where(F.col(column) == F.lit(value)).drop(column).write.mode("overwrite").parquet(part)
+    rows = df.where(F.col(column) == F.lit(value)).drop(column)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*sort_by)
+    rows.write.mode("overwrite").parquet(part)
 
 
 def store_partitions(df: DataFrame, path: str, column: str) -> None:

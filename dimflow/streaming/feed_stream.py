@@ -117,6 +117,15 @@ def ingest_stream(polls: DataFrame, items: DataFrame, run_ts: str, documents: st
     return write_batches(rows, sinks, checkpoint, trigger)
 
 
+def write_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Append a stream to files at ``path`` (``fmt="console"`` prints instead)."""
+    w = df.writeStream.outputMode("append").format(fmt).option("checkpointLocation", checkpoint)
+    if fmt != "console":
+        w = w.option("path", path)
+    return w.trigger(**(trigger or {"processingTime": "15 seconds"})).start()
+
+
 def read_sink(spark: SparkSession, path: str, columns: list[str] = INGEST_COLUMNS) -> DataFrame:
     """All rows a streaming sink has stored, across its batches."""
     return spark.read.parquet(path).select(*columns)

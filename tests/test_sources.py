@@ -68,3 +68,23 @@ def test_csv_reader_keeps_nulls_blanks_and_quarantines(spark):
     assert got[0][2] is None and got[1][2] == "" and got[2][2] == ' pad "q" '
     assert abs(got[0][5] - 7.1) < 1e-6 and got[1][4] is None
     assert [r.line for r in bad.collect()] == ['"nm3","tt4","x","year?",1,1.0']
+
+
+def test_ingest_through_a_fetcher(spark):
+    ids = spark.createDataFrame([(0, 1), (0, 2), (0, 3)], "shard int, item_id long")
+
+    def make_fetcher():
+        # Made-up transport for the test.
+        bodies = {1: '{"id":1,"type":"story","title":"T"}', 2: "null"}
+
+        def fetch(item_id):
+            if item_id not in bodies:
+                raise OSError("unreachable")
+            return bodies[item_id]
+        return fetch
+
+    rows = {r.item_id: (r.outcome, r.reason, r.title)
+            for r in fd.ingest_fetched(ids, make_fetcher, "2024-01-01 00:00:00", 2, retries=0).collect()}
+    assert rows == {1: ("document", None, "T"), 2: ("rejected", "missing", None), 3: ("rejected", "error", None)}
+    urls = fd.item_urls(ids, "item_id", "https://example.org/item/%d.json").select("url").collect()
+    assert sorted(r.url for r in urls)[0] == "https://example.org/item/1.json"
