@@ -13,11 +13,6 @@ def blank_to_na(c: Column) -> Column:
     return F.when(c.isNull() | (c == ""), F.lit(NA)).otherwise(c)
 
 
-def empty_to_na(c: Column) -> Column:
-    """Empty text becomes ``N/A``; NULL stays NULL."""
-    return F.when(c == "", F.lit(NA)).otherwise(c)
-
-
 def blank_to_null(c: Column) -> Column:
     """Empty text becomes NULL."""
     return F.when(c == "", F.lit(None).cast("string")).otherwise(c)

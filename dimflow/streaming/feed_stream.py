@@ -12,7 +12,6 @@ output and a restart on the same checkpoint neither loses nor repeats an ID.
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Iterator
 
 import pandas as pd
@@ -138,6 +137,3 @@ def run_to_end(query: StreamingQuery) -> None:
     finally:
         query.stop()
 
-
-def utc_now() -> datetime.datetime:
-    return datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)

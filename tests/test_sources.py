@@ -88,3 +88,16 @@ def test_ingest_through_a_fetcher(spark):
     assert rows == {1: ("document", None, "T"), 2: ("rejected", "missing", None), 3: ("rejected", "error", None)}
     urls = fd.item_urls(ids, "item_id", "https://example.org/item/%d.json").select("url").collect()
     assert sorted(r.url for r in urls)[0] == "https://example.org/item/1.json"
+
+
+def test_read_table_by_path_and_name(spark):
+    import uuid
+
+    from dimflow.sources.tables import read_table
+    d = tempfile.mkdtemp(prefix="table-", dir="/tmp")
+    df = spark.createDataFrame([(1, "a"), (2, None)], "k int, v string")
+    df.write.mode("overwrite").parquet(os.path.join(d, "t"))
+    assert sorted(tuple(r) for r in read_table(spark, os.path.join(d, "t"), "parquet").collect()) == [(1, "a"), (2, None)]
+    name = "t_" + uuid.uuid4().hex[:8]
+    df.write.option("path", os.path.join(d, "cat")).saveAsTable(name)
+    assert read_table(spark, name).count() == 2
