@@ -78,24 +78,27 @@ def facts_profile(facts: DataFrame, key: str = "actorid", period: str = "year",
     """Per period: rows, untitled, unrated, repeated rows, items with conflicting
     non-NULL fields, distinct keys and the largest share of rows held by one key.
 
-    Every part is a partial aggregate (map-side combine), so a key holding a
-    large share of rows does not load one task.
+    One scan: the facts are grouped once into distinct rows with their counts
+    (a partial aggregate, so repeats and a key holding many rows are combined
+    before the shuffle); every figure is then computed from those groups, and
+    the three branches reuse the one exchange.
     """
-    basic = facts.groupBy(period).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("film").isNull()).alias("untitled"),
-        F.count_if(F.col("rating").isNull()).alias("unrated"))
-    repeated = (facts.groupBy(*facts.columns).agg((F.count(F.lit(1)) - 1).alias("_x"))
-                     .groupBy(period).agg(F.sum("_x").alias("repeated")))
+    rows = facts.groupBy(*facts.columns).agg(F.count(F.lit(1)).alias("_c"))
+    per_key = rows.groupBy(period, key).agg(
+        F.sum("_c").alias("_n"),
+        F.sum(F.when(F.col("film").isNull(), F.col("_c")).otherwise(0)).alias("_untitled"),
+        F.sum(F.when(F.col("rating").isNull(), F.col("_c")).otherwise(0)).alias("_unrated"),
+        F.sum(F.col("_c") - 1).alias("_repeated"))
+    per_period = per_key.groupBy(period).agg(
+        F.sum("_n").alias("rows"), F.sum("_untitled").alias("untitled"), F.sum("_unrated").alias("unrated"),
+        F.sum("_repeated").alias("repeated"), F.count(F.lit(1)).alias("actors"), F.max("_n").alias("_top"))
     conflict = reduce(lambda a, b: a | b, [F.count_distinct(c) > 1 for c in fields])
-    conflicting = (facts.groupBy(period, item).agg(conflict.alias("_c"))
-                        .groupBy(period).agg(F.count_if("_c").alias("conflicting_films")))
-    per_key = facts.groupBy(period, key).agg(F.count(F.lit(1)).alias("_n"))
-    keys = per_key.groupBy(period).agg(F.count(F.lit(1)).alias("actors"), F.max("_n").alias("_top"))
-    out = basic.join(repeated, period, "left").join(conflicting, period, "left").join(keys, period, "left")
+    conflicting = (rows.groupBy(period, item).agg(conflict.alias("_x"))
+                       .groupBy(period).agg(F.count_if("_x").alias("conflicting_films")))
+    out = per_period.join(conflicting, period, "left")
     return out.select(
-        F.col(period).cast("int"), "rows", "untitled", "unrated",
-        F.coalesce(F.col("repeated"), F.lit(0)).cast("long").alias("repeated"),
+        F.col(period).cast("int"), F.col("rows").cast("long"), F.col("untitled").cast("long"),
+        F.col("unrated").cast("long"), F.col("repeated").cast("long"),
         F.coalesce(F.col("conflicting_films"), F.lit(0)).cast("long").alias("conflicting_films"),
         F.col("actors").cast("long"),
         (F.col("_top") / F.col("rows")).cast("double").alias("top_actor_share"))
