@@ -22,7 +22,7 @@ CASES = [
     (joins, "state_tier_broadcast_join"), (joins, "states_history_bucket_join"),
     (feed, "feed_poll_ids"), (feed, "feed_item_validate"), (feed, "feed_items_to_documents"),
     (feed, "feed_item_fetch"), (feed, "feed_ingest_batch"), (feed, "feed_poll_health"),
-    (documents, "document_stable_ids"), (documents, "document_dated_output"),
+    (documents, "document_stable_ids"), (documents, "document_dated_output"), (documents, "document_custom_rules"),
     (analytics, "history_snapshot_roundtrip"), (analytics, "class_tenure_summary"),
 ]
 
