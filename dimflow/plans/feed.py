@@ -269,3 +269,22 @@ SELECT fe.item_id, fe.shard,
         ("author", "CASE WHEN v.\"by\" = '' THEN NULL ELSE v.\"by\" END")]) + """
 FROM fe LEFT JOIN v ON fe.item_id = v.item_id
 """
+
+FEED_REJECT_REPLAY_SQL = (
+    "WITH todo AS (SELECT item_id FROM (" + FEED_INGEST_BATCH_SQL + ") WHERE outcome IN ('rejected', 'not_fetched')), "
+    + _VALIDATE_CTE + ", "
+    "firsts AS (SELECT item_id, arg_min({'id': id, 'title': title, 'url': url, 'time': time, 'text': text, 'by': \"by\"}, "
+    "fetched_at) AS x FROM v WHERE valid AND item_id IN (SELECT item_id FROM todo) GROUP BY item_id), "
+    "k AS (SELECT item_id, x.id AS id, x.title AS title, x.url AS url, x.time AS time, x.text AS text, "
+    "x.by AS \"by\" FROM firsts) "
+    "SELECT todo.item_id, k.id IS NOT NULL AS recovered, "
+    + ", ".join(f"CASE WHEN k.id IS NOT NULL THEN {e} END AS {n}" for n, e in [
+        ("article_id", "CAST(k.id AS VARCHAR)"),
+        ("title", "CASE WHEN k.title IS NULL OR k.title = '' THEN 'N/A' ELSE k.title END"),
+        ("url", "CASE WHEN k.url IS NULL OR k.url = '' THEN 'N/A' ELSE k.url END"),
+        ("published_at", "CASE WHEN k.time IS NOT NULL AND k.time <> 0 THEN strftime(TIMESTAMP '1970-01-01 00:00:00'"
+                         " + to_seconds(k.time), '%Y-%m-%d %H:%M:%S') ELSE '2024-03-06 12:00:00' END"),
+        ("source_name", "'HackerNews'"),
+        ("content", "CASE WHEN k.text IS NULL OR k.text = '' THEN 'N/A' ELSE k.text END"),
+        ("author", "CASE WHEN k.\"by\" = '' THEN NULL ELSE k.\"by\" END")])
+    + " FROM todo LEFT JOIN k ON todo.item_id = k.item_id")

@@ -23,6 +23,7 @@ CASES = [
     (feed, "feed_poll_ids"), (feed, "feed_item_validate"), (feed, "feed_items_to_documents"),
     (feed, "feed_item_fetch"), (feed, "feed_ingest_batch"), (feed, "feed_poll_health"),
     (documents, "document_stable_ids"), (documents, "document_dated_output"), (documents, "document_custom_rules"),
+    (documents, "document_id_audit"), (feed, "feed_reject_replay"),
     (analytics, "history_snapshot_roundtrip"), (analytics, "class_tenure_summary"),
 ]
 
