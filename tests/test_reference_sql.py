@@ -46,6 +46,12 @@ def test_stored_chains_equal_one_pass(spark, name, sql):
     assert_same(getattr(chains, name)(spark, folder), folder, sql)
 
 
+@pytest.mark.parametrize("name", ["history_version_write", "typed_snapshot_table"])
+def test_stored_tables(spark, name):
+    folder = os.path.join(data_root(), "sf0.001")
+    assert_same(getattr(chains, name)(spark, folder), folder, getattr(chains, name.upper() + "_SQL"))
+
+
 def test_restart_equals_range(spark):
     folder = os.path.join(data_root(), "sf0.001")
     assert_same(chains.actor_snapshot_restart(spark, folder, stop_after=2005), folder,
