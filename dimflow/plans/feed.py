@@ -288,3 +288,26 @@ FEED_REJECT_REPLAY_SQL = (
         ("content", "CASE WHEN k.text IS NULL OR k.text = '' THEN 'N/A' ELSE k.text END"),
         ("author", "CASE WHEN k.\"by\" = '' THEN NULL ELSE k.\"by\" END")])
     + " FROM todo LEFT JOIN k ON todo.item_id = k.item_id")
+
+# Parent chains stated with a recursive walk that stops at a visited item.
+_CHAINS_CTE = (
+    "WITH RECURSIVE " + _VALIDATE_CTE + ", "
+    "lat AS (SELECT id, arg_max({'parent': parent, 'type': type, 'descendants': descendants}, "
+    "(fetched_at, item_id)) AS x FROM v WHERE valid GROUP BY id), "
+    "known AS (SELECT id, x.parent AS parent, x.type AS type, x.descendants AS descendants FROM lat), "
+    "walk(start, cur, depth, visited) AS ("
+    "SELECT id, id, 0, [id] FROM known WHERE type IN ('comment', 'pollopt') AND parent IS NOT NULL "
+    "UNION ALL SELECT w.start, k.id, w.depth + 1, list_append(w.visited, k.id) "
+    "FROM walk w JOIN known c ON c.id = w.cur JOIN known k ON k.id = c.parent "
+    "WHERE NOT list_contains(w.visited, k.id)), "
+    "ends AS (SELECT start, arg_max(cur, depth) AS root_id, max(depth) AS depth FROM walk GROUP BY start), "
+    "chains AS (SELECT e.start AS id, e.root_id, CAST(e.depth AS INTEGER) AS depth, k.type AS root_type, "
+    "k.parent IS NULL AS complete FROM ends e JOIN known k ON k.id = e.root_id)")
+
+COMMENT_ROOT_STORY_SQL = _CHAINS_CTE + " SELECT * FROM chains"
+
+STORY_DESCENDANT_CHECK_SQL = (
+    _CHAINS_CTE + ", found AS (SELECT root_id, count(*) AS n FROM chains WHERE complete GROUP BY root_id) "
+    "SELECT k.id, k.descendants AS stated, coalesce(f.n, 0) AS found, "
+    "k.descendants IS NULL OR k.descendants <> coalesce(f.n, 0) AS differs "
+    "FROM known k LEFT JOIN found f ON f.root_id = k.id WHERE k.type = 'story'")
