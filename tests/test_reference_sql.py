@@ -24,7 +24,7 @@ CASES = [
     (feed, "feed_item_fetch"), (feed, "feed_ingest_batch"), (feed, "feed_poll_health"),
     (documents, "document_stable_ids"), (documents, "document_dated_output"), (documents, "document_custom_rules"),
     (documents, "document_id_audit"), (feed, "feed_reject_replay"),
-    (feed, "comment_root_story"), (feed, "story_descendant_check"),
+    (feed, "comment_root_story"), (feed, "story_descendant_check"), (documents, "feed_document_upsert"),
     (analytics, "history_snapshot_roundtrip"), (analytics, "class_tenure_summary"),
 ]
 
