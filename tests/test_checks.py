@@ -49,3 +49,33 @@ def test_heavy_hitters_bounds(spark):
     n = len(keys)
     assert "hot" in got and abs(got["hot"] - 3000) <= 0.01 * n
     assert all(keys.count(k) >= 0.04 * n for k in got)
+
+
+def test_approximate_jobs_within_bounds(spark):
+    import bisect
+    import os
+
+    from pyspark.sql import functions as F
+
+    from dimflow.functions.text import hour_start
+    from dimflow.operators import feed as fd
+    from dimflow.plans import checks, feed
+    from tests.conftest import data_root
+    folder = os.path.join(data_root(), "sf0.01")
+    approx = {r.hour_start: r.authors for r in feed.feed_distinct_authors_approx(spark, folder).collect()}
+    v = fd.validate_items(feed.items(spark, folder))
+    exact = {r.h: r.n for r in v.where(F.col("valid") & (F.col("by") != ""))
+             .groupBy(hour_start(F.col("fetched_at")).alias("h")).agg(F.countDistinct("by").alias("n")).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[h] - exact[h]) <= 0.05 * exact[h] for h in exact)
+    facts = checks.facts(spark, folder)
+    ratings = {}
+    for r in facts.where("rating is not null").select("year", "rating").collect():
+        ratings.setdefault(r.year, []).append(r.rating)
+    for r in checks.rating_quantiles_approx(spark, folder).collect():
+        vals = sorted(ratings[r.year])
+        n = len(vals)
+        assert r.n == n
+        for value, target in [(r.p50, 0.5 * n), (r.p90, 0.9 * n)]:
+            lo, hi = bisect.bisect_left(vals, value), bisect.bisect_right(vals, value)
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
