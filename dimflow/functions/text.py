@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+# Text put in place of a missing title, url or content.
 NA = "N/A"
+# Start of epoch time, as a zone-less timestamp literal.
 EPOCH = "1970-01-01 00:00:00"
 
 

@@ -9,12 +9,17 @@ over many tasks instead of one.
 
 from __future__ import annotations
 
+import datetime
+import time
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from dimflow.functions.items import with_item
 from dimflow.functions.text import blank_to_na, blank_to_null, epoch_text
 from dimflow.schemas import DOCUMENT_COLUMNS, ITEM_COLUMNS
 
+# Source name stamped on every feed document.
 SOURCE_NAME = "HackerNews"
 # Widest ID range one exploded row may cover; wider ranges are cut in chunks
 # so no single row holds a huge array.
@@ -226,11 +231,6 @@ def fetch_by_id(ids: DataFrame, id_col: str, make_fetcher, tasks: int, retries:
     ``fetched_at``. ``tasks`` caps how many fetches run at once. Filter the IDs
     before calling: nothing is pushed through the fetch.
     """
-    import datetime
-    import time
-
-    import pandas as pd
-
     def run(batches):
         fetch = make_fetcher()
         for pdf in batches:
