@@ -404,3 +404,17 @@ SELECT coalesce(p.actorid, r.actorid) AS actorid, coalesce(p.filmid, r.fi) AS fi
        coalesce(r.nt, 0) > 0 AS is_active
 FROM p FULL OUTER JOIN r ON p.actorid = r.actorid
 """
+
+# The plain backfill for actors with at most one stored row per year (the rows
+# of other actors have no defined predecessor, so only these are stated).
+ACTOR_HISTORY_BACKFILL_LITERAL_FIXED_SQL = """
+WITH fixed AS (SELECT actorid FROM actor_states GROUP BY actorid HAVING count(*) = count(DISTINCT current_year)),
+s AS (SELECT actorid, current_year, quality_class, is_active FROM actor_states WHERE actorid IN (SELECT actorid FROM fixed)),
+m AS (SELECT *, CASE WHEN lag(quality_class) OVER w IS NULL OR lag(quality_class) OVER w <> quality_class
+                     THEN 1 ELSE 0 END AS st
+      FROM s WINDOW w AS (PARTITION BY actorid ORDER BY current_year)),
+k AS (SELECT *, sum(st) OVER (PARTITION BY actorid ORDER BY current_year) AS streak FROM m)
+SELECT actorid, quality_class, is_active, CAST(min(current_year) AS INTEGER) AS start_date,
+       CAST(max(current_year) AS INTEGER) AS end_date, 2021 AS current_year
+FROM k GROUP BY actorid, quality_class, is_active, streak
+"""

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from dimflow.plans import analytics, chains, checks, dimension, documents, feed, joins
 from tests.compare import assert_same
@@ -57,3 +58,13 @@ def test_restart_equals_range(spark):
     folder = os.path.join(data_root(), "sf0.001")
     assert_same(chains.actor_snapshot_restart(spark, folder, stop_after=2005), folder,
                 dimension.ACTOR_SNAPSHOT_RANGE_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_literal_backfill_on_fixed_actors(spark, scale):
+    folder = os.path.join(data_root(), scale)
+    states = dimension.states(spark, folder)
+    fixed = states.groupBy("actorid").agg(F.count("*").alias("n"), F.countDistinct("current_year").alias("y")) \
+                  .where("n = y").select("actorid")
+    got = dimension.actor_history_backfill_literal(spark, folder).join(fixed, "actorid", "left_semi")
+    assert_same(got, folder, dimension.ACTOR_HISTORY_BACKFILL_LITERAL_FIXED_SQL)
