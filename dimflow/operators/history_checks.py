@@ -58,17 +58,21 @@ def transition_counts(history: DataFrame, version: int, key: str = "actorid") ->
 
 def interval_audit(history: DataFrame, version: int, key: str = "actorid") -> DataFrame:
     """Per key: repeated rows, overlapping pairs, reversed rows, touching
-    equal pairs and open rows; only keys with a problem are returned."""
-    rows = history.where(F.col("current_year") == version)
-    dist = rows.dropDuplicates()
-    repeats = (rows.groupBy(*rows.columns).agg((F.count(F.lit(1)) - 1).alias("_extra"))
-                   .groupBy(key).agg(F.sum("_extra").alias("repeated")))
-    simple = dist.groupBy(key).agg(
+    equal pairs and open rows; only keys with a problem are returned.
+
+    The version's rows are clustered by key once; every count below is an
+    aggregate or window over that one partitioning, so the audit shuffles
+    once. Pair counts never emit pairs (see ``_overlap_pairs`` and
+    ``_touching_pairs``).
+    """
+    rows = history.where(F.col("current_year") == version).repartition(key)
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_c"))
+    dist = counted.drop("_c")
+    per = counted.groupBy(key).agg(
+        F.sum(F.col("_c") - 1).alias("repeated"),
         F.count_if(F.col("start_date") > F.col("end_date")).alias("reversed"),
         F.count_if(F.col("end_date") == version).alias("open_rows"))
-    overlaps = _overlap_pairs(dist, key)
-    touching = _touching_pairs(dist, key)
-    out = (repeats.join(simple, key, "full").join(overlaps, key, "full").join(touching, key, "full"))
+    out = per.join(_overlap_pairs(dist, key), key, "left").join(_touching_pairs(dist, key), key, "left")
     cols = ["repeated", "overlaps", "reversed", "touching", "open_rows"]
     out = out.select(key, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
     return out.where((F.col("repeated") > 0) | (F.col("overlaps") > 0) | (F.col("reversed") > 0)
@@ -81,11 +85,13 @@ def _overlap_pairs(dist: DataFrame, key: str) -> DataFrame:
     For a pair with different starts, the later one overlaps the earlier iff
     the earlier has not ended before it starts, so a start event at ``s`` adds
     (#starts before s) - (#ends before s). Intervals with equal starts always
-    overlap: k of them add k(k-1)/2.
+    overlap: k of them add k(k-1)/2. Bound events come from one ``explode``,
+    which keeps the key partitioning.
     """
     valid = dist.where(F.col("start_date") <= F.col("end_date"))
-    ev = (valid.select(key, F.col("start_date").alias("pos"), F.lit(1).alias("is_start"))
-               .unionByName(valid.select(key, F.col("end_date").alias("pos"), F.lit(0).alias("is_start"))))
+    ev = valid.select(key, F.inline(F.array(
+        F.struct(F.col("start_date").alias("pos"), F.lit(1).alias("is_start")),
+        F.struct(F.col("end_date").alias("pos"), F.lit(0).alias("is_start")))))
     before = Window.partitionBy(key).orderBy("pos").rangeBetween(Window.unboundedPreceding, -1)
     same = Window.partitionBy(key, "pos")
     swept = ev.select(
@@ -99,23 +105,20 @@ def _overlap_pairs(dist: DataFrame, key: str) -> DataFrame:
 
 
 def _touching_pairs(dist: DataFrame, key: str) -> DataFrame:
-    """Pairs where one interval ends the year before the other starts with equal
-    attributes (null-safe): a join of per-position counts, never of rows."""
-    ends = dist.groupBy(key, (F.col("end_date") + 1).alias("pos"), "quality_class", "is_active") \
-               .agg(F.count(F.lit(1)).alias("n_end"))
-    starts = dist.groupBy(key, F.col("start_date").alias("pos"), "quality_class", "is_active") \
-                 .agg(F.count(F.lit(1)).alias("n_start"))
-    e, s = ends.alias("e"), starts.alias("s")
-    cond = ((F.col(f"e.{key}") == F.col(f"s.{key}")) & (F.col("e.pos") == F.col("s.pos"))
-            & F.col("e.quality_class").eqNullSafe(F.col("s.quality_class"))
-            & F.col("e.is_active").eqNullSafe(F.col("s.is_active")))
-    pairs = e.join(s, cond).groupBy(F.col(f"e.{key}").alias(key)) \
-             .agg(F.sum(F.col("n_end") * F.col("n_start")).alias("_pairs"))
-    # A reversed row with start = end + 1 meets itself; that is not a pair.
-    self_hits = dist.where(F.col("start_date") == F.col("end_date") + 1).groupBy(key) \
-                    .agg(F.count(F.lit(1)).alias("_self"))
-    return (pairs.join(self_hits, key, "left")
-                 .select(key, (F.col("_pairs") - F.coalesce(F.col("_self"), F.lit(0))).alias("touching")))
+    """Ordered pairs where one interval ends the year before the other starts
+    with equal attributes (NULL equal to NULL): per position and attributes,
+    the intervals ending just before times those starting there, minus rows
+    that meet themselves (start = end + 1). Grouping treats NULLs as equal."""
+    ev = dist.select(key, "quality_class", "is_active",
+                     (F.col("start_date") == F.col("end_date") + 1).cast("int").alias("_self"),
+                     F.inline(F.array(
+                         F.struct((F.col("end_date") + 1).alias("pos"), F.lit(1).alias("is_end")),
+                         F.struct(F.col("start_date").alias("pos"), F.lit(0).alias("is_end")))))
+    per_pos = ev.groupBy(key, "pos", "quality_class", "is_active").agg(
+        F.sum("is_end").alias("_ne"), F.sum(1 - F.col("is_end")).alias("_ns"),
+        F.sum(F.col("_self") * F.col("is_end")).alias("_self"))
+    return per_pos.groupBy(key).agg(
+        F.sum(F.col("_ne") * F.col("_ns") - F.col("_self")).cast("long").alias("touching"))
 
 
 def reconcile(stored_history: DataFrame, snapshots: DataFrame, version: int,
