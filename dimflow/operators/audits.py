@@ -45,23 +45,29 @@ def constraint_violations(snapshots: DataFrame, key: str = "actorid", item: str
 
 def constraint_audit(snapshots: DataFrame, key: str = "actorid", item: str = "filmid",
                      period: str = "current_year") -> DataFrame:
-    """One row per check, always present: violating rows and keys (0 when clean)."""
+    """One row per check, always present: violating rows and keys (0 when clean).
+
+    The rows are grouped once by key, item, period, class and activity with
+    their counts (a partial aggregate); every check is computed from those
+    groups, so the table is scanned once.
+    """
     pk = [key, item, period]
     ay = [key, period]
+    g = snapshots.groupBy(*pk, "quality_class", "is_active").agg(F.count(F.lit(1)).alias("_c"))
     no_null_pk = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in pk])
     no_null_ay = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ay])
     bad_class = F.col("quality_class").isNotNull() & ~F.col("quality_class").isin(*TIER_LABELS)
-    row_checks = snapshots.agg(
-        *[F.count_if(cond).alias(f"r_{name}") for name, cond in [
-            ("null_key", ~no_null_pk), ("bad_class", bad_class),
-            ("null_class", F.col("quality_class").isNull()), ("null_active", F.col("is_active").isNull())]],
-        *[F.count_distinct(F.when(cond, F.col(key))).alias(f"k_{name}") for name, cond in [
-            ("null_key", ~no_null_pk), ("bad_class", bad_class),
-            ("null_class", F.col("quality_class").isNull()), ("null_active", F.col("is_active").isNull())]])
-    dup_pk = (snapshots.where(no_null_pk).groupBy(*pk).count().where("count > 1")
-              .agg(F.count(F.lit(1)).alias("k"), F.sum("count").alias("r")))
-    dup_ay = (snapshots.where(no_null_ay).groupBy(*ay).count().where("count > 1")
-              .agg(F.count(F.lit(1)).alias("k"), F.sum("count").alias("r")))
+    flags = [("null_key", ~no_null_pk), ("bad_class", bad_class),
+             ("null_class", F.col("quality_class").isNull()), ("null_active", F.col("is_active").isNull())]
+    row_checks = g.agg(
+        *[F.sum(F.when(cond, F.col("_c")).otherwise(0)).alias(f"r_{name}") for name, cond in flags],
+        *[F.count_distinct(F.when(cond, F.col(key))).alias(f"k_{name}") for name, cond in flags])
+
+    def duplicates(cols: list[str], filled: Column) -> DataFrame:
+        return (g.where(filled).groupBy(*cols).agg(F.sum("_c").alias("n")).where("n > 1")
+                 .agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("r")))
+
+    dup_pk, dup_ay = duplicates(pk, no_null_pk), duplicates(ay, no_null_ay)
     parts = [
         row_checks.select(*_one("null_key", F.col("r_null_key"), F.col("k_null_key"))),
         dup_pk.select(*_one("duplicate_key", F.coalesce(F.col("r"), F.lit(0)), F.col("k"))),
