@@ -57,7 +57,7 @@ def source_targets(sizes: DataFrame, budget: float = 1.0, max_repeats: int = 3)
                         F.least(F.col("weight") * level, F.col("_limit")).alias("target"))
 
 
-def _running(df: DataFrame, keys: list[str], part: str, order: list, value: Column, name: str) -> DataFrame:
+def running_total(df: DataFrame, keys: list[str], part: str, order: list, value: Column, name: str) -> DataFrame:
     """Add the running total of ``value`` within ``keys`` by (``part``, ``order``).
 
     ``part`` numbers consecutive ranges of the order: their totals are summed
@@ -87,7 +87,7 @@ def queue_documents(sizes: DataFrame, budget: float = 1.0, max_repeats: int = 3,
     order = F.xxhash64(F.lit(seed), F.col("doc_id"))
     placed = (sizes.withColumn("_order", order)
               .withColumn("_range", F.floor((F.shiftright("_order", 32) + 2**31) * parts / 2**32).cast("int")))
-    queued = _running(placed, ["source"], "_range", ["_order", "doc_id"], F.col("size"), "_sent")
+    queued = running_total(placed, ["source"], "_range", ["_order", "doc_id"], F.col("size"), "_sent")
     queued = queued.join(by_source, F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s")
     finish = lambda sent: F.when(F.col("target") > 0, sent / F.col("target")).otherwise(F.lit(0.0))
     passes = F.sequence(F.lit(0), F.lit(max_repeats - 1))
