@@ -142,6 +142,12 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def rolling_hashes(sums: np.ndarray, width: int) -> np.ndarray:
+    """Cheap hashes of the ``width`` bytes from every place on; their upper bits are the better ones."""
+    _, down = _power_tables(len(sums))
+    return (sums[width:] - sums[:-width]) * down[:len(sums) - width]
+
+
 def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each key: does it occur more than once, and does it repeat an earlier one?"""
     order = np.argsort(keys, kind="stable")
