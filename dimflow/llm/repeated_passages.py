@@ -26,48 +26,66 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from dimflow.llm.suffix_order import suffix_orders
-from dimflow.llm.textblocks import hash_sums, mix, rolling_hashes, span_hashes, stored, text_slices
+from dimflow.llm.suffix_order import places, suffix_orders
+from dimflow.llm.textblocks import hash_sums, mix, repeated, rolling_hashes, span_hashes, stored, text_slices
 from dimflow.sources.tables import table
 
 MATCH, ANCHOR = 50, 16
 BLOCK_BYTES = 4 << 20
 SCAN_BYTES = 1 << 18
 RANGE_BYTES = 32 << 20
+SORT_BYTES = 1 << 20
 TOGETHER = 24                       # contexts of one anchor in one suffix array
 NO_ID = np.iinfo(np.int64).max
+_CODEC = pa.Codec("zstd", compression_level=6)
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
 
 
-def _numbers(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(raw, kind) for raw in column.to_pylist()]
-
-
 def _join(arrays: list[np.ndarray], kind: type = np.int64) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *arrays]).astype(kind, copy=False)
 
 
+def _pack(raw: bytes) -> bytes:
+    return len(raw).to_bytes(8, "little") + (_CODEC.compress(raw, asbytes=True) if raw else b"")
+
+
+def _unpack(packed: bytes) -> bytes:
+    size = int.from_bytes(packed[:8], "little")
+    return _CODEC.decompress(packed[8:], size, asbytes=True) if size else b""
+
+
+def _pack_numbers(numbers: np.ndarray, width: int) -> bytes:
+    """The ``width`` lower bytes of each number, first bytes first, as they compress better together."""
+    return _pack(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
+
+
+def _unpack_numbers(packed: bytes, width: int) -> np.ndarray:
+    planes = np.frombuffer(_unpack(packed), np.uint8).reshape(width, -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    numbers[:, :width] = planes.T
+    return numbers.view(np.uint64).ravel()
+
+
 def text_blocks(docs: DataFrame) -> DataFrame:
     """Documents in blocks of some megabytes: ids, offsets and compressed bytes."""
+    schema = pa.schema([("ids", pa.binary()), ("offsets", pa.binary()), ("size", pa.int64()), ("packed", pa.binary())])
+
     def run(batches):
         for rows, data, offsets in text_slices(batches, "text", BLOCK_BYTES):
             ids = rows.column(rows.schema.get_field_index("doc_id")).fill_null(NO_ID).to_numpy()
-            packed = pa.compress(data.tobytes(), codec="zstd", asbytes=True)
             yield pa.RecordBatch.from_pylist([{"ids": ids.astype(np.int64).tobytes(), "offsets": offsets.astype(np.int64).tobytes(),
-                                               "size": len(data), "packed": packed}], _BLOCK)
+                                               "size": len(data), "packed": _pack(data.tobytes())}], schema)
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .mapInArrow(run, "ids binary, offsets binary, size bigint, packed binary")
             .withColumn("block", F.monotonically_increasing_id()))
 
 
-_BLOCK = pa.schema([("ids", pa.binary()), ("offsets", pa.binary()), ("size", pa.int64()), ("packed", pa.binary())])
-
-
 def open_block(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    data = np.frombuffer(pa.decompress(row["packed"], row["size"], codec="zstd", asbytes=True), np.uint8) if row["size"] else np.zeros(0, np.uint8)
-    return np.frombuffer(row["ids"], np.int64), np.frombuffer(row["offsets"], np.int64), data
+    """Ids, offsets and bytes of a block's documents."""
+    return tuple(np.frombuffer(x, kind) for x, kind in
+                 ((row["ids"], np.int64), (row["offsets"], np.int64), (_unpack(row["packed"]), np.uint8)))
 
 
 def _scan(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -109,66 +127,82 @@ def contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return start, end, key, whole, np.searchsorted(offsets, start, "right") - 1
 
 
-def _names(key: np.ndarray, whole: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
-    """The range that an anchor belongs to, and 32 bits each of anchor and context."""
-    return ((key >> _HALF) * np.uint64(ranges) >> _HALF).astype(np.int64), (key & _LOW) << _HALF | whole >> _HALF
-
-
-def _first_of(names: np.ndarray, part: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order by range, name and id; where each name begins in it; the least id of each context's name."""
-    order = np.lexsort((ids, names, part))
+def _firsts(spots: np.ndarray, names: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct (spot, name) in order, its place with the least id; and which of them each place has."""
+    order = np.lexsort((ids, names, spots))
     new = np.ones(len(order), bool)
-    new[1:] = (names[order[1:]] != names[order[:-1]]) | (part[order[1:]] != part[order[:-1]])
-    begins = np.flatnonzero(new)
-    least = np.empty(len(order), np.int64)
-    least[order] = ids[order[begins]][np.cumsum(new) - 1]
-    return order, begins, least
+    new[1:] = (names[order[1:]] != names[order[:-1]]) | (spots[order[1:]] != spots[order[:-1]])
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return order[new], which
+
+
+class Contexts:
+    """The contexts of a block: places, documents, spots (range and anchor) and names (48-bit hashes)."""
+
+    def __init__(self, row: dict, ranges: int):
+        self.ids, self.offsets, self.data = open_block(row)
+        self.start, self.end, key, whole, self.doc = contexts(self.data, self.offsets)
+        self.spot = ((key >> _HALF) * np.uint64(ranges) & ~_LOW) | key & _LOW
+        self.name = whole >> np.uint64(16)
+        self.first, self.which = _firsts(self.spot, self.name, self.ids[self.doc])
+        # The distinct contexts of range r are edges[r] to edges[r + 1].
+        self.edges = np.searchsorted(self.spot[self.first] >> _HALF, np.arange(ranges + 1, dtype=np.uint64))
+
+    def judged(self, replies: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
+        """Which contexts an earlier document has, and which are to be compared."""
+        gone, open_ = np.zeros(len(self.first), bool), np.zeros(len(self.first), bool)
+        for reply in replies or []:
+            a, b = self.edges[reply["part"]:reply["part"] + 2]
+            for flags, raw in ((gone, reply["gone"]), (open_, reply["open"])):
+                flags[a:b] = np.unpackbits(np.frombuffer(raw, np.uint8), count=b - a)
+        ids = self.ids[self.doc]
+        gone = gone[self.which] | (ids > ids[self.first][self.which])
+        return gone, open_[self.which] & ~gone
 
 
 def ask(blocks: DataFrame, ranges: int) -> DataFrame:
-    """What each block tells each range: names of contexts and the first document with each."""
+    """What each block tells each range: its distinct contexts and the first document with each."""
+    schema = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("anchors", pa.binary()), ("names", pa.binary()),
+                        ("known", pa.binary()), ("docs", pa.binary())])
+
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                ids, offsets, data = open_block(row)
-                _, _, key, whole, doc = contexts(data, offsets)
-                part, names = _names(key, whole, ranges)
-                order, begins, _ = _first_of(names, part, ids[doc])
-                one = order[begins]
-                edges = np.searchsorted(part[one], np.arange(ranges + 1))
-                out = [{"part": r, "block": row["block"], "names": names[one[a:b]].tobytes(),
-                        "docs": doc[one[a:b]].astype(np.uint32).tobytes(), "ids": row["ids"]}
-                       for r, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
-                if out:
-                    yield pa.RecordBatch.from_pylist(out, schema)
-
-    schema = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("names", pa.binary()), ("docs", pa.binary()), ("ids", pa.binary())])
-    return blocks.mapInArrow(run, "part int, block bigint, names binary, docs binary, ids binary")
+                c = Contexts(row, ranges)
+                anchors, names, docs = c.spot[c.first] & _LOW, c.name[c.first], c.ids[c.doc[c.first]]
+                for part, (a, b) in enumerate(zip(c.edges[:-1], c.edges[1:])):
+                    if b > a:
+                        known, at = np.unique(docs[a:b], return_inverse=True)
+                        yield pa.RecordBatch.from_pylist([{
+                            "part": part, "block": row["block"], "anchors": _pack_numbers(np.diff(anchors[a:b], prepend=np.uint64(0)), 4),
+                            "names": _pack_numbers(names[a:b], 6),
+                            "known": _pack(known.tobytes()), "docs": _pack_numbers(at, 4)}], schema)
+
+    return blocks.mapInArrow(run, "part int, block bigint, anchors binary, names binary, known binary, docs binary")
 
 
 def answer(asked: DataFrame) -> DataFrame:
-    """Per block and range: names that an earlier document has (``gone``) and names to compare (``open``)."""
+    """For each block and range one bit per context: an earlier document has it (``gone``),
+    or it is the first of its kind but others have its anchor (``open``)."""
     schema = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("gone", pa.binary()), ("open", pa.binary())])
 
     def run(rows: pa.Table) -> pa.Table:
-        told = _numbers(rows["names"], np.uint64)
-        ids = _join([i[d] for i, d in zip(_numbers(rows["ids"], np.int64), _numbers(rows["docs"], np.uint32))])
-        names = _join(told, np.uint64)
-        order, begins, least = _first_of(names, np.zeros(len(names), np.int8), ids)
-        anchors = names[order[begins]] >> _HALF
-        heads = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
-        firsts = ids[order[begins]]
-        several = np.minimum.reduceat(firsts, heads) < np.maximum.reduceat(firsts, heads)
-        open_ = np.empty(len(names), bool)
-        open_[order] = np.repeat(np.repeat(several, np.diff(np.append(heads, len(anchors)))), np.diff(np.append(begins, len(names))))
-        gone = ids > least
-        open_ &= ~gone
-        edges, out = np.concatenate([[0], np.cumsum([len(t) for t in told])]), []
-        for block, a, b in zip(rows["block"].to_pylist(), edges[:-1], edges[1:]):
-            if gone[a:b].any() or open_[a:b].any():
-                out.append({"part": rows["part"][0].as_py(), "block": block, "gone": names[a:b][gone[a:b]].tobytes(),
-                            "open": names[a:b][open_[a:b]].tobytes()})
-        return pa.Table.from_pylist(out, schema)
+        told = [np.cumsum(_unpack_numbers(x, 4), dtype=np.uint64) for x in rows["anchors"].to_pylist()]
+        anchors = _join(told, np.uint64)
+        names = _join([_unpack_numbers(x, 6) for x in rows["names"].to_pylist()], np.uint64)
+        ids = _join([np.frombuffer(_unpack(k), np.int64)[_unpack_numbers(d, 4).astype(np.int64)]
+                     for k, d in zip(rows["known"].to_pylist(), rows["docs"].to_pylist())])
+        first, which = _firsts(anchors, names, ids)
+        heads = np.flatnonzero(np.concatenate([[True], anchors[first[1:]] != anchors[first[:-1]]]))
+        several = np.minimum.reduceat(ids[first], heads) < np.maximum.reduceat(ids[first], heads)
+        gone = ids > ids[first][which]
+        open_ = np.repeat(several, np.diff(np.append(heads, len(first))))[which] & ~gone
+        edges = np.concatenate([[0], np.cumsum([len(t) for t in told])])
+        return pa.Table.from_pylist([
+            {"part": part, "block": block, "gone": np.packbits(gone[a:b]).tobytes(), "open": np.packbits(open_[a:b]).tobytes()}
+            for part, block, a, b in zip(rows["part"].to_pylist(), rows["block"].to_pylist(), edges[:-1], edges[1:])
+            if gone[a:b].any() or open_[a:b].any()], schema)
 
     return asked.groupBy("part").applyInArrow(run, "part int, block bigint, gone binary, open binary")
 
@@ -183,39 +217,30 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[new], reach[np.append(np.flatnonzero(new)[1:] - 1, len(reach) - 1)]
 
 
-def settle(blocks: DataFrame, answers: DataFrame, ranges: int) -> DataFrame:
-    """Spans that go for certain (``part`` is null), and the contexts to compare, by range."""
-    told = answers.groupBy("block").agg(F.collect_list(F.struct("part", "gone", "open")).alias("told"))
-    schema = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("starts", pa.binary()), ("ends", pa.binary()),
+def open_contexts(blocks: DataFrame, ranges: int) -> DataFrame:
+    """The texts to compare, by range; ``blocks`` has the ``replies`` of all ranges."""
+    schema = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("starts", pa.binary()), ("sizes", pa.binary()),
                         ("anchors", pa.binary()), ("docs", pa.binary()), ("texts", pa.binary())])
-    salt = lambda part: mix(np.asarray(part).astype(np.uint64) + np.uint64(1))
 
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                ids, offsets, data = open_block(row)
-                start, end, key, whole, doc = contexts(data, offsets)
-                part, names = _names(key, whole, ranges)
-                _, _, least = _first_of(names, part, ids[doc])
-                full = names + salt(part)
-                among = lambda what: np.isin(full, _join([np.frombuffer(t[what], np.uint64) + salt(t["part"])
-                                                          for t in row["told"] or []], np.uint64))
-                gone = (ids[doc] > least) | among("gone")
-                cut, until = _merged(start[gone], end[gone])
-                out = [{"part": None, "block": row["block"], "starts": cut.tobytes(), "ends": until.tobytes()}]
-                left = np.flatnonzero(among("open") & ~gone)
-                left = left[np.argsort(part[left], kind="stable")]
-                edges, raw = np.searchsorted(part[left], np.arange(ranges + 1)), data.tobytes()
-                for r, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
+                c = Contexts(row, ranges)
+                left = np.flatnonzero(c.judged(row["replies"])[1])
+                left = left[np.argsort(c.spot[left], kind="stable")]
+                edges, raw = np.searchsorted(c.spot[left] >> _HALF, np.arange(ranges + 1, dtype=np.uint64)), c.data.tobytes()
+                for part, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
                     if b > a:
                         i = left[a:b]
-                        out.append({"part": r, "block": row["block"], "starts": start[i].tobytes(), "ends": end[i].tobytes(),
-                                    "anchors": (names[i] >> _HALF).tobytes(), "docs": ids[doc[i]].tobytes(),
-                                    "texts": b"".join(raw[x:y] for x, y in zip(start[i].tolist(), end[i].tolist()))})
-                yield pa.RecordBatch.from_pylist(out, schema)
+                        start, end = c.start[i], c.end[i]
+                        yield pa.RecordBatch.from_pylist([{
+                            "part": part, "block": row["block"], "starts": _pack_numbers(start, 8),
+                            "sizes": _pack_numbers(end - start, 1), "anchors": _pack_numbers(c.spot[i] & _LOW, 4),
+                            "docs": _pack_numbers(c.ids[c.doc[i]], 8),
+                            "texts": _pack(b"".join(raw[x:y] for x, y in zip(start.tolist(), end.tolist())))}], schema)
 
-    return blocks.join(told, "block", "left").mapInArrow(
-        run, "part int, block bigint, starts binary, ends binary, anchors binary, docs binary, texts binary")
+    return blocks.mapInArrow(
+        run, "part int, block bigint, starts binary, sizes binary, anchors binary, docs binary, texts binary")
 
 
 def later_windows(data: np.ndarray, offsets: np.ndarray, anchors: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -259,24 +284,48 @@ def later_windows(data: np.ndarray, offsets: np.ndarray, anchors: np.ndarray, do
     return at[docs[owner] > least[np.cumsum(new) - 1]]
 
 
+def picked(data: np.ndarray, offsets: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts numbered ``which`` in that order, and their offsets."""
+    sizes = offsets[which + 1] - offsets[which]
+    return data[places(offsets[which], sizes)], np.concatenate([[0], np.cumsum(sizes)])
+
+
+def may_repeat(data: np.ndarray, offsets: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Contexts with a 50-byte string whose hash occurs again under the same anchor."""
+    windows = np.diff(offsets) - MATCH + 1
+    at, owner = places(offsets[:-1], windows), np.repeat(np.arange(len(windows)), windows)
+    often, _ = repeated(mix(span_hashes(hash_sums(data), at, at + MATCH) + anchors[owner]))
+    return np.flatnonzero(np.bincount(owner[often], minlength=len(windows)))
+
+
 def compare(open_: DataFrame) -> DataFrame:
     """Spans that go from the contexts of open anchors."""
     schema = pa.schema([("block", pa.int64()), ("starts", pa.binary()), ("ends", pa.binary())])
 
     def run(rows: pa.Table) -> pa.Table:
-        starts, ends = (_numbers(rows[c], np.int64) for c in ("starts", "ends"))
-        row_of = np.repeat(np.arange(len(starts)), [len(s) for s in starts])
-        starts, ends = _join(starts), _join(ends)
-        anchors, docs = _join(_numbers(rows["anchors"], np.uint64), np.uint64), _join(_numbers(rows["docs"], np.int64))
-        data = np.frombuffer(b"".join(rows["texts"].to_pylist()), np.uint8)
-        begin = np.concatenate([[0], np.cumsum(ends - starts)])
-        order = np.argsort(anchors, kind="stable")
-        sizes = (ends - starts)[order]
+        column = lambda name, width: [_unpack_numbers(x, width) for x in rows[name].to_pylist()]
+        told = column("starts", 8)
+        row_of = np.repeat(np.arange(len(told)), [len(t) for t in told])
+        starts, sizes, docs = _join(told), _join(column("sizes", 1)), _join(column("docs", 8))
+        anchors = _join(column("anchors", 4), np.uint64)
+        data = np.frombuffer(b"".join(map(_unpack, rows["texts"].to_pylist())), np.uint8)
         offsets = np.concatenate([[0], np.cumsum(sizes)])
-        moved = data[np.arange(offsets[-1]) + np.repeat(begin[:-1][order] - offsets[:-1], sizes)]
-        at = later_windows(moved, offsets, anchors[order], docs[order])
-        owner = np.searchsorted(offsets, at, "right") - 1
-        place, row = at - offsets[owner] + starts[order[owner]], row_of[order[owner]]
+        order = np.argsort(anchors, kind="stable")
+        # Whole anchors at a time, about SORT_BYTES of text together.
+        changes = np.flatnonzero(np.diff(anchors[order], prepend=anchors[order[0]] ^ np.uint64(1)))
+        begin = np.cumsum(sizes[order])[changes] // SORT_BYTES
+        cuts = np.append(changes[np.flatnonzero(np.diff(begin, prepend=-1))], len(order))
+        place, row = [], []
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            which = order[a:b]
+            which = which[may_repeat(*picked(data, offsets, which), anchors[which])]
+            if len(which):
+                texts, ends = picked(data, offsets, which)
+                at = later_windows(texts, ends, anchors[which], docs[which])
+                owner = np.searchsorted(ends, at, "right") - 1
+                place.append(at - ends[owner] + starts[which[owner]])
+                row.append(row_of[which[owner]])
+        place, row = _join(place), _join(row)
         by_row = np.argsort(row, kind="stable")
         place, edges, out = place[by_row], np.searchsorted(row[by_row], np.arange(len(rows) + 1)), []
         for block, a, b in zip(rows["block"].to_pylist(), edges[:-1], edges[1:]):
@@ -288,17 +337,21 @@ def compare(open_: DataFrame) -> DataFrame:
     return open_.groupBy("part").applyInArrow(run, "block bigint, starts binary, ends binary")
 
 
-def cut_blocks(blocks: DataFrame, cuts: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``removed`` (spans of bytes) and ``kept`` (the other bytes) of every document."""
-    spans = cuts.groupBy("block").agg(F.collect_list(F.struct("starts", "ends")).alias("cuts"))
+def cut_blocks(blocks: DataFrame, ranges: int) -> DataFrame:
+    """``doc_id``, ``n_bytes``, ``removed`` (spans of bytes) and ``kept`` (the other bytes) of every document.
+
+    ``blocks`` has the ``replies`` of all ranges and the ``cuts`` found by comparison.
+    """
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("removed", span), ("kept", pa.binary())])
 
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                ids, offsets, data = open_block(row)
-                starts, ends = (_join([np.frombuffer(c[x], np.int64) for c in row["cuts"] or []]) for x in ("starts", "ends"))
+                c = Contexts(row, ranges)
+                ids, offsets, data, same = c.ids, c.offsets, c.data, c.judged(row["replies"])[0]
+                starts, ends = (_join([own[same], *(np.frombuffer(x[name], np.int64) for x in row["cuts"] or [])])
+                                for own, name in ((c.start, "starts"), (c.end, "ends")))
                 # No span crosses documents, but one may end where the next document's begins.
                 depth = np.zeros(len(data) + 1, np.int64)
                 np.add.at(depth, starts, 1)
@@ -317,7 +370,7 @@ def cut_blocks(blocks: DataFrame, cuts: DataFrame) -> DataFrame:
                                 "kept": data[a:b][~gone[a:b]].tobytes()})
                 yield pa.RecordBatch.from_pylist(out, schema)
 
-    return blocks.join(spans, "block", "left").mapInArrow(
+    return blocks.mapInArrow(
         run, "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary")
 
 
@@ -325,11 +378,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, removed, kept`` of every row of ``docs(doc_id, text)``."""
     blocks = stored(text_blocks(docs), "passage-blocks")
     ranges = 1 + (blocks.agg(F.sum("size")).first()[0] or 0) // RANGE_BYTES
-    answers = answer(ask(blocks, ranges))
-    settled = stored(settle(blocks, answers, ranges), "passage-contexts")
-    cuts = (settled.where("part IS NULL").select("block", "starts", "ends")
-            .unionByName(compare(settled.where("part IS NOT NULL"))))
-    return cut_blocks(blocks, cuts)
+    replies = stored(answer(ask(blocks, ranges)).groupBy("block")
+                     .agg(F.collect_list(F.struct("part", "gone", "open")).alias("replies")), "passage-replies")
+    judged = blocks.join(replies, "block", "left")
+    cuts = stored(compare(open_contexts(judged, ranges)).groupBy("block")
+                  .agg(F.collect_list(F.struct("starts", "ends")).alias("cuts")), "passage-cuts")
+    return cut_blocks(judged.join(cuts, "block", "left"), ranges)
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:

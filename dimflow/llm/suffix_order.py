@@ -17,7 +17,7 @@ from __future__ import annotations
 import numpy as np
 
 
-def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers ``start, start + 1, ...`` of every span in a row."""
     ends = np.cumsum(sizes)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
@@ -53,7 +53,7 @@ def suffix_orders(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     low, high = offsets[:-1].copy(), offsets[1:].copy()         # places not handled yet
     while len(low):
         first = group[order[high - 1]]
-        own = order[_spans(first, high - first)]
+        own = order[places(first, high - first)]
         # The nearest suffix before that lies in a smaller group: those in greater ones have pointers.
         at = np.where(is_first[own], -1, own - 1)
         limit = group[own]
@@ -80,7 +80,7 @@ def suffix_orders(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
             moved = np.diff(np.append(begins, len(old)))
             heads = old[begins]
             tail = heads + size_at[heads] - moved               # they take the last places of their group
-            slots = _spans(tail, moved)
+            slots = places(tail, moved)
             # Who stands there and stays in the group changes places with who leaves from further down.
             here = order[slots]
             leaving[target] = True
