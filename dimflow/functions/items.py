@@ -20,20 +20,23 @@ from dimflow.schemas import ITEM_COLUMNS, ITEM_INT_FIELDS, ITEM_STR_FIELDS
 # item time must fall in years 1 to 9999.
 MIN_EPOCH = -62135596800
 MAX_EPOCH = 253402300799
+END_MARK = "end of payload"
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
 def _lax_int(v: Column, k: Column) -> Column:
     """A VARIANT field ``v`` of type name ``k`` as a 64-bit integer, NULL when not one.
 
-    Every JSON number is read exactly as DECIMAL(38,18) (a double reads as its
-    exact binary value), so one test covers integers, decimals and floats: the
-    value must have no fraction and fit in 64 bits.
+    A number must have no fraction and fit in 64 bits. It is read exactly as
+    DECIMAL(38,18); a float is tested for a fraction as a double first, because
+    the decimal would round a tiny one away.
     """
     num = F.try_variant_get(v, "$", "decimal(38,18)")
     txt = F.try_variant_get(v, "$", "string")
     is_num = k.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
-    return (F.when(is_num & (num == F.floor(num)), num.try_cast("bigint"))
+    real = F.try_variant_get(v, "$", "double")
+    whole = ~k.isin("DOUBLE", "FLOAT") | (real == F.rint(real))
+    return (F.when(is_num & whole & (num == F.floor(num)), num.try_cast("bigint"))
              .when((k == "STRING") & txt.rlike(INTEGER_TEXT), F.trim(txt).try_cast("bigint"))
              .when(k == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("bigint")))
 
@@ -52,7 +55,11 @@ def with_item(df: DataFrame, payload: str = "payload", status: str = "status", o
     however many fields the model has.
     """
     cols = df.columns
-    s1 = df.withColumn("_v", F.try_parse_json(F.col(payload)))
+    # The parser stops after one value; inside an array, anything after the payload moves or breaks the mark.
+    marked = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit(f',"{END_MARK}"]')))
+    s1 = df.withColumn("_m", marked).withColumn("_v", F.when(
+        (F.try_variant_get("_m", "$[1]", "string") == END_MARK) & F.try_variant_get("_m", "$[2]", "variant").isNull(),
+        F.try_variant_get("_m", "$[0]", "variant"))).drop("_m")
     s2 = s1.select(
         *cols, F.col("_v").isNull().alias("_unparsed"), F.schema_of_variant("_v").alias("_top"),
         F.array(*[F.try_variant_get("_v", f"$.{n}", "variant") for n in ITEM_INT_FIELDS]).alias("_ints"),

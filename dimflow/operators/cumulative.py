@@ -55,18 +55,20 @@ def _reorder_items(arr: Column) -> Column:
         x["s_rating"].alias("rating"), x["s_id"].alias("filmid"))).cast(FILMS)
 
 
-def yearly_rollup(facts: DataFrame, spec: CumulativeSpec = DEFAULT) -> DataFrame:
+def yearly_rollup(facts: DataFrame, spec: CumulativeSpec = DEFAULT, films: bool = True) -> DataFrame:
     """One row per (key, period) with the period's titled items and rating sums.
 
     Columns: key, period, films (titled facts ordered by item ID, title, votes,
     rating, NULLs first, repeats kept), n_facts, n_titled, n_rated, sum_tenths,
     first_item (smallest titled item ID). Counts and sums aggregate partially
-    before the shuffle.
+    before the shuffle. Without ``films`` no item array is built, and a key with
+    very many facts costs each task one small row per period.
     """
     titled = F.col(spec.title).isNotNull()
     t = tenths(spec.rating)
+    items = [_reorder_items(F.array_sort(F.collect_list(F.when(titled, _item(spec, True))))).alias("films")] if films else []
     return facts.groupBy(spec.key, spec.period).agg(
-        _reorder_items(F.array_sort(F.collect_list(F.when(titled, _item(spec, True))))).alias("films"),
+        *items,
         F.count(F.lit(1)).alias("n_facts"),
         F.count(F.when(titled, F.lit(1))).alias("n_titled"),
         F.count(F.when(titled & t.isNotNull(), F.lit(1))).alias("n_rated"),
@@ -116,8 +118,7 @@ def snapshot_step(prev: DataFrame, facts: DataFrame, period: int,
     key = spec.key
     flagged = flag_snapshot_conflicts(prev.where(F.col(spec.snapshot_period) == period - 1), spec)
     quarantined = flagged.where("_conflict").select(key).distinct()
-    # Clustering the facts by key lets the roll-up and the join reuse one partitioning.
-    cur = yearly_rollup(facts.where(F.col(spec.period) == period).repartition(key), spec)
+    cur = yearly_rollup(facts.where(F.col(spec.period) == period), spec)
     p = flagged.select(key, "_conflict", F.col("filmid").alias("p_filmid"),
                        F.col("quality_class").alias("p_class"), F.col("films").alias("p_films"))
     c = cur.select(key, F.col("films").alias("c_films"), "n_titled", "n_rated", "sum_tenths", "first_item")
@@ -168,7 +169,7 @@ def snapshot_step_literal(prev: DataFrame, facts: DataFrame, period: int,
 
 
 def snapshot_range(facts: DataFrame, first: int, last: int,
-                   spec: CumulativeSpec = DEFAULT) -> DataFrame:
+                   spec: CumulativeSpec = DEFAULT, films: bool = True) -> DataFrame:
     """All corrected snapshots from ``first`` to ``last`` starting from nothing.
 
     Equal to applying ``snapshot_step`` once per period in order. Plan: one
@@ -176,11 +177,12 @@ def snapshot_range(facts: DataFrame, first: int, last: int,
     carries the class, first item and accumulated items, then each roll-up row
     is expanded over the periods up to the key's next fact period (those
     periods are inactive copies). One row per key and period from the key's
-    first fact period through ``last``.
+    first fact period through ``last``. Without ``films`` the rows hold only how
+    many items there are so far, in ``n_films``.
     """
     key, per = spec.key, spec.period
     facts = facts.where(F.col(per).between(first, last))
-    r = yearly_rollup(facts.repartition(key), spec)
+    r = yearly_rollup(facts, spec, films)
     w = Window.partitionBy(key).orderBy(per)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     active = F.col("n_titled") > 0
@@ -188,7 +190,8 @@ def snapshot_range(facts: DataFrame, first: int, last: int,
         key, per, active.alias("_active"),
         F.last(rollup_class(), ignorenulls=True).over(upto).alias("quality_class"),
         F.first(F.col("first_item"), ignorenulls=True).over(upto).alias("filmid"),
-        F.flatten(F.collect_list("films").over(upto)).alias("films"),
+        (F.flatten(F.collect_list("films").over(upto)).alias("films") if films
+         else F.sum("n_titled").over(upto).alias("n_films")),
         (F.coalesce(F.lead(per).over(w) - 1, F.lit(last))).alias("_until"),
     )
     expanded = staged.select(
@@ -198,6 +201,6 @@ def snapshot_range(facts: DataFrame, first: int, last: int,
         F.col("filmid"),
         F.col("current_year").cast("int").alias("current_year"),
         F.col("quality_class"),
-        F.col("films").cast(FILMS).alias("films"),
+        F.col("films").cast(FILMS).alias("films") if films else F.col("n_films"),
         (F.col("_active") & (F.col("current_year") == F.col(per))).alias("is_active"),
     )

@@ -1,6 +1,6 @@
 """Join strategies for large and skewed tables.
 
-* ``join_with`` — one call for sort-merge, checked broadcast and adaptive joins.
+* ``join_with`` — one call for sort-merge, broadcast and adaptive joins.
 * ``hot_keys`` / ``split_hot`` — find keys holding a large share of rows and
   split a table into hot and cold parts.
 * ``salted_join`` — equi-join where hot keys of the large side are spread over
@@ -9,10 +9,9 @@
 * ``write_bucketed`` — store a table bucketed by its join key so that joins
   between equally bucketed tables need no shuffle.
 
-A side is broadcast only after its row count is checked against a limit; above
-it the join falls back to a shuffle join. Hot-key sets are bounded by
-construction: at most ``1 / min_share`` keys can each hold ``min_share`` of
-the rows.
+Only sets bounded by construction are broadcast on purpose: at most
+``1 / min_share`` keys can each hold ``min_share`` of the rows. For all other
+sides the optimizer decides by their size in bytes.
 """
 
 from __future__ import annotations
@@ -21,34 +20,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-# Largest number of rows a side may have to be broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
 
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_with(left: DataFrame, right: DataFrame, on, how: str = "inner", strategy: str = "auto",
-              max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_with(left: DataFrame, right: DataFrame, on, how: str = "inner", strategy: str = "auto") -> DataFrame:
     """Join with an explicit strategy.
 
-    ``merge`` hints a sort-merge join; ``broadcast`` broadcasts ``right`` when
-    its row count is within ``max_broadcast_rows`` and otherwise uses a
-    sort-merge join; ``adaptive`` and ``auto`` leave the choice to the
-    optimizer with adaptive execution (skew splitting) on.
+    ``merge`` hints a sort-merge join; ``broadcast`` sends ``right`` to all
+    executors and is for sides of a fixed, small size; ``auto`` leaves the
+    choice to the optimizer, which also splits skewed partitions.
     """
     if strategy == "merge":
         return left.join(right.hint("merge"), on, how)
     if strategy == "broadcast":
-        if fits_broadcast(right, max_broadcast_rows):
-            return left.join(F.broadcast(right), on, how)
-        return left.join(right.hint("merge"), on, how)
-    if strategy in ("adaptive", "auto"):
-        spark = left.sparkSession
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+        return left.join(F.broadcast(right), on, how)
+    if strategy == "auto":
         return left.join(right, on, how)
     raise ValueError(f"unknown join strategy {strategy!r}")
 
@@ -80,31 +64,30 @@ def split_hot(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> tuple[DataF
     return df.join(h, list(keys), "left_semi"), df.join(h, list(keys), "left_anti")
 
 
-def _salt_of(df: DataFrame, buckets: int) -> Column:
-    """Deterministic salt from the row's own values: a re-run task puts every
-    row in the same bucket again, so lost executors never duplicate rows."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)).cast("int")
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: Sequence[tuple[str, str]],
-                hot: DataFrame, hot_key: str, buckets: int = 32, how: str = "inner") -> DataFrame:
-    """Equi-join that spreads the hot keys of ``big`` over ``buckets`` tasks.
+                hot: DataFrame, hot_key: str, how: str = "inner") -> DataFrame:
+    """Equi-join that spreads the hot keys of ``big`` over several tasks.
 
     ``on`` pairs a column of ``big`` with a column of ``small``; the first pair
-    is the skewed key and ``hot`` lists its hot values in column ``hot_key``.
-    Hot rows of ``big`` get a salt from their own values and the matching rows
-    of ``small`` are replicated once per salt; cold rows use salt 0 on both
-    sides. The result equals the plain join.
+    is the skewed key. ``hot`` comes from ``hot_keys``: a key with a tenth of all
+    rows is spread over a tenth of the shuffle partitions. Hot rows of ``big``
+    get a salt from their own values, so a task that runs again places them alike,
+    and the matching rows of ``small`` are repeated once per salt; cold rows use
+    salt 0 on both sides. The result equals the plain join.
     """
     (big_key, small_key) = on[0]
-    hk = F.broadcast(hot.select(F.col(hot_key).alias("_hk")).distinct())
-    b = big.join(hk, big[big_key] == hk["_hk"], "left")
-    b = b.withColumn("_salt", F.when(F.col("_hk").isNotNull(), _salt_of(big, buckets))
-                     .otherwise(F.lit(0))).drop("_hk")
-    s_ = small.join(hk, small[small_key] == hk["_hk"], "left")
-    replicas = F.when(F.col("_hk").isNotNull(), F.sequence(F.lit(0), F.lit(buckets - 1))) \
-                .otherwise(F.array(F.lit(0)))
-    s_ = s_.withColumn("_salt_r", F.explode(replicas)).drop("_hk")
+    salts = F.ceil(F.col("share") * shuffle_partitions(big)).cast("int")
+    hk = F.broadcast(hot.select(F.col(hot_key).alias("_hk"), salts.alias("_salts")))
+    own = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col("_salts")).cast("int")
+    b = (big.join(hk, big[big_key] == hk["_hk"], "left")
+            .withColumn("_salt", F.coalesce(own, F.lit(0))).drop("_hk", "_salts"))
+    s_ = (small.join(hk, small[small_key] == hk["_hk"], "left")
+               .withColumn("_salt_r", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
+               .drop("_hk", "_salts"))
     cond = b["_salt"] == s_["_salt_r"]
     for bc, sc in on:
         cond = cond & (b[bc] == s_[sc])

@@ -2,8 +2,8 @@
 
 Snapshot rows carry a films array that can be large. Deduplicating on the
 whole row would shuffle every array, so the array is reduced to a fingerprint
-(its size plus two independent 64- and 32-bit hashes) while the small columns
-are compared as they are.
+(a SHA-256 digest of its JSON form, NULL fields included) while the small
+columns are compared as they are.
 """
 
 from __future__ import annotations
@@ -16,15 +16,15 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 def fingerprint(cols: Sequence[str]) -> list[Column]:
     """Columns that identify the values of ``cols`` without carrying them.
 
-    Each column contributes its null flag and two hashes; an array also
-    contributes its size, so NULL, empty and non-empty arrays never collide.
+    Spark's own hashes skip NULLs, so ``[]`` and ``[{NULL}]`` would be one;
+    the JSON form names every field and keeps them apart.
     """
-    out: list[Column] = []
-    for c in cols:
-        out.append(F.col(c).isNull().alias(f"_fp_null_{c}"))
-        out.append(F.xxhash64(F.col(c)).alias(f"_fp_x_{c}"))
-        out.append(F.hash(F.col(c)).alias(f"_fp_m_{c}"))
-    return out
+    return [digest([c]).alias(f"_fp_{c}") for c in cols]
+
+
+def digest(cols: Sequence[str]) -> Column:
+    """SHA-256 of the values of ``cols``, NULLs and nested NULLs included."""
+    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
 
 
 def distinct_with_fingerprint(df: DataFrame, keep: Sequence[str], heavy: Sequence[str],
@@ -36,7 +36,7 @@ def distinct_with_fingerprint(df: DataFrame, keep: Sequence[str], heavy: Sequenc
     groupings on those keys reuse that partitioning.
     """
     fp_cols = fingerprint(heavy)
-    slim = df.select(*[F.col(c) for c in keep], F.struct(*fp_cols).alias("_row_fp"))
+    slim = df.select(*[F.col(c) for c in keep], (F.struct(*fp_cols) if fp_cols else F.lit("")).alias("_row_fp"))
     return slim.repartition(*cluster_by).dropDuplicates()
 
 

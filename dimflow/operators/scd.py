@@ -25,7 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from dimflow.operators.rows import distinct_with_fingerprint, flag_conflicts
+from dimflow.operators.rows import digest, distinct_with_fingerprint, flag_conflicts
 
 
 @dataclass(frozen=True)
@@ -151,7 +151,7 @@ def increment_frame(history: DataFrame, snapshot: DataFrame, period: int,
     present_other = [c for c in spec.other if c in snapshot.columns]
     h = history.select(key, c0, c1, F.col("start_date").cast("int"), F.col("end_date").cast("int"),
                        F.lit("h").alias("_src"), F.lit(None).cast("string").alias("_s_other"),
-                       F.lit(None).cast("long").alias("_s_x"), F.lit(None).cast("int").alias("_s_m"))
+                       F.lit(None).cast("string").alias("_s_heavy"))
     snap = snapshot.where(F.col(spec.period) == period)
     light = [c for c in present_other if c != "films"]
     heavy = [c for c in present_other if c == "films"]
@@ -159,8 +159,7 @@ def increment_frame(history: DataFrame, snapshot: DataFrame, period: int,
                     F.lit("s").alias("_src"),
                     F.to_json(F.struct(*[F.col(c) for c in light], *[F.size(c).alias(f"n_{c}") for c in heavy]))
                      .alias("_s_other"),
-                    (F.xxhash64(*[F.col(c) for c in heavy]) if heavy else F.lit(None)).cast("long").alias("_s_x"),
-                    (F.hash(*[F.col(c) for c in heavy]) if heavy else F.lit(None)).cast("int").alias("_s_m"))
+                    (digest(heavy) if heavy else F.lit(None).cast("string")).alias("_s_heavy"))
     u = h.unionByName(s).repartition(key).dropDuplicates()
     w = Window.partitionBy(key)
     is_open = (F.col("_src") == "h") & (F.col("end_date") == prev)

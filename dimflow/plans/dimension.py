@@ -153,9 +153,9 @@ def actor_snapshot_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Actors and films per year, class and activity in the built snapshots."""
-    s = cu.snapshot_range(facts(spark, folder), FIRST_YEAR, LAST_YEAR)
+    s = cu.snapshot_range(facts(spark, folder), FIRST_YEAR, LAST_YEAR, films=False)
     return (s.groupBy("current_year", "quality_class", "is_active")
-             .agg(F.count(F.lit(1)).alias("actors"), F.sum(F.size("films")).cast("long").alias("films_total")))
+             .agg(F.count(F.lit(1)).alias("actors"), F.sum("n_films").cast("long").alias("films_total")))
 
 
 def snapshot_films_unnest(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +206,8 @@ def actor_history_from_facts(spark: SparkSession, folder: str, last: int = LAST_
     """Snapshots 2000..``last`` from the facts alone (one partition per year)
     and the corrected history as of ``last`` (version partition ``last``)."""
     snaps = snapshot_range_stored(spark, folder, FIRST_YEAR, last)
-    hist, _ = scd.scd2_backfill(read_snapshots(spark, snaps), last)
+    # Built snapshots have one row per actor and year, so their films need no comparison.
+    hist, _ = scd.scd2_backfill(read_snapshots(spark, snaps).drop("films"), last)
     path = join_path(work_dir(spark, "actor_history_from_facts"), "history")
     store_partition(hist, path, "current_year", last, sort_by=HISTORY_ORDER)
     return read_history(spark, path)

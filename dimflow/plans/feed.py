@@ -80,19 +80,25 @@ def feed_ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
                       work_dir(spark, "feed_ingest_batch"))
 
 
+class RejectedItem(ValueError):
+    """A feed item that stops ingestion."""
+
+    def __init__(self, item_id: int, reason: str):
+        super().__init__(f"rejected feed item {item_id}: {reason}")
+        self.item_id, self.reason = item_id, reason
+
+
 def feed_ingest_fail_fast(spark: SparkSession, folder: str) -> DataFrame:
     """Ingestion that stops at the first rejected item and commits nothing.
 
-    If any emitted ID is rejected, the returned frame raises an error naming
-    that item and reason when evaluated and no document is written; otherwise
-    the documents are written and returned as in batch ingestion.
+    If any emitted ID is rejected, the call raises ``RejectedItem`` naming the
+    item and its reason and no document is written; otherwise the documents are
+    written and returned as in batch ingestion.
     """
     rows = fd.ingest_batch(polls(spark, folder), items(spark, folder), RUN_TS)
     first_bad = rows.where(F.col("outcome") == "rejected").select("item_id", "reason").first()
     if first_bad is not None:
-        msg = f"rejected feed item {first_bad['item_id']}: {first_bad['reason']}"
-        return rows.select(F.raise_error(F.lit(msg)).cast("long").alias("item_id"),
-                           *[c for c in fd.INGEST_COLUMNS if c != "item_id"])
+        raise RejectedItem(first_bad["item_id"], first_bad["reason"])
     out = work_dir(spark, "feed_ingest_fail_fast")
     docs = rows.where(F.col("outcome") == "document")
     docs.write.mode("overwrite").parquet(join_path(out, "documents"))

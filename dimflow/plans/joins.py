@@ -75,9 +75,8 @@ def facts_skew_join(spark: SparkSession, folder: str) -> DataFrame:
 def hot_key_split_join(spark: SparkSession, folder: str) -> DataFrame:
     """Facts-to-snapshots join with hot actors split off and joined on their own.
 
-    The hot part joins the hot actors' snapshot rows by broadcast when their
-    row count is within the broadcast limit (else by sort-merge); the cold part
-    is an ordinary sort-merge join. ``hot`` flags the rows of the hot part.
+    The optimizer picks the join of the hot part by the size of its snapshot
+    rows; the cold part is an ordinary sort-merge join. ``hot`` flags the rows of the hot part.
     """
     f = _fact_side(spark, folder)
     s = _state_side(spark, folder)
@@ -85,8 +84,6 @@ def hot_key_split_join(spark: SparkSession, folder: str) -> DataFrame:
     f_hot, f_cold = jn.split_hot(f, hot, ["actorid"])
     s_hot = s.join(F.broadcast(hot.withColumnRenamed("actorid", "s_actorid")), "s_actorid", "left_semi")
     s_cold = s.join(F.broadcast(hot.withColumnRenamed("actorid", "s_actorid")), "s_actorid", "left_anti")
-    if jn.fits_broadcast(s_hot):
-        s_hot = F.broadcast(s_hot)
     cond_h = (f_hot["actorid"] == s_hot["s_actorid"]) & (f_hot["year"] == s_hot["current_year"])
     hot_part = f_hot.join(s_hot, cond_h, "inner").select(*OUT, F.lit(True).alias("hot"))
     cold_part = _facts_states(f_cold, s_cold, "merge").withColumn("hot", F.lit(False))
@@ -103,8 +100,8 @@ FROM actor_films f JOIN actor_states s ON f.actorid = s.actorid AND f.year = s.c
 
 
 def state_tier_broadcast_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored snapshot row with its tier rank from the small tier table,
-    broadcast after its size is checked."""
+    """Each stored snapshot row with its tier rank from the tier table,
+    which has four rows and is broadcast."""
     s = states(spark, folder).select("actorid", "current_year", "quality_class")
     tiers = table(spark, folder, "quality_tiers").select(
         F.col("tier").alias("quality_class"), "tier_rank", "above_rating")
@@ -118,10 +115,11 @@ FROM actor_states s LEFT JOIN quality_tiers t ON s.quality_class = t.tier
 """
 
 
-def states_history_bucket_join(spark: SparkSession, folder: str, buckets: int = 8) -> DataFrame:
+def states_history_bucket_join(spark: SparkSession, folder: str) -> DataFrame:
     """Stored 2021 snapshots joined with open rows of history version 2021 on
     actorid, both first stored as tables bucketed by actorid with equal bucket
-    counts, so the join reads co-located buckets with no shuffle."""
+    counts, so the join reads co-located buckets with no shuffle. There are as
+    many buckets as the session has shuffle partitions."""
     base = work_dir(spark, "states_history_bucket_join")
     tag = uuid.uuid4().hex[:12]
     s = states(spark, folder).where(F.col("current_year") == 2021).select(
@@ -129,8 +127,8 @@ def states_history_bucket_join(spark: SparkSession, folder: str, buckets: int =
     h = history(spark, folder).where((F.col("current_year") == 2021) & (F.col("end_date") == 2021)).select(
         "actorid", F.col("quality_class").alias("hist_class"), F.col("is_active").alias("hist_active"),
         "start_date")
-    sb = jn.write_bucketed(s, f"snap_2021_{tag}", ["actorid"], buckets, join_path(base, "snapshots"))
-    hb = jn.write_bucketed(h, f"hist_open_2021_{tag}", ["actorid"], buckets, join_path(base, "history"))
+    sb = jn.write_bucketed(s, f"snap_2021_{tag}", ["actorid"], jn.shuffle_partitions(s), join_path(base, "snapshots"))
+    hb = jn.write_bucketed(h, f"hist_open_2021_{tag}", ["actorid"], jn.shuffle_partitions(s), join_path(base, "history"))
     j = sb.join(hb, "actorid", "inner")
     agrees = F.col("quality_class").eqNullSafe(F.col("hist_class")) & F.col("is_active").eqNullSafe(F.col("hist_active"))
     return j.select("actorid", "quality_class", "is_active", "hist_class", "hist_active", "start_date",

@@ -118,3 +118,14 @@ def test_tier_boundaries_are_exact(spark):
     df = spark.createDataFrame([(8.0,), (8.1,), (7.0,), (7.1,), (6.0,), (6.1,), (None,)], "rating float")
     got = [r.t for r in df.select(classify_rating(F.col("rating")).alias("t")).collect()]
     assert got == ["good", "star", "average", "good", "bad", "average", "bad"]
+
+
+def test_arrays_that_differ_only_by_nulls_conflict(spark):
+    from dimflow.operators import scd
+    none = (None, None, None, None)
+    rows = [("a", []), ("a", [none]), ("b", [("x", None, None, None)]), ("b", [(None, None, None, "x")]), ("c", []), ("c", [])]
+    df = spark.createDataFrame([(a, 2020, None, "bad", films, True) for a, films in rows],
+                               "actorid string, current_year int, filmid string, quality_class string, "
+                               "films array<struct<film:string,votes:int,rating:float,filmid:string>>, is_active boolean")
+    history, quarantined = scd.scd2_backfill(df, 2020)
+    assert sorted(r.actorid for r in quarantined.collect()) == ["a", "b"] and [r.actorid for r in history.collect()] == ["c"]

@@ -122,3 +122,25 @@ def test_root_chains_equal_brute_force(spark):
     got = {r.id: (r.root_id, r.depth, r.root_type, r.complete)
            for r in threads.root_chains(known, tempfile.mkdtemp(prefix="chains-", dir="/tmp"), buckets=2).collect()}
     assert got == _brute_chains(items)
+
+
+def test_payload_edge_cases(spark):
+    from dimflow.functions.items import with_item
+    cases = {'{"id":1,"type":"x"} trailing': "error", '{"id":1,"id":2,"type":"x"}': None, '{"id":1e-20,"type":"x"}': "type",
+             '{"id":2.0,"type":"x"}': None, '{"id":1,"type":"x"},"end of payload"': "error", "null": "missing", "": "error"}
+    df = spark.createDataFrame([(p, "ok") for p in cases], "payload string, status string")
+    got = {r.payload: r._item for r in with_item(df).collect()}
+    assert {p: i.reason for p, i in got.items()} == cases
+    assert got['{"id":1,"id":2,"type":"x"}'].id == 2
+
+
+def test_fail_fast_names_the_item_and_writes_nothing(spark, sf_small):
+    import glob
+    import pytest
+    from dimflow.plans import feed
+    from dimflow.session import ensure_checkpoint_dir
+    with pytest.raises(feed.RejectedItem) as error:
+        feed.feed_ingest_fail_fast(spark, sf_small)
+    rejected = {(r.item_id, r.reason) for r in feed.feed_ingest_batch(spark, sf_small).where("outcome = 'rejected'").collect()}
+    assert (error.value.item_id, error.value.reason) in rejected
+    assert not glob.glob(ensure_checkpoint_dir(spark) + "/dimflow-runs/feed_ingest_fail_fast/*")

@@ -44,7 +44,7 @@ def _exchanges(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
 
 
-def test_dimension_operators_shuffle_once_per_input(spark):
+def test_dimension_operators_aggregate_facts_before_they_cluster_by_actor(spark):
     from dimflow.operators import cumulative as cu
     from dimflow.operators import scd
     folder = os.path.join(data_root(), "sf0.001")
@@ -52,9 +52,13 @@ def test_dimension_operators_shuffle_once_per_input(spark):
     try:
         facts, states, hist = (dimension.facts(spark, folder), dimension.states(spark, folder),
                                dimension.history(spark, folder).where("current_year = 2021"))
-        assert _exchanges(cu.snapshot_range(facts, 2000, 2023)) == 1
+        # Facts combine by actor and year within each task; then the few yearly rows meet.
+        assert _exchanges(cu.snapshot_range(facts, 2000, 2023)) == 2
+        slim = cu.snapshot_range(facts, 2000, 2023, films=False)
+        plan = slim._jdf.queryExecution().executedPlan().toString()
+        assert "collect_list" not in plan and "partial_sum" in plan and "REPARTITION" not in plan
         assert _exchanges(scd.scd2_backfill(states, 2021)[0]) == 1
         assert _exchanges(scd.scd2_increment(hist, states, 2022)[0]) == 1
-        assert _exchanges(cu.snapshot_step(states, facts, 2016)[0]) == 2
+        assert _exchanges(cu.snapshot_step(states, facts, 2016)[0]) == 3
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
