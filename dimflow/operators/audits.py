@@ -7,76 +7,72 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import ArrayType
 
 from dimflow.functions.ratings import TIER_LABELS
 
 
-def _one(check: str, n_rows: Column, n_keys: Column) -> list[Column]:
-    return [F.lit(check).alias("check"), n_rows.cast("long").alias("n_rows"), n_keys.cast("long").alias("n_keys")]
-
-
 def constraint_violations(snapshots: DataFrame, key: str = "actorid", item: str = "filmid",
                           period: str = "current_year") -> DataFrame:
     """Violating rows tagged with the check they fail (a row can fail several).
 
     Checks: null_key, duplicate_key (key, item, period), duplicate_actor_year
     (key, period), bad_class (not one of the labels, exactly), null_class,
-    null_active.
+    null_active. A row is listed with its plain columns; arrays stay behind, so
+    finding repeated keys moves none of them.
     """
     pk = [key, item, period]
     ay = [key, period]
-    rows = snapshots
-    no_null_pk = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in pk])
-    no_null_ay = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ay])
+    rows = snapshots.select(*[f.name for f in snapshots.schema.fields if not isinstance(f.dataType, ArrayType)])
     n_pk = F.count(F.lit(1)).over(Window.partitionBy(*pk))
     n_ay = F.count(F.lit(1)).over(Window.partitionBy(*ay))
     checks = F.array_compact(F.array(
-        F.when(~no_null_pk, F.lit("null_key")),
-        F.when(no_null_pk & (n_pk > 1), F.lit("duplicate_key")),
-        F.when(no_null_ay & (n_ay > 1), F.lit("duplicate_actor_year")),
-        F.when(F.col("quality_class").isNotNull() & ~F.col("quality_class").isin(*TIER_LABELS),
-               F.lit("bad_class")),
-        F.when(F.col("quality_class").isNull(), F.lit("null_class")),
-        F.when(F.col("is_active").isNull(), F.lit("null_active")),
-    ))
+        F.when(~_filled(pk), F.lit("null_key")),
+        F.when(_filled(pk) & (n_pk > 1), F.lit("duplicate_key")),
+        F.when(_filled(ay) & (n_ay > 1), F.lit("duplicate_actor_year")),
+        *[F.when(wrong, F.lit(name)) for name, wrong in _row_checks().items()]))
     tagged = rows.withColumn("checks", checks)
     return tagged.where(F.size("checks") > 0).select("*", F.explode("checks").alias("check")).drop("checks")
 
 
+def _filled(columns: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+
+
+def _row_checks() -> dict[str, Column]:
+    return {"bad_class": F.col("quality_class").isNotNull() & ~F.col("quality_class").isin(*TIER_LABELS),
+            "null_class": F.col("quality_class").isNull(), "null_active": F.col("is_active").isNull()}
+
+
 def constraint_audit(snapshots: DataFrame, key: str = "actorid", item: str = "filmid",
                      period: str = "current_year") -> DataFrame:
     """One row per check, always present: violating rows and keys (0 when clean).
 
-    The rows are grouped once by key, item, period, class and activity with
-    their counts (a partial aggregate); every check is computed from those
-    groups, so the table is scanned once.
+    One scan: rows are counted by key, item and period, those counts by key and
+    period, those by key, and those in all. Each step combines within its tasks
+    first, so a key with many rows loads none of them.
     """
     pk = [key, item, period]
     ay = [key, period]
-    g = snapshots.groupBy(*pk, "quality_class", "is_active").agg(F.count(F.lit(1)).alias("_c"))
-    no_null_pk = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in pk])
-    no_null_ay = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ay])
-    bad_class = F.col("quality_class").isNotNull() & ~F.col("quality_class").isin(*TIER_LABELS)
-    flags = [("null_key", ~no_null_pk), ("bad_class", bad_class),
-             ("null_class", F.col("quality_class").isNull()), ("null_active", F.col("is_active").isNull())]
-    row_checks = g.agg(
-        *[F.sum(F.when(cond, F.col("_c")).otherwise(0)).alias(f"r_{name}") for name, cond in flags],
-        *[F.count_distinct(F.when(cond, F.col(key))).alias(f"k_{name}") for name, cond in flags])
-
-    def duplicates(cols: list[str], filled: Column) -> DataFrame:
-        return (g.where(filled).groupBy(*cols).agg(F.sum("_c").alias("n")).where("n > 1")
-                 .agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("r")))
-
-    dup_pk, dup_ay = duplicates(pk, no_null_pk), duplicates(ay, no_null_ay)
-    parts = [
-        row_checks.select(*_one("null_key", F.col("r_null_key"), F.col("k_null_key"))),
-        dup_pk.select(*_one("duplicate_key", F.coalesce(F.col("r"), F.lit(0)), F.col("k"))),
-        dup_ay.select(*_one("duplicate_actor_year", F.coalesce(F.col("r"), F.lit(0)), F.col("k"))),
-        row_checks.select(*_one("bad_class", F.col("r_bad_class"), F.col("k_bad_class"))),
-        row_checks.select(*_one("null_class", F.col("r_null_class"), F.col("k_null_class"))),
-        row_checks.select(*_one("null_active", F.col("r_null_active"), F.col("k_null_active"))),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    wrong = {"null_key": ~_filled(pk), **_row_checks()}
+    by_pk = snapshots.groupBy(*pk).agg(F.count(F.lit(1)).alias("n"), *[F.count_if(c).alias(f"r_{k}") for k, c in wrong.items()])
+    repeated = _filled(pk) & (F.col("n") > 1)
+    sums = [F.sum(f"r_{k}").alias(f"r_{k}") for k in wrong]
+    by_ay = by_pk.groupBy(*ay).agg(
+        F.sum("n").alias("n"), F.count_if(repeated).alias("k_duplicate_key"),
+        F.sum(F.when(repeated, F.col("n")).otherwise(0)).alias("r_duplicate_key"), *sums)
+    repeated = _filled(ay) & (F.col("n") > 1)
+    pairs = [F.sum(f"{x}_duplicate_key").alias(f"{x}_duplicate_key") for x in "kr"]
+    by_key = by_ay.groupBy(key).agg(
+        F.count_if(repeated).alias("k_duplicate_actor_year"),
+        F.sum(F.when(repeated, F.col("n")).otherwise(0)).alias("r_duplicate_actor_year"), *pairs, *sums)
+    pairs += [F.sum(f"{x}_duplicate_actor_year").alias(f"{x}_duplicate_actor_year") for x in "kr"]
+    total = by_key.agg(*pairs, *sums, *[F.count_if(F.col(key).isNotNull() & (F.col(f"r_{k}") > 0)).alias(f"k_{k}")
+                                        for k in wrong])
+    names = ["null_key", "duplicate_key", "duplicate_actor_year", "bad_class", "null_class", "null_active"]
+    return total.select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("check"), F.coalesce(f"r_{k}", F.lit(0)).cast("long").alias("n_rows"),
+                 F.coalesce(f"k_{k}", F.lit(0)).cast("long").alias("n_keys")) for k in names])))
 
 
 def facts_profile(facts: DataFrame, key: str = "actorid", period: str = "year",
@@ -98,9 +94,9 @@ def facts_profile(facts: DataFrame, key: str = "actorid", period: str = "year",
     per_period = per_key.groupBy(period).agg(
         F.sum("_n").alias("rows"), F.sum("_untitled").alias("untitled"), F.sum("_unrated").alias("unrated"),
         F.sum("_repeated").alias("repeated"), F.count(F.lit(1)).alias("actors"), F.max("_n").alias("_top"))
-    conflict = reduce(lambda a, b: a | b, [F.count_distinct(c) > 1 for c in fields])
+    conflict = reduce(lambda a, b: a | b, [F.min(c) != F.max(c) for c in fields])
     conflicting = (rows.groupBy(period, item).agg(conflict.alias("_x"))
-                       .groupBy(period).agg(F.count_if("_x").alias("conflicting_films")))
+                       .groupBy(period).agg(F.count_if(F.col("_x")).alias("conflicting_films")))
     out = per_period.join(conflicting, period, "left")
     return out.select(
         F.col(period).cast("int"), F.col("rows").cast("long"), F.col("untitled").cast("long"),

@@ -1,73 +1,79 @@
 """Parent chains of feed items: root resolution and descendant counts.
 
-A chain is followed one level per round: the still-open chains are joined
-with the known items on their current parent. The known items are stored
-once as a table bucketed by id, so a round shuffles only the open chains,
-never the item table. Finished chains are appended to a result table and the
-open frontier is stored between rounds, so each round's plan is one join deep
-whatever the chain length. A chain stops at an
-item with no parent, at a parent that is not a known item, or at a parent it
-has already visited (a cycle), so the walk always ends.
+Every item keeps a pointer to an item further up its chain. A round joins each
+open pointer with the pointer of the item it has reached, so the links covered
+double and a chain of a thousand links takes about ten rounds. Rows hold a few
+numbers whatever the length of a chain, and each round is stored once before
+the next reads it. When a round ends no chain, all that are left run into a
+cycle; those few are walked link by link up to the first item met again.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, functions as F
 
-from dimflow.operators.joins import write_bucketed
 from dimflow.session import join_path
 
 CHAIN_TYPES = ("comment", "pollopt")
 
 
-def root_chains(known: DataFrame, out: str, buckets: int | None = None) -> DataFrame:
+def root_chains(known: DataFrame, out: str) -> DataFrame:
     """For each known comment or poll option with a parent: the last known item
     reached (``root_id``), links followed (``depth``), its type and whether it
     is a true root (``complete``: it has no parent).
 
     ``known`` holds one row per item ``id`` with at least ``parent`` and
-    ``type``. Results are stored under ``out``.
+    ``type``. A chain ends at an item without parent, before an unknown parent
+    or before an item it has met already. Results are stored under ``out``.
     """
     spark = known.sparkSession
-    k = known.select("id", "parent", "type")
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lookup = write_bucketed(
-        k.select(F.col("id").alias("cur_parent"), F.col("parent").alias("next_parent"),
-                 F.col("type").alias("next_type")),
-        "known_items_" + uuid.uuid4().hex[:16], ["cur_parent"], n, join_path(out, "known"))
-    frontier = (k.where(F.col("type").isin(*CHAIN_TYPES) & F.col("parent").isNotNull())
-                 .select(F.col("id").alias("start"), F.col("id").alias("cur"), F.col("parent").alias("cur_parent"),
-                         F.col("type").alias("cur_type"), F.lit(0).alias("depth"),
-                         F.array(F.col("id")).alias("visited")))
-    done_path = join_path(out, "chains")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = join_path(out, name)
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    items = stored(known.select("id", "parent", "type"), "known")
+    parents = items.select(F.col("id").alias("parent"), F.lit(True).alias("_known"))
+    ended = F.col("_known").isNull()
+    links = stored(items.join(parents, "parent", "left").select(
+        "id", F.when(ended, F.col("id")).otherwise(F.col("parent")).alias("root_id"),
+        F.when(ended, 0).otherwise(1).alias("depth"), F.when(ended, F.col("type")).alias("root_type"),
+        F.when(ended, F.col("parent").isNull()).alias("complete")), "links=0")
+    starts = items.where(F.col("type").isin(*CHAIN_TYPES) & F.col("parent").isNotNull()).select("id")
+    done, still_open = links.where("complete IS NOT NULL"), links.where("complete IS NULL")
     round_no = 0
-    frontier_path = join_path(out, f"frontier={round_no}")
-    frontier.write.mode("overwrite").parquet(frontier_path)
-    frontier = spark.read.parquet(frontier_path)
-    while True:
-        step = frontier.join(lookup, "cur_parent", "left")
-        known_parent = F.col("next_type").isNotNull() | F.col("next_parent").isNotNull()
-        moves = (F.col("cur_parent").isNotNull() & known_parent
-                 & ~F.array_contains(F.col("visited"), F.col("cur_parent")))
-        step = step.withColumn("_moves", F.coalesce(moves, F.lit(False)))
-        finished = step.where(~F.col("_moves")).select(
-            F.col("start").alias("id"), F.col("cur").alias("root_id"), F.col("depth").cast("int"),
-            F.col("cur_type").alias("root_type"), F.col("cur_parent").isNull().alias("complete"))
-        finished.write.mode("append").parquet(done_path)
+    while not still_open.isEmpty():
         round_no += 1
-        nxt = step.where("_moves").select(
-            "start", F.col("cur_parent").alias("cur"), F.col("next_parent").alias("cur_parent"),
-            F.col("next_type").alias("cur_type"), (F.col("depth") + 1).alias("depth"),
-            F.concat(F.col("visited"), F.array(F.col("cur_parent"))).alias("visited"))
-        frontier_path = join_path(out, f"frontier={round_no}")
-        nxt.write.mode("overwrite").parquet(frontier_path)
-        frontier = spark.read.parquet(frontier_path)
-        if frontier.isEmpty():
+        reached = done.unionByName(still_open).select(
+            F.col("id").alias("at"), F.col("root_id").alias("next"), F.col("depth").alias("further"),
+            F.col("root_type").alias("next_type"), F.col("complete").alias("next_complete"))
+        links = stored(still_open.drop("root_type", "complete").join(reached, F.col("root_id") == F.col("at")).select(
+            "id", F.col("next").alias("root_id"), (F.col("depth") + F.col("further")).alias("depth"),
+            F.col("next_type").alias("root_type"), F.col("next_complete").alias("complete")), f"links={round_no}")
+        newly = links.where("complete IS NOT NULL")
+        if newly.isEmpty():
+            done = done.unionByName(_cycle_ends(items, still_open.select("id"), stored))
             break
-    return spark.read.schema("id bigint, root_id bigint, depth int, root_type string, complete boolean") \
-                .parquet(done_path)
+        done, still_open = done.unionByName(newly), links.where("complete IS NULL")
+    return stored(done.join(starts, "id", "left_semi"), "chains")
+
+
+def _cycle_ends(items: DataFrame, ids: DataFrame, stored) -> DataFrame:
+    """The ends of chains that run into a cycle: the last item before one met already."""
+    members = stored(items.join(ids, "id", "left_semi"), "cyclic")
+    parents = members.select(F.col("id").alias("root_id"), "parent", F.col("type").alias("root_type"))
+    walks = members.select("id", F.col("id").alias("root_id"), F.lit(0).alias("depth"), F.array("id").alias("met"))
+    ends, step = None, 0
+    while ends is None or not walks.isEmpty():
+        moved = stored(walks.join(parents, "root_id"), f"walks={step}")
+        again = F.array_contains("met", F.col("parent"))
+        stopped = moved.where(again).select("id", "root_id", "depth", "root_type", F.lit(False).alias("complete"))
+        ends = stopped if ends is None else ends.unionByName(stopped)
+        walks = moved.where(~again).select("id", F.col("parent").alias("root_id"), (F.col("depth") + 1).alias("depth"),
+                                           F.concat("met", F.array("parent")).alias("met"))
+        step += 1
+    return ends
 
 
 def descendant_check(known: DataFrame, chains: DataFrame) -> DataFrame:

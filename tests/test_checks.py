@@ -79,3 +79,24 @@ def test_approximate_jobs_within_bounds(spark):
         for value, target in [(r.p50, 0.5 * n), (r.p90, 0.9 * n)]:
             lo, hi = bisect.bisect_left(vals, value), bisect.bisect_right(vals, value)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_constraint_audit_counts_by_hand(spark):
+    from dimflow.operators import audits
+    rows = [("a", "f", 2000, "good", True, [1]), ("a", "f", 2000, "Good", True, [1]), ("a", "g", 2000, None, None, [2]),
+            (None, "f", 2000, "star", True, []), ("b", None, 2001, "bad", None, None), ("c", "h", 2001, "average", False, [3])]
+    s = spark.createDataFrame(rows, "actorid string, filmid string, current_year int, quality_class string, "
+                                    "is_active boolean, films array<int>")
+    got = {r.check: (r.n_rows, r.n_keys) for r in audits.constraint_audit(s).collect()}
+    assert got == {"null_key": (2, 1), "duplicate_key": (2, 1), "duplicate_actor_year": (3, 1),
+                   "bad_class": (1, 1), "null_class": (1, 1), "null_active": (2, 2)}
+    listed = audits.constraint_violations(s)
+    assert "films" not in listed.columns
+    assert {r["check"]: r["count"] for r in listed.groupBy("check").count().collect()} == {k: n for k, (n, _) in got.items()}
+    assert {tuple(r)[1:] for r in audits.constraint_audit(s.limit(0)).collect()} == {(0, 0)}
+
+
+def test_audits_count_without_multiplying_rows(spark, sf_small):
+    from dimflow.plans import checks, documents
+    for job in (checks.facts_quality_audit, checks.snapshot_constraint_audit, documents.document_id_audit):
+        assert "Expand" not in job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()

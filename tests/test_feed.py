@@ -120,10 +120,18 @@ def test_root_chains_equal_brute_force(spark):
              (40, None, "comment"), (41, 41, "comment")]
     known = spark.createDataFrame(items, "id long, parent long, type string")
     got = {r.id: (r.root_id, r.depth, r.root_type, r.complete)
-           for r in threads.root_chains(known, tempfile.mkdtemp(prefix="chains-", dir="/tmp"), buckets=2).collect()}
+           for r in threads.root_chains(known, tempfile.mkdtemp(prefix="chains-", dir="/tmp")).collect()}
     assert got == _brute_chains(items)
 
 
+def test_long_chains_take_few_rounds(spark, tmp_path):
+    from dimflow.operators import threads
+    known = spark.range(1, 1002).selectExpr("id", "if(id = 1, null, id - 1) AS parent", "if(id = 1, 'story', 'comment') AS type")
+    got = threads.root_chains(known, str(tmp_path))
+    assert got.where("root_id = 1 AND depth = id - 1 AND complete").count() == got.count() == 1000
+    assert len(list(tmp_path.glob("links=*"))) <= 12
+
+
 def test_payload_edge_cases(spark):
     from dimflow.functions.items import with_item
     cases = {'{"id":1,"type":"x"} trailing': "error", '{"id":1,"id":2,"type":"x"}': None, '{"id":1e-20,"type":"x"}': "type",
