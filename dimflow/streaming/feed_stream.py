@@ -4,22 +4,23 @@ Polls arrive as a stream (files landing in a folder, one row per head poll).
 Each shard keeps one piece of state, its cursor, in the query's checkpoint:
 ``applyInPandasWithState`` keyed by shard sees only the shard's polls of one
 micro-batch (bounded by the trigger interval), emits ID ranges above the
-cursor and moves it forward. Ranges are exploded, joined with the latest
-fetch of each ID, validated and mapped in the JVM, and every micro-batch is
+cursor and moves it forward. Ranges are exploded; each micro-batch reads only
+the fetches within its own ID ranges, validates and maps them in the JVM, and is
 written idempotently under its batch ID, so a retried batch replaces its own
 output and a restart on the same checkpoint neither loses nor repeats an ID.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from dimflow.operators.feed import INGEST_COLUMNS, expand_ranges, ingest_rows, latest_fetch
+from dimflow.operators.feed import INGEST_COLUMNS, expand_ranges, fetch_emitted, ingest_rows
 from dimflow.schemas import FEED_POLLS
 from dimflow.session import join_path
 
@@ -79,21 +80,26 @@ def emitted_ids(polls: DataFrame, starts: dict | None = None) -> DataFrame:
 
 
 def write_batches(df: DataFrame, sinks: dict, checkpoint: str, trigger: dict,
-                  query_name: str | None = None) -> StreamingQuery:
+                  query_name: str | None = None,
+                  prepare: Callable[[DataFrame, int], DataFrame] | None = None) -> StreamingQuery:
     """Write each micro-batch to several tables, each under ``batch_id=<id>``.
 
-    ``sinks`` maps a sink folder to a function from the batch frame to the
-    rows it stores. The batch is persisted once so all sinks see one
+    ``prepare`` makes the batch's rows from the batch frame and its ID (default:
+    the frame as it is); ``sinks`` maps a sink folder to a function from those
+    rows to the ones it stores. Both frames are persisted so all sinks see one
     evaluation; overwriting the batch's own partition makes a retried batch
     idempotent.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        held = [batch.persist()]
         try:
+            if prepare:
+                held.append(prepare(batch, batch_id).persist())
             for path, pick in sinks.items():
-                pick(batch).write.mode("overwrite").parquet(join_path(path, f"batch_id={batch_id}"))
+                pick(held[-1]).write.mode("overwrite").parquet(join_path(path, f"batch_id={batch_id}"))
         finally:
-            batch.unpersist()
+            for frame in held:
+                frame.unpersist()
 
     w = df.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(**trigger)
     if query_name:
@@ -101,19 +107,24 @@ def write_batches(df: DataFrame, sinks: dict, checkpoint: str, trigger: dict,
     return w.start()
 
 
+def fetch_batch(emitted: DataFrame, items: DataFrame) -> DataFrame:
+    """Each emitted ID of one batch with its latest fetch. ``items`` is read only
+    between the batch's lowest and highest ID of each shard."""
+    spans = emitted.groupBy("shard").agg(F.min("item_id"), F.max("item_id")).collect()
+    near = reduce(lambda a, b: a | b, [F.col("item_id").between(low, high) for _, low, high in spans], F.lit(False))
+    return fetch_emitted(emitted, items.where(near))
+
+
 def ingest_stream(polls: DataFrame, items: DataFrame, run_ts: str, documents: str, rejects: str,
                   checkpoint: str, trigger: dict | None = None, starts: dict | None = None) -> StreamingQuery:
     """Start streaming ingestion: emitted IDs, their latest fetch from the
     (static) fetch table, validation and mapping; documents and rejects are
     appended to their tables per micro-batch. Default trigger: every 15 seconds."""
     trigger = trigger or {"processingTime": "15 seconds"}
-    fetched = (emitted_ids(polls, starts).join(latest_fetch(items), "item_id", "left")
-               .select("shard", "item_id", F.coalesce("status", F.lit("not_fetched")).alias("status"),
-                       "payload", "fetched_at"))
-    rows = ingest_rows(fetched, run_ts)
     sinks = {documents: lambda b: b.where(F.col("outcome") == "document"),
              rejects: lambda b: b.where(F.col("outcome") != "document")}
-    return write_batches(rows, sinks, checkpoint, trigger)
+    return write_batches(emitted_ids(polls, starts), sinks, checkpoint, trigger,
+                         prepare=lambda ids, _: ingest_rows(fetch_batch(ids, items), run_ts))
 
 
 def write_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",

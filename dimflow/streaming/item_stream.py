@@ -1,11 +1,11 @@
 """Streaming aggregates over fetched feed items.
 
-Known items are kept once per item ``id``: ``applyInPandasWithState`` keyed
-by id emits an item the first time a valid fetch of it arrives and remembers
-it in the checkpoint, so later fetches are never counted again (fetches
-arrive in fetch-time order across micro-batches; within one batch the
-earliest valid fetch wins). No watermark drops anything: an item whose time
-lies far behind its neighbours is still counted in its own hour.
+Known items are counted once per item ``id``. Each micro-batch takes the first
+valid fetch of every id it holds (a partial aggregate), leaves out the ids that
+earlier batches have stored, and stores the new ones under its own batch ID
+(fetches arrive in fetch-time order across micro-batches). No watermark drops
+anything: an item whose time lies far behind its neighbours is still counted in
+its own hour.
 
 Each micro-batch writes the partial aggregates of its new items under its
 batch ID; the current result sums the partials, so it is up to date after
@@ -14,50 +14,29 @@ every batch and a retried batch replaces only its own partials.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dimflow.functions.items import with_item
 from dimflow.schemas import FEED_ITEMS
+from dimflow.session import join_path
 from dimflow.streaming.feed_stream import write_batches
 
-KNOWN_SCHEMA = "id long, fetched_at timestamp_ntz, type string, by string, time long"
-
 
 def read_item_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Fetch results landing as Parquet files in ``landing``, read as a stream."""
     return spark.readStream.schema(FEED_ITEMS).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def known_items(items: DataFrame) -> DataFrame:
-    """Streaming: each item id once, from its first valid fetch."""
-    v = with_item(items, out="_i").select(
-        F.col("_i.id").alias("id"), "fetched_at", F.col("_i.type").alias("type"),
-        F.col("_i.by").alias("by"), F.col("_i.time").alias("time"),
-        F.col("_i.reason").isNull().alias("_valid"),
-        F.coalesce(F.col("_i.id"), F.col("item_id")).alias("_key"))
-
-    def first_seen(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Invalid fetches are dropped here rather than by a filter before the
-        # state: such a filter would be pushed below the validation and run it twice.
-        if state.exists:
-            return
-        pdf = pd.concat(list(batches))
-        pdf = pdf[pdf["_valid"]]
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(["fetched_at", "type", "by", "time"], kind="stable")
-        state.update((True,))
-        yield pdf.head(1).drop(columns=["_valid", "_key"])
-
-    # Invalid fetches carry no id; keying them by the requested item_id spreads
-    # them over many groups instead of one NULL group.
-    return v.groupBy("_key").applyInPandasWithState(first_seen, KNOWN_SCHEMA, "seen boolean", "append",
-                                                    GroupStateTimeout.NoTimeout)
+def first_fetches(items: DataFrame) -> DataFrame:
+    """Each item id once, from its first valid fetch; ties go to the smallest
+    type, author and time, with NULL last."""
+    i = with_item(items, out="_i")
+    by, time = F.col("_i.by"), F.col("_i.time")
+    fetch = F.struct("fetched_at", F.col("_i.type").alias("type"), by.isNull().alias("no_by"), by.alias("by"),
+                     time.isNull().alias("no_time"), time.alias("time"))
+    first = i.groupBy(F.col("_i.id").alias("id")).agg(F.min(F.when(F.col("_i.reason").isNull(), fetch)).alias("_f"))
+    return first.where(F.col("_f").isNotNull()).select("id", "_f.fetched_at", "_f.type", "_f.by", "_f.time")
 
 
 def _hour(seconds: F.Column) -> F.Column:
@@ -82,10 +61,19 @@ def author_partials(known: DataFrame) -> DataFrame:
         F.min(t).alias("first_time"), F.max(t).alias("last_time"))
 
 
-def start_aggregate(items: DataFrame, partials, sink: str, checkpoint: str,
+def start_aggregate(items: DataFrame, partials, sink: str, known: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Stream known items into per-batch partial aggregates stored at ``sink``."""
-    return write_batches(known_items(items), {sink: partials}, checkpoint, trigger or {"availableNow": True})
+    """Stream new items into per-batch partial aggregates stored at ``sink``; the
+    ids counted so far are stored at ``known``."""
+    spark = items.sparkSession
+    spark.createDataFrame([], "id long").write.mode("overwrite").parquet(join_path(known, "batch_id=-1"))
+
+    def new_items(batch: DataFrame, batch_id: int) -> DataFrame:
+        earlier = spark.read.schema("id long, batch_id long").parquet(known).where(F.col("batch_id") < batch_id)
+        return first_fetches(batch).join(earlier.select("id"), "id", "left_anti")
+
+    return write_batches(items, {known: lambda new: new.select("id"), sink: partials}, checkpoint,
+                         trigger or {"availableNow": True}, prepare=new_items)
 
 
 def hourly_type_counts(spark: SparkSession, sink: str) -> DataFrame:

@@ -4,8 +4,9 @@ import datetime
 import os
 import tempfile
 
-from dimflow.schemas import FEED_POLLS
+from dimflow.schemas import FEED_ITEMS, FEED_POLLS
 from dimflow.streaming import feed_stream as fs
+from dimflow.streaming import item_stream as its
 
 T0 = datetime.datetime(2024, 1, 1)
 
@@ -32,3 +33,30 @@ def test_cursor_survives_restart_and_start_positions(spark):
     run()
     got = sorted((r.shard, r.item_id) for r in spark.read.parquet(out).collect())
     assert got == [(0, 11), (0, 12), (0, 13), (0, 14), (1, 51), (1, 52), (1, 53)]
+
+
+def test_items_count_once_across_restarts(spark, tmp_path):
+    landing, ckpt, sink, known = (str(tmp_path / n) for n in ("landing", "ckpt", "sink", "known"))
+
+    def fetch(minute, item_id, payload):
+        row = {"item_id": item_id, "fetched_at": T0 + datetime.timedelta(minutes=minute), "status": "ok", "payload": payload}
+        return tuple(row[f.name] for f in fields)
+
+    fields = spark.createDataFrame([], FEED_ITEMS).schema.fields
+    # Made-up items: repeats within and across batches, a correction of the type, invalid payloads.
+    batches = [[fetch(1, 1, '{"id":1,"type":"story","by":"ann","time":10}'), fetch(0, 1, '{"id":1,"type":"job","by":"ann"}'),
+                fetch(0, 2, "broken"), fetch(0, 3, None)],
+               [fetch(5, 1, '{"id":1,"type":"story","by":"bob","time":10}'), fetch(5, 2, '{"id":2,"type":"comment","by":"bob","time":7200}')]]
+    for rows in batches:
+        spark.createDataFrame(rows, FEED_ITEMS).coalesce(1).write.mode("append").parquet(landing)
+        its.start_aggregate(its.read_item_stream(spark, landing), its.author_partials, sink, known, ckpt).awaitTermination()
+    got = {r.author: (r["items"], r.stories, r.comments) for r in its.author_activity(spark, sink).collect()}
+    assert got == {"ann": (1, 0, 0), "bob": (1, 0, 1)}
+
+
+def test_a_batch_reads_only_its_own_fetches(spark, tmp_path, sf_small):
+    items = spark.read.parquet(sf_small + "/feed_items.parquet")
+    low = items.agg({"item_id": "min"}).first()[0]
+    ids = spark.createDataFrame([(0, low), (0, low + 1)], "shard int, item_id long")
+    plan = fs.fetch_batch(ids, items)._jdf.queryExecution().executedPlan().toString()
+    assert f"GreaterThanOrEqual(item_id,{low})" in plan and f"LessThanOrEqual(item_id,{low + 1})" in plan
