@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from dimflow.functions.items import with_item
 from dimflow.functions.text import blank_to_na, blank_to_null, epoch_text
+from dimflow.operators.joins import shuffle_partitions
 from dimflow.schemas import DOCUMENT_COLUMNS, ITEM_COLUMNS
 
 # Source name stamped on every feed document.
@@ -31,12 +32,14 @@ def expand_ranges(df: DataFrame, after: str, through: str, out: str = "item_id",
                   chunk: int = RANGE_CHUNK) -> DataFrame:
     """One row per ID in ``(after, through]``; no rows when ``after >= through``.
 
-    Ranges are first cut into chunks of at most ``chunk`` IDs, then each chunk
-    is exploded, so memory per row stays bounded however wide a range is.
+    Ranges are first cut into chunks of at most ``chunk`` IDs, which are spread
+    over the tasks and exploded there: memory per row stays bounded and many
+    tasks share a range, however wide it is.
     """
     base = df.where(F.col(after).isNotNull() & F.col(through).isNotNull() & (F.col(through) > F.col(after)))
     n_chunks = F.floor((F.col(through) - F.col(after) - 1) / chunk)
     chunks = base.withColumn("_c", F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks.cast("bigint"))))
+    chunks = chunks.repartition(shuffle_partitions(df), after, "_c")
     lo = F.col(after) + 1 + F.col("_c") * chunk
     hi = F.least(lo + (chunk - 1), F.col(through))
     return chunks.withColumn(out, F.explode(F.sequence(lo, hi))).drop("_c")
@@ -44,17 +47,20 @@ def expand_ranges(df: DataFrame, after: str, through: str, out: str = "item_id",
 
 def cursor_before(polls: DataFrame) -> DataFrame:
     """Distinct polls with ``cursor``: the highest non-NULL head of the shard's
-    earlier polls (order: polled_at, then head), NULL before the first head."""
+    earlier polls (order: polled_at, then head), NULL before the first head, and
+    ``previous``: the time of the poll before."""
     d = polls.select("shard", "polled_at", "head").dropDuplicates()
     d = d.withColumn("_bucket", F.date_trunc("HOUR", F.col("polled_at")))
     within = Window.partitionBy("shard", "_bucket").orderBy("polled_at", F.col("head").asc_nulls_first()) \
                    .rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_in", F.max("head").over(within))
-    buckets = d.groupBy("shard", "_bucket").agg(F.max("head").alias("_bmax"))
+    d = d.withColumn("_in", F.max("head").over(within)).withColumn("_in_at", F.max("polled_at").over(within))
+    buckets = d.groupBy("shard", "_bucket").agg(F.max("head").alias("_bmax"), F.max("polled_at").alias("_last"))
     earlier = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = buckets.select("shard", "_bucket", F.max("_bmax").over(earlier).alias("_before"))
+    prefix = buckets.select("shard", "_bucket", F.max("_bmax").over(earlier).alias("_before"),
+                            F.max("_last").over(earlier).alias("_before_at"))
     out = d.join(prefix, ["shard", "_bucket"], "left")
-    return out.select("shard", "polled_at", "head", F.greatest("_before", "_in").alias("cursor"))
+    return out.select("shard", "polled_at", "head", F.greatest("_before", "_in").alias("cursor"),
+                      F.greatest("_before_at", "_in_at").alias("previous"))
 
 
 def poll_ids(polls: DataFrame) -> DataFrame:
@@ -200,10 +206,7 @@ def poll_health(polls: DataFrame) -> DataFrame:
     range and emitted span, first and last poll and the longest gap."""
     repeated = (polls.groupBy("shard", "polled_at", "head").agg((F.count(F.lit(1)) - 1).alias("_x"))
                      .groupBy("shard").agg(F.sum("_x").alias("repeated")))
-    c = cursor_before(polls)
-    w = Window.partitionBy("shard").orderBy("polled_at", F.col("head").asc_nulls_first())
-    gaps = c.withColumn("_prev", F.lag("polled_at").over(w)) \
-            .withColumn("_gap", F.expr("timestampdiff(MICROSECOND, _prev, polled_at)"))
+    gaps = cursor_before(polls).withColumn("_gap", F.expr("timestampdiff(MICROSECOND, previous, polled_at)"))
     per = gaps.groupBy("shard").agg(
         F.count(F.lit(1)).alias("polls"),
         F.count_if(F.col("head").isNull()).alias("failed"),

@@ -128,9 +128,8 @@ def feed_fetch_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
            - F.col("time").cast("double"))
     lags = j.select("shard", lag.alias("lag"))
     q = approx_quantiles(lags, "shard", "lag")
-    mx = lags.groupBy("shard").agg(F.max("lag").alias("max_lag"))
-    return q.join(mx, "shard").select("shard", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
-                                      F.col("max_lag").cast("double"))
+    return q.select("shard", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
+                    F.col("_max").cast("double").alias("max_lag"))
 
 
 def feed_distinct_authors_approx(spark: SparkSession, folder: str) -> DataFrame:

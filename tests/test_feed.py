@@ -132,6 +132,19 @@ def test_long_chains_take_few_rounds(spark, tmp_path):
     assert len(list(tmp_path.glob("links=*"))) <= 12
 
 
+def test_poll_health_gaps_cross_hours(spark):
+    import datetime
+    from dimflow.operators import feed as fd
+    from dimflow.schemas import FEED_POLLS
+    start = datetime.datetime(2024, 1, 1)
+    # Made-up polls of one shard: a repeat, a failure, a quiet spell over two hour boundaries.
+    polls = [(1, 0, 5), (1, 10, None), (1, 10, None), (1, 50, 7), (1, 185, 6), (1, 190, 7)]
+    df = spark.createDataFrame([(s, start + datetime.timedelta(minutes=m), h) for s, m, h in polls], FEED_POLLS)
+    r = fd.poll_health(df).first()
+    assert (r.polls, r.repeated, r.failed, r.backward, r.stalled, r.emitted) == (5, 1, 1, 1, 1, 2)
+    assert r.max_gap_seconds == 135 * 60
+
+
 def test_payload_edge_cases(spark):
     from dimflow.functions.items import with_item
     cases = {'{"id":1,"type":"x"} trailing': "error", '{"id":1,"id":2,"type":"x"}': None, '{"id":1e-20,"type":"x"}': "type",
@@ -152,3 +165,32 @@ def test_fail_fast_names_the_item_and_writes_nothing(spark, sf_small):
     rejected = {(r.item_id, r.reason) for r in feed.feed_ingest_batch(spark, sf_small).where("outcome = 'rejected'").collect()}
     assert (error.value.item_id, error.value.reason) in rejected
     assert not glob.glob(ensure_checkpoint_dir(spark) + "/dimflow-runs/feed_ingest_fail_fast/*")
+
+
+def test_fetch_lags_by_hand(spark, tmp_path):
+    import datetime
+    from dimflow.plans import feed
+    from dimflow.schemas import FEED_ITEMS, FEED_POLLS
+    start = datetime.datetime(1970, 1, 1)
+    # Made-up feed: items 2 to 4 are emitted, item 3 arrives valid only at its second fetch, item 4 has no time.
+    spark.createDataFrame([(0, start, 1), (0, start + datetime.timedelta(hours=1), 4)], FEED_POLLS) \
+         .write.parquet(str(tmp_path / "feed_polls.parquet"))
+    fetches = [(2, 150, '{"id":2,"type":"story","time":100}'), (2, 900, '{"id":2,"type":"story","time":100}'),
+               (3, 110, "broken"), (3, 190, '{"id":3,"type":"story","time":100}'), (4, 120, '{"id":4,"type":"story"}')]
+    spark.createDataFrame([(i, start + datetime.timedelta(seconds=s), "ok", p) for i, s, p in fetches], FEED_ITEMS) \
+         .write.parquet(str(tmp_path / "feed_items.parquet"))
+    assert [tuple(r) for r in feed.feed_fetch_lag_quantiles(spark, str(tmp_path)).collect()] == [(0, 2, 50.0, 90.0, 90.0)]
+
+
+def test_quarantine_holds_every_reject(spark, sf_small):
+    import glob
+    from dimflow.plans import feed
+    from dimflow.session import ensure_checkpoint_dir
+    runs = ensure_checkpoint_dir(spark) + "/dimflow-runs/feed_ingest_batch/*"
+    before = set(glob.glob(runs))
+    rows = feed.feed_ingest_batch(spark, sf_small)
+    out, = set(glob.glob(runs)) - before
+    rejects = rows.where("outcome <> 'document'").select("item_id", "shard", "outcome", "reason")
+    stored = spark.read.parquet(out + "/quarantine")
+    assert rejects.count() == stored.count() > 0 and rejects.exceptAll(stored).isEmpty()
+    assert spark.read.parquet(out + "/documents").count() == rows.where("outcome = 'document'").count()
