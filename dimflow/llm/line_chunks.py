@@ -1,14 +1,19 @@
 """Remove passages of several lines that the corpus has already had.
 
-A text is cut into chunks of lines where a rolling hash over the last two line
-hashes hits a fixed pattern. A boundary depends on the lines beside it alone,
-so a passage is cut alike wherever it stands and however far it has shifted.
-Chunks of two lines or more that occur again are removed except where they
-occur first: in the document with the smallest id, at the first place there.
+A hash rolls over every two neighbouring lines of every text, so a passage is
+known wherever it stands, however far it has shifted and whatever is beside it.
+Lines of two neighbours that an earlier place has too are removed; so are single
+lines of ``LONG_LINE`` words or more that occur again. Repeated neighbours that
+overlap make up one chunk, which begins and ends where the shared passage does.
+Places are ordered by document id, then by line, so the first place of every line
+of the corpus stays.
 
-Occurrences are matched by a 64-bit hash and then compared byte by byte: a hash
-that stands for two different chunks removes nothing. Counting combines within
-each task first, so a passage found in a third of all documents is no hot spot.
+Lines without words are no neighbours: they go with the passage around them and
+are never a passage of their own.
+
+Lines are matched by 64-bit hashes that are compared byte by byte: a hash that
+stands for two different lines removes nothing. Counting combines within each task
+first, so a passage found in a third of all documents is no hot spot.
 
 Null texts stay null. Rows with a null id lose repeated chunks like any other
 row but are never the first place while a row with an id has the chunk; if only
@@ -19,73 +24,81 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window as W, functions as F
 
-from dimflow.llm.textblocks import (hash_sums, line_spans, mix, numbered, span_hashes, stored, text_slices)
+from dimflow.llm.textblocks import hash_sums, line_spans, numbered, span_hashes, stored, text_slices, word_spans
 from dimflow.sources.tables import table
 
-MEAN_LINES = 3
+LONG_LINE = 50
 
 
-def chunk_spans(data: np.ndarray, offsets: np.ndarray,
-                mean_lines: int = MEAN_LINES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All chunks of a slice: text number, first line in it, lines, first byte and end."""
+def filled_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All lines with words of a slice: text number, line in it, words, hash (never 0), first byte and end."""
     lines, ends, first = line_spans(data, offsets)
-    hashes = span_hashes(hash_sums(data), lines, ends)
-    text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-    rolled = hashes.copy()
-    rolled[1:] = mix(hashes[1:] + mix(hashes[:-1]))
-    closes = rolled % np.uint64(mean_lines) == 0
-    closes[first[:-1]] = False                      # a first line has no line before it
-    closes[first[1:] - 1] = True
-    last = np.flatnonzero(closes)
-    start = np.concatenate([[0], last[:-1] + 1]).astype(np.int64)
-    return text_of[start], start - first[text_of[start]], last - start + 1, lines[start], ends[last]
-
-
-def line_chunks(docs: DataFrame, with_bytes: bool) -> DataFrame:
-    """Chunks of two lines or more: doc_id, first_line, n_lines, key and, if asked for, bytes."""
+    starts, _, _ = word_spans(data, offsets)
+    n_words = np.searchsorted(starts, ends) - np.searchsorted(starts, lines)
+    filled = np.flatnonzero(n_words)
+    text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(first))[filled]
+    hashes = np.maximum(span_hashes(hash_sums(data), lines[filled], ends[filled]), np.uint64(1))
+    return text_of, filled - first[text_of], n_words[filled], hashes.view(np.int64), lines[filled], ends[filled]
+
+
+def line_contents(docs: DataFrame) -> DataFrame:
+    """``key`` and ``bytes`` of every line with words."""
+    def run(batches):
+        for _, data, offsets in text_slices(batches, "text"):
+            *_, hashes, start, end = filled_lines(data, offsets)
+            raw = data.tobytes()
+            yield pa.RecordBatch.from_pydict({"key": pa.array(hashes), "bytes": pa.array(
+                [raw[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())})
+
+    return docs.select("text").mapInArrow(run, "key bigint, bytes binary")
+
+
+def neighbours(docs: DataFrame) -> DataFrame:
+    """Every two neighbouring lines and every long line: doc_id, first_line, last_line and the hashes of both.
+
+    A long line on its own has 0 as its second hash.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
         for rows, data, offsets in text_slices(batches, "text"):
-            text_of, first_line, n_lines, start, end = chunk_spans(data, offsets)
-            many = n_lines > 1
-            text_of, first_line, n_lines, start, end = (x[many] for x in (text_of, first_line, n_lines, start, end))
-            columns = {"doc_id": rows.column(rows.schema.get_field_index("doc_id")).take(pa.array(text_of))}
-            columns["key"] = pa.array(span_hashes(hash_sums(data), start, end).view(np.int64))
-            if with_bytes:
-                raw = data.tobytes()
-                columns["bytes"] = pa.array([raw[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())
-            else:
-                columns |= {"first_line": pa.array(first_line.astype(np.int32)),
-                            "n_lines": pa.array(n_lines.astype(np.int32))}
-            yield pa.RecordBatch.from_pydict(columns)
-
-    rest = "bytes binary" if with_bytes else "first_line int, n_lines int"
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, key bigint, {rest}")
-
-
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``key`` and ``first_id`` of every chunk that occurs more than once with equal bytes."""
-    contents = (line_chunks(docs, with_bytes=True).groupBy("key", "bytes")
-                .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("times")))
-    return (contents.select("key", "first_id", "times").groupBy("key")
-            .agg(F.min("first_id").alias("first_id"), F.sum("times").alias("times"), F.count(F.lit(1)).alias("contents"))
-            .where("times > 1 AND contents = 1").select("key", "first_id"))
+            text_of, line, n_words, hashes, _, _ = filled_lines(data, offsets)
+            two = np.flatnonzero(text_of[1:] == text_of[:-1])
+            one = np.flatnonzero(n_words >= LONG_LINE)
+            first, last = np.concatenate([two, one]), np.concatenate([two + 1, one])
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": rows.column(rows.schema.get_field_index("doc_id")).take(pa.array(text_of[first])),
+                "first_line": pa.array(line[first].astype(np.int32)), "last_line": pa.array(line[last].astype(np.int32)),
+                "key": pa.array(hashes[first]), "next_key": pa.array(np.where(first < last, hashes[last], 0))})
+
+    return docs.select("doc_id", "text").mapInArrow(
+        run, f"doc_id {kind}, first_line int, last_line int, key bigint, next_key bigint")
+
+
+def repeated_neighbours(docs: DataFrame) -> DataFrame:
+    """``key``, ``next_key`` and the ``first`` place of all neighbours that occur more than once with equal bytes."""
+    unclear = stored(line_contents(docs).groupBy("key", "bytes").agg(F.count(F.lit(1)).alias("times")).groupBy("key")
+                     .agg(F.count(F.lit(1)).alias("contents")).where("contents > 1").select("key"), "unclear-lines")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "first_line")
+    return (neighbours(docs).groupBy("key", "next_key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
+            .where("times > 1").drop("times").join(unclear, "key", "left_anti")
+            .join(unclear.withColumnRenamed("key", "next_key"), "next_key", "left_anti"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Per document that repeats earlier chunks: ``spans`` of (first_line, n_lines) to remove."""
-    again = stored(repeated_chunks(docs), "repeated-chunks")
-    places = line_chunks(docs, with_bytes=False).join(again, "key").distinct()
-    spans = places.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(
-        "first_line", "n_lines", "key", F.col("doc_id").eqNullSafe(F.col("first_id")).alias("here")))).alias("found"))
-    # In the document that has a chunk first, its first place stays.
-    stays = lambda x, i: x["here"] & ~F.exists(F.slice("found", F.lit(1), i), lambda y: y["key"] == x["key"])
-    removed = F.filter("found", lambda x, i: ~stays(x, i))
-    return (spans.select("doc_id", F.transform(removed, lambda x: F.struct(x["first_line"], x["n_lines"])).alias("spans"))
-            .where(F.size("spans") > 0))
+    """Per document that repeats earlier passages: ``spans`` of (first_line, n_lines) to remove."""
+    again = stored(repeated_neighbours(docs), "repeated-neighbours")
+    places = neighbours(docs).join(again, ["key", "next_key"]).where(
+        ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("first_line") == F.col("first.first_line"))))
+    # Neighbours that share a line belong to one chunk.
+    ordered = W.partitionBy("doc_id").orderBy("first_line", "last_line")
+    begins = F.coalesce(F.col("first_line") > F.lag("last_line").over(ordered), F.lit(True))
+    chunks = (places.select("doc_id", "first_line", "last_line", begins.cast("int").alias("begins"))
+              .withColumn("chunk", F.sum("begins").over(ordered)).groupBy("doc_id", "chunk")
+              .agg(F.min("first_line").alias("first_line"), (F.max("last_line") - F.min("first_line") + 1).alias("n_lines")))
+    return chunks.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first_line", "n_lines"))).alias("spans"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

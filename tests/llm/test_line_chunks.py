@@ -3,24 +3,23 @@ import random
 import pytest
 
 from dimflow.llm import line_chunks
-from dimflow.llm.textblocks import string_bytes
-import pyarrow as pa
+from tests.llm.helpers import words
 
 
 def brute_force(rows):
-    """Cut every text on its own, and take out chunks of several lines that an earlier place has."""
-    places = []
-    for doc, text in rows:
-        if text is not None:
-            spans = line_chunks.chunk_spans(*string_bytes(pa.array([text])))
-            places += [(doc, int(first), int(n), text.encode()[a:b]) for _, first, n, a, b in zip(*spans) if n > 1]
-    seen, gone = set(), {}
-    for doc, first, n, raw in sorted(places):
-        if raw in seen:
-            gone.setdefault(doc, set()).update(range(first, first + n))
-        seen.add(raw)
-    return {doc: text and "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone.get(doc, ()))
-            for doc, text in rows}
+    """Take out neighbouring lines, and long single ones, that an earlier place has."""
+    seen, left = set(), {}
+    for doc, text in sorted(rows, key=lambda r: r[0]):
+        lines, gone = (text or "").split("\n"), set()
+        filled = [i for i, line in enumerate(lines) if words(line)]
+        passages = list(zip(filled, filled[1:])) + [(i, i) for i in filled if len(words(lines[i])) >= 50]
+        for a, b in passages:
+            passage = (lines[a], lines[b], a == b)
+            if passage in seen:
+                gone |= set(range(a, b + 1))
+            seen.add(passage)
+        left[doc] = text and "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    return left
 
 
 def sample(seed):
@@ -43,6 +42,20 @@ def test_equals_brute_force(spark, seed):
     assert sum(len(t or "") for t in got.values()) < 0.7 * sum(len(t or "") for _, t in rows)
 
 
+def test_short_passages_and_long_lines_go_whatever_is_beside_them(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = []
+    for n in range(2, 6):
+        for i in range(20):
+            shared = [f"passage {n} {i} line {k}" for k in range(n)]
+            rows += [(len(rows) + k, "\n".join([f"before {n} {i} {k}", *shared, f"after {n} {i} {k}"])) for k in range(2)]
+    rows += [(900, f"x\n{long}\ny"), (901, f"z\n{long}\n\nshort"), (902, "u\n\n\nv\nshort")]
+    got = {r.doc_id: r.text for r in line_chunks.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i] == text for i, text in rows if i < 900 and i % 2 == 0)
+    assert all(got[i].split("\n") == [text.split("\n")[0], text.split("\n")[-1]] for i, text in rows if i < 900 and i % 2)
+    assert (got[900], got[901], got[902]) == (rows[-3][1], "z\n\nshort", rows[-1][1])
+
+
 def test_odd_rows_stay(spark):
     text = "\n".join(f"line {i}" for i in range(30))
     docs = spark.createDataFrame([(None, text, 1), (4, text, 2), (4, None, 3)], "doc_id long, text string, key int")
