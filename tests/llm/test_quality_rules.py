@@ -43,12 +43,23 @@ def test_cutoffs_keep_their_promise():
     for _ in range(300):
         good, bad = rng.beta(2, 12, 400), rng.beta(4, 6, 200)
         counts = lambda x: np.bincount(np.ceil(x * qr.LEVELS).astype(int), minlength=qr.LEVELS + 1)
-        cutoff = qr.choose_cutoff(counts(good), counts(bad), risk=0.05, error=0.05)
-        if cutoff is not None:
-            broken += (rng.beta(2, 12, 20_000) > cutoff).mean() > 0.05
+        level = qr.choose_level(counts(good), counts(bad), risk=0.05, error=0.05)
+        if level is not None:
+            broken += (rng.beta(2, 12, 20_000) > level / qr.LEVELS).mean() > 0.05
     assert broken <= 0.05 * 300 + 10
 
 
+def test_rare_strata_are_judged(spark):
+    rng, rows = random.Random(3), []
+    for lang in ("en", "fr", None):
+        for i in range(240):
+            text = " ".join(invented(rng, 80, 10**6))
+            rows.append((len(rows), lang, int(i >= 40), text if i >= 40 else text.replace("w", "#" if i % 2 else "W")))
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, quality int, text string")
+    kept = {r.doc_id for r in qr.keep_good(docs, docs.select("doc_id", "quality")).collect()}
+    assert kept == {i for i, _, good, _ in rows if good}
+
+
 def test_few_labels_give_no_cutoff_and_rows_stay_whole(spark):
     text = " ".join(f"w{i}" for i in range(80))
     docs = spark.createDataFrame([(1, text, None, 3), (2, None, "en", 4), (3, "short", "en", 5)], "doc_id long, text string, lang string, kept int")
