@@ -4,10 +4,15 @@ Strict patterns with their checks (byte ranges, checksum, number of digits) give
 the base spans, which always stay. Loose patterns propose many more spans, such as
 numbers written with other separators or addresses with "(at)". Boosted decision
 trees judge those by their format and the words around them. The trees learn from
-the proposals themselves: one that meets a base span is a good example, any other
-a bad one, and no feature repeats what only the strict patterns ask for. Half of
+the proposals themselves: one that meets a base span is a good example, one that
+fails the check of its kind a bad one. All others are unproven and teach nothing, so
+the trees do not learn to reject what the strict patterns miss. Half of
 the documents train the trees; the other half calibrates the score from which on
-a proposal is taken, so that nine in ten taken there are good examples.
+a proposal is taken, so that nine in ten examples taken there are good ones.
+
+Numbers can stand side by side, so parts of a run of digits that pass the checksum of
+cards are proposed too, from any group of four digits or more on. Of proposals that overlap, the
+first one taken stays.
 
 Everything runs as DataFrame expressions. Features are bits, so the trees train on
 counts of at most ``2 ** len(FEATURES)`` combinations, whatever the size of the data.
@@ -40,9 +45,12 @@ LOOSE = {
                r"(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]++)++",
     "number": r"(?<![A-Za-z0-9])[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+",
 }
+# Cards by length, from a group of four digits or more to the end of a group. A match is the first group only, so that they can overlap.
+PARTS = {f"part_{n}": rf"(?<![0-9])(?=[0-9]{{4}})(?=([0-9](?:[\x20./-]{{0,2}}[0-9]){{{n - 1}}})(?![0-9]))[0-9]++" for n in range(14, 20)}
 # Texts without these hold no match, and looking for them is cheap.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]{2}|[0-9][ -][0-9]", "phone": r"\+[0-9]",
-         "address": r"@|[(\[]at[)\]]", "number": "[0-9]"}
+         "address": r"@|[(\[]at[)\]]", "number": "[0-9]"} | {
+    part: r"[0-9](?:[\x20./-]{0,2}[0-9]){13}" for part in PARTS}
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 _CUES = r"(?i)(?:phone|tel|call|fax|mobile|card|mail|contact|address|\bip)\W*$"
 BEFORE = 16
@@ -113,9 +121,16 @@ def _kind(found: Column) -> Column:
             .when(FEATURES["card_length"](found, None), 2).otherwise(3))
 
 
+def _refuted(found: Column) -> Column:
+    """Does a proposal fail the check of the kind that it would be?"""
+    kind = _kind(found)
+    return ~F.when(kind == 0, True).when(kind == 1, _valid("ip", found)).when(kind == 2, _valid("card", found)).otherwise(
+        _valid("phone", found))
+
+
 def find_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the ``base`` spans and the ``proposed`` ones with the ``bits`` of their features."""
-    patterns = STRICT | LOOSE
+    """``doc_id``, the ``base`` spans and the ``proposed`` ones with the ``bits`` of their features and whether a check refutes them."""
+    patterns = STRICT | LOOSE | PARTS
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     none = F.array().cast("array<string>")
     rows = rows.select("*", *[F.when(F.col("text").rlike(HINTS[k]), F.regexp_extract_all("text", F.lit(p), F.lit(0)))
@@ -123,11 +138,15 @@ def find_spans(docs: DataFrame) -> DataFrame:
     rows = rows.select("*", *[F.when(F.size(f"{k}_hits") > 0, F.split("text", p, -1)).otherwise(none).alias(f"{k}_gaps")
                               for k, p in patterns.items()])
     rows = rows.select("doc_id", "text", *[_placed(f"{k}_hits", f"{k}_gaps").alias(k) for k in patterns])
-    base = F.array_sort(F.concat(*map(_checked, KINDS)))
+    rows = rows.select("*", F.array_sort(F.concat(*map(_checked, KINDS))).alias("base"))
+    whole = lambda part: F.zip_with(part, F.when(F.size(part) > 0, F.regexp_extract_all("text", F.lit(PARTS[part]), F.lit(1))).otherwise(none),
+                                    lambda s, found: F.struct(s["start"], (s["start"] + F.length(found)).alias("end"), found.alias("found")))
+    parts = F.filter(F.concat(*map(whole, PARTS)), lambda s: _valid("card", s["found"]) & ~meets("base", s))
     before = lambda s: F.substring("text", F.greatest(F.lit(1), s["start"] - BEFORE + 1), F.least(F.lit(BEFORE), s["start"]))
     bits = lambda s: sum((F.when(f(s["found"], before(s)), 1 << i).otherwise(0) for i, f in enumerate(FEATURES.values())), F.lit(0))
-    proposed = F.transform(F.concat(*LOOSE), lambda s: F.struct(s["start"], _kind(s["found"]).alias("kind"), s["end"], bits(s).alias("bits")))
-    return rows.select("doc_id", base.alias("base"), proposed.alias("proposed"))
+    proposed = F.transform(F.concat(*LOOSE, parts), lambda s: F.struct(
+        s["start"], _kind(s["found"]).alias("kind"), s["end"], bits(s).alias("bits"), _refuted(s["found"]).alias("refuted")))
+    return rows.select("doc_id", "base", proposed.alias("proposed"))
 
 
 def meets(spans: str, one: Column) -> Column:
@@ -135,9 +154,10 @@ def meets(spans: str, one: Column) -> Column:
 
 
 def count_examples(found: DataFrame) -> list[tuple[int, bool, int, int]]:
-    """``(bits, held out, good, bad)`` of all proposals: one row for each combination of features."""
+    """``(bits, held out, good, bad)`` of all proven proposals: one row for each combination of features."""
     each = found.select((F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1).alias("held"), F.explode(F.transform(
-        "proposed", lambda p: F.struct(p["bits"].alias("bits"), meets("base", p).cast("long").alias("good")))).alias("p"))
+        "proposed", lambda p: F.struct(p["bits"].alias("bits"), p["refuted"].alias("refuted"), meets("base", p).cast("long").alias("good")))).alias("p")).where(
+            "p.good = 1 OR p.refuted")
     rows = each.groupBy("p.bits", "held").agg(F.sum("p.good").alias("good"), F.sum(1 - F.col("p.good")).alias("bad")).collect()
     return sorted((r.bits, r.held, r.good, r.bad) for r in rows)
 
@@ -191,9 +211,13 @@ def judge(found: DataFrame, trees: list, cutoff: float) -> DataFrame:
 
     if not trees or math.isinf(cutoff):
         return found.withColumn("spans", F.col("base"))
-    taken = F.filter("proposed", lambda p: (score(p["bits"]) >= cutoff - 1e-9) & ~meets("base", p))
-    return found.withColumn("spans", F.array_sort(F.concat(
-        "base", F.transform(taken, lambda p: F.struct(p["start"], p["kind"], p["end"])))))
+    taken = F.filter("proposed", lambda p: (score(p["bits"]) >= cutoff - 1e-9) & ~p["refuted"] & ~meets("base", p))
+    ordered = F.array_sort(F.transform(taken, lambda p: F.struct(p["start"], p["kind"], p["end"])))
+    none = F.array().cast(found.schema["base"].dataType)
+    apart = F.aggregate(ordered, F.struct(F.lit(0).alias("end"), none.alias("spans")), lambda done, p: F.when(
+        p["start"] >= done["end"], F.struct(p["end"].alias("end"), F.concat(done["spans"], F.array(p)).alias("spans"))).otherwise(done),
+        lambda done: done["spans"])
+    return found.withColumn("spans", F.array_sort(F.concat("base", apart)))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

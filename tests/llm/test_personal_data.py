@@ -66,5 +66,22 @@ def test_trees_add_likely_spans_and_keep_the_base(spark):
     assert not any(r.spans for i, r in got.items() if 1000 <= i < 5000)
 
 
+def test_common_forms_and_cards_side_by_side_are_found(spark):
+    """All numbers and addresses are made up for the test."""
+    rng = random.Random(9)
+    n = lambda k: "".join(rng.choice("0123456789") for _ in range(k))
+    rows = [(i, f"please call +1 ({n(3)}) 555-{n(4)} now, or pay by card {with_checksum(rng, 16)} here") for i in range(200)]
+    rows += [(1000 + i, f"please call ({n(3)}) 555-{n(4)} now") for i in range(200)]
+    rows += [(2000 + i, f"write to ann{n(3)}@example.com today") for i in range(100)]
+    rows += [(3000 + i, f"write to ann{n(3)} (at) example.com today") for i in range(100)]
+    rows += [(4000 + i, f"total {n(7)} and {n(8)} of it") for i in range(200)]
+    rows += [(5000, "pay by card 7536784127813050 4845168114407329 here")]
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in pd_.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i] == [(12, 3, 26)] for i in range(1000, 1200))
+    assert all([s[:2] for s in got[i]] == [(9, 0)] for i in range(3000, 3100))
+    assert not any(got[i] for i in range(4000, 4200))
+    assert got[5000] == [(12, 2, 28), (29, 2, 45)]
+
+
 def test_empty_table(spark):
     assert pd_.personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
