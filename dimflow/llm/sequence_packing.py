@@ -16,9 +16,9 @@ stored documents, because a retried task reads the same rows again.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ END_ID = 1
 BLOCK_TOKENS = 4_000_000
 # A window with more free tokens than this share of its length is loose.
 LOOSE = 1 / 128
-KEPT_WORDS = 200_000
+KEPT_WORDS = 1_000_000
 KEPT_LENGTH = 64
 BATCH_PIECES = 10_000
 
@@ -42,7 +42,7 @@ Piece = tuple[int, int, int]        # document, first token, length
 
 
 class WordIds(dict):
-    """Maps words to their token ids, encoding those not seen yet.
+    """Maps words to their token ids as little-endian 32-bit numbers, encoding those not seen yet.
 
     The vocabulary drops white space and merges nothing across it, so the ids of
     a text are those of its words one after another.
@@ -52,8 +52,8 @@ class WordIds(dict):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(vocabulary)
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids if word else []
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= KEPT_LENGTH:
             if len(self) >= KEPT_WORDS:
                 self.clear()
@@ -61,6 +61,12 @@ class WordIds(dict):
         return ids
 
 
+@functools.lru_cache(maxsize=1)
+def word_ids(vocabulary: str) -> WordIds:
+    """One map for all tasks of a worker."""
+    return WordIds(vocabulary)
+
+
 class OpenWindows:
     """Open windows by remaining capacity, under a segment tree that counts them."""
 
@@ -161,7 +167,8 @@ def packed_documents(docs: DataFrame, vocabulary_path: str, window: int = WINDOW
 
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        known = WordIds(vocabulary)
+        known = word_ids(vocabulary)
+        end = np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
         keys, ids, pieces, held = [], [], [], 0
 
@@ -183,8 +190,8 @@ def packed_documents(docs: DataFrame, vocabulary_path: str, window: int = WINDOW
         for batch in batches:
             types = [batch.schema.field("key").type, *[pa.int64()] * len(PIECES), pa.binary()]
             for name, content in zip(batch.column("key").to_pylist(), batch.column("text")):
-                words = (content.as_py() or "").split(" ")
-                tokens = np.fromiter(chain(chain.from_iterable(map(known.__getitem__, words)), (end_id,)), "<u4")
+                words = (content.as_py() or "").replace("\n", " ").split(" ")
+                tokens = np.frombuffer(b"".join(map(known.__getitem__, words)) + end, "<u4")
                 keys.append(name)
                 ids.append(tokens)
                 pieces += [(len(ids) - 1, at, min(window, len(tokens) - at)) for at in range(0, len(tokens), window)]
