@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from dimflow.llm.known_ids import KnownIds
 from dimflow.sources.tables import table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -34,37 +35,21 @@ END_ID = 1
 BLOCK_TOKENS = 4_000_000
 # A window with more free tokens than this share of its length is loose.
 LOOSE = 1 / 128
-KEPT_WORDS = 1_000_000
-KEPT_LENGTH = 64
 BATCH_PIECES = 10_000
 
 Piece = tuple[int, int, int]        # document, first token, length
 
 
-class WordIds(dict):
-    """Maps words to their token ids as little-endian 32-bit numbers, encoding those not seen yet.
+@functools.lru_cache(maxsize=1)
+def word_ids(vocabulary: str) -> KnownIds:
+    """Ids of words, one map for all tasks of a worker.
 
     The vocabulary drops white space and merges nothing across it, so the ids of
     a text are those of its words one after another.
     """
-
-    def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= KEPT_LENGTH:
-            if len(self) >= KEPT_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
-@functools.lru_cache(maxsize=1)
-def word_ids(vocabulary: str) -> WordIds:
-    """One map for all tasks of a worker."""
-    return WordIds(vocabulary)
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_str(vocabulary)
+    return KnownIds(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
 
 
 class OpenWindows:
@@ -191,7 +176,7 @@ def packed_documents(docs: DataFrame, vocabulary_path: str, window: int = WINDOW
             types = [batch.schema.field("key").type, *[pa.int64()] * len(PIECES), pa.binary()]
             for name, content in zip(batch.column("key").to_pylist(), batch.column("text")):
                 words = (content.as_py() or "").replace("\n", " ").split(" ")
-                tokens = np.frombuffer(b"".join(map(known.__getitem__, words)) + end, "<u4")
+                tokens = np.frombuffer(known.join(words) + end, "<u4")
                 keys.append(name)
                 ids.append(tokens)
                 pieces += [(len(ids) - 1, at, min(window, len(tokens) - at)) for at in range(0, len(tokens), window)]
