@@ -10,21 +10,25 @@ KEPT_LENGTH = 64
 
 
 class KnownIds(dict):
-    """Maps parts of texts to their ids as 32-bit numbers in a row, encoding those not seen yet.
+    """Maps parts of texts to their ids as 32-bit numbers in a row.
 
-    Up to ``KEPT_PARTS`` parts are kept; longer ones than ``KEPT_LENGTH`` are encoded each time.
+    ``encode`` turns a list of parts into their ids. Parts not seen yet are encoded
+    together. Up to ``most`` parts are kept from one text to the next, none longer
+    than ``KEPT_LENGTH``.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]]):
-        self.encode = encode
-
-    def __missing__(self, part: str) -> bytes:
-        ids = array("I", self.encode(part)).tobytes()
-        if len(part) <= KEPT_LENGTH:
-            if len(self) >= KEPT_PARTS:
-                self.clear()
-            self[part] = ids
-        return ids
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = KEPT_PARTS):
+        self.encode, self.most = encode, most
 
     def join(self, parts: list[str]) -> bytes:
-        return b"".join(map(self.__getitem__, parts))
+        """The ids of all parts, one after another."""
+        if len(self) > self.most:
+            self.clear()
+        new = [part for part in set(parts) if part not in self]
+        if new:
+            self.update(zip(new, (array("I", ids).tobytes() for ids in self.encode(new))))
+        out = b"".join(map(self.__getitem__, parts))
+        for part in new:
+            if len(part) > KEPT_LENGTH:
+                del self[part]
+        return out

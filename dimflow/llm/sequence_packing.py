@@ -49,7 +49,7 @@ def word_ids(vocabulary: str) -> KnownIds:
     """
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(vocabulary)
-    return KnownIds(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
+    return KnownIds(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
 
 
 class OpenWindows:
