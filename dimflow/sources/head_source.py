@@ -1,14 +1,14 @@
 """A streaming source that polls each feed shard's newest item ID.
 
-Offsets are per shard: ``{"cursor": {"<shard>": <highest ID emitted>}}``. Each
-trigger polls the heads once (through an injected transport, with bounded
-retries), and the micro-batch holds every ID above the shard's cursor up to
-its head; executors generate the IDs from the range, in chunks. The cursor
-lives in the query checkpoint, so a restart resumes where the last batch
-ended, and it never moves back: a head at or below the cursor emits nothing.
-
-A shard started with ``start_after=None`` begins at its current head (nothing
-older is emitted); ``start_after=0`` starts at ID 1.
+Each shard has its own position in the query's checkpoint: the highest ID
+emitted so far and how many requests it has made. A trigger polls every shard;
+a failed request is made again a limited number of times, and a shard whose
+tries run out keeps its cursor and emits nothing, while the others go on. The
+micro-batch holds every ID above a shard's cursor up to its newest head, made by
+the executors from ranges. The cursor never moves back.
+
+A shard without a start position begins at its first head, which emits nothing;
+a start position of 0 begins at ID 1.
 """
 
 from __future__ import annotations
@@ -17,91 +17,109 @@ import json
 import time
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 HEAD_SCHEMA = "shard int, item_id long"
 CHUNK = 10_000
 
 
+class NoAnswer(Exception):
+    """There is nothing to ask for now: the shard's position stays as it is."""
+
+
 class IdRange(InputPartition):
     def __init__(self, shard: int, after: int, through: int):
         self.shard, self.after, self.through = shard, after, through
 
 
-def file_heads(path: str) -> Callable[[], dict]:
+def file_heads(path: str) -> Callable[[int, int], int | None]:
     """A transport that reads ``{"<shard>": head or null}`` from a JSON file."""
-    def poll() -> dict:
+    def ask(shard: int, request: int) -> int | None:
         with open(path, encoding="utf-8") as fh:
-            return {int(k): v for k, v in json.load(fh).items()}
-    return poll
+            return json.load(fh).get(str(shard))
+    return ask
 
 
-def head_source(transport: Callable[[], dict], start_after: dict | None = None, retries: int = 3,
-                backoff_seconds: float = 5.0, name: str = "feed_heads") -> type:
-    """A streaming data source class polling heads with ``transport``.
+def recorded_heads(folder: str) -> Callable[[int, int], int | None]:
+    """A transport that gives recorded answers again, each once and in order.
 
-    ``transport()`` returns ``{shard: head}`` (a head may be None when that
-    shard's poll failed). ``start_after`` maps shards to their start position;
-    shards not in it start at their first polled head. Register the class with
+    ``folder`` holds Parquet files partitioned by ``shard`` with the number of each
+    ``request`` and its ``head``. A shard's answers are read when it is first asked.
+    """
+    answers: dict[int, dict[int, int | None]] = {}
+
+    def ask(shard: int, request: int) -> int | None:
+        if shard not in answers:
+            import pyarrow.dataset as ds
+            rows = ds.dataset(folder, format="parquet", partitioning="hive").to_table(
+                columns=["request", "head"], filter=ds.field("shard") == shard)
+            answers[shard] = dict(zip(*(column.to_pylist() for column in rows.columns)))
+        if request not in answers[shard]:
+            raise NoAnswer
+        return answers[shard][request]
+    return ask
+
+
+def head_source(ask: Callable[[int, int], int | None], shards: Sequence[int], start_after: dict | None = None,
+                tries: int = 4, backoff_seconds: float = 5.0, polls_per_batch: int = 1, name: str = "feed_heads") -> type:
+    """A streaming data source class that polls the heads of ``shards``.
+
+    ``ask(shard, request)`` returns the newest ID; the request number lets recorded
+    answers be given in order. None or an ``OSError`` is a failed request, made
+    again after ``backoff_seconds`` until it has been tried ``tries`` times.
+    ``start_after`` maps shards to start positions. Up to ``polls_per_batch`` polls
+    of a shard go into one micro-batch. Register the class with
     ``spark.dataSource.register`` and read it with ``readStream.format(name)``.
     """
     starts = {int(k): v for k, v in (start_after or {}).items()}
 
-    def poll_with_retries() -> dict:
-        last_error: Exception | None = None
-        for attempt in range(retries + 1):
+    def poll(shard: int, position: dict) -> None:
+        """Move a shard's position by one poll with all its tries."""
+        for attempt in range(tries):
+            if attempt:
+                time.sleep(backoff_seconds)
             try:
-                return {int(k): v for k, v in transport().items()}
-            except Exception as exc:
-                last_error = exc
-                if attempt < retries:
-                    time.sleep(backoff_seconds)
-        raise RuntimeError(f"head poll failed after {retries + 1} attempts") from last_error
+                head = ask(shard, position["asked"])
+            except OSError:
+                head = None
+            position["asked"] += 1
+            if head is not None:
+                if position["cursor"] is None:
+                    position["first"] = position["cursor"] = head
+                position["cursor"] = max(position["cursor"], head)
+                return
 
     class HeadReader(DataSourceStreamReader):
         def __init__(self):
-            self.highest: dict = {}
+            self.positions: dict | None = None
 
         def initialOffset(self) -> dict:
-            heads = poll_with_retries()
-            cursor = {}
-            for shard in sorted(set(heads) | set(starts)):
-                start = starts.get(shard, None)
-                cursor[str(shard)] = start if start is not None else heads.get(shard)
-            self.highest = dict(cursor)
-            return {"cursor": cursor}
+            return {str(s): {"cursor": starts.get(s), "first": None, "asked": 0} for s in shards}
 
         def latestOffset(self) -> dict:
-            try:
-                heads = poll_with_retries()
-            except RuntimeError:
-                heads = {}
-            out = {}
-            for shard in sorted({int(s) for s in self.highest} | set(heads)):
-                seen = self.highest.get(str(shard))
-                head = heads.get(shard)
-                candidates = [v for v in (seen, head) if v is not None]
-                out[str(shard)] = max(candidates) if candidates else None
-            self.highest = dict(out)
-            return {"cursor": out}
+            known = self.initialOffset() | (self.positions or {})
+            self.positions = {shard: dict(position) for shard, position in known.items()}
+            for shard, position in self.positions.items():
+                try:
+                    for _ in range(polls_per_batch):
+                        poll(int(shard), position)
+                except NoAnswer:
+                    continue
+            return self.positions
 
         def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
-            lo_map, hi_map = start.get("cursor", {}), end.get("cursor", {})
+            # After a restart Spark plans the last batch again before it asks for
+            # new offsets, so the positions in the checkpoint are taken up here.
+            if self.positions is None:
+                self.positions = end
             parts = []
-            for shard, hi in hi_map.items():
-                # On restart Spark re-plans the last batch first: remember its end
-                # so the next poll cannot move the cursor below it.
-                known = [v for v in (self.highest.get(shard), hi) if v is not None]
-                self.highest[shard] = max(known) if known else None
-                lo = lo_map.get(shard)
-                if hi is None or lo is None:
-                    continue
-                a = lo
-                while a < hi:
-                    b = min(a + CHUNK, hi)
-                    parts.append(IdRange(int(shard), a, b))
-                    a = b
+            for shard, position in end.items():
+                after = start.get(shard, {}).get("cursor")
+                after = position["first"] if after is None else after
+                if after is not None:
+                    edges = [*range(after, position["cursor"], CHUNK), position["cursor"]]
+                    parts += [IdRange(int(shard), a, b) for a, b in zip(edges, edges[1:])]
             return parts
 
         def read(self, partition: IdRange) -> Iterator[tuple]:
@@ -125,7 +143,7 @@ def head_source(transport: Callable[[], dict], start_after: dict | None = None,
     return HeadSource
 
 
-def read_heads(spark: SparkSession, source: type):
+def read_heads(spark: SparkSession, source: type) -> DataFrame:
     """Register ``source`` and return its stream of ``(shard, item_id)``."""
     spark.dataSource.register(source)
     return spark.readStream.format(source.name()).load()

@@ -117,14 +117,20 @@ def fetch_batch(emitted: DataFrame, items: DataFrame) -> DataFrame:
 
 def ingest_stream(polls: DataFrame, items: DataFrame, run_ts: str, documents: str, rejects: str,
                   checkpoint: str, trigger: dict | None = None, starts: dict | None = None) -> StreamingQuery:
-    """Start streaming ingestion: emitted IDs, their latest fetch from the
+    """Start streaming ingestion of the IDs that recorded polls emit (see ``ingest_ids``)."""
+    return ingest_ids(emitted_ids(polls, starts), items, run_ts, documents, rejects, checkpoint, trigger)
+
+
+def ingest_ids(ids: DataFrame, items: DataFrame, run_ts: str, documents: str, rejects: str,
+               checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start streaming ingestion of ``(shard, item_id)``: their latest fetch from the
     (static) fetch table, validation and mapping; documents and rejects are
     appended to their tables per micro-batch. Default trigger: every 15 seconds."""
     trigger = trigger or {"processingTime": "15 seconds"}
     sinks = {documents: lambda b: b.where(F.col("outcome") == "document"),
              rejects: lambda b: b.where(F.col("outcome") != "document")}
-    return write_batches(emitted_ids(polls, starts), sinks, checkpoint, trigger,
-                         prepare=lambda ids, _: ingest_rows(fetch_batch(ids, items), run_ts))
+    return write_batches(ids, sinks, checkpoint, trigger,
+                         prepare=lambda batch, _: ingest_rows(fetch_batch(batch, items), run_ts))
 
 
 def write_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",

@@ -7,7 +7,7 @@ import tempfile
 from dimflow.operators import feed as fd
 from dimflow.schemas import ACTOR_FILMS
 from dimflow.sources.files import read_csv
-from dimflow.sources.head_source import file_heads, head_source, read_heads
+from dimflow.sources.head_source import file_heads, head_source, read_heads, recorded_heads
 
 
 def _run_polls(spark, heads_seq, start, shard=0):
@@ -17,7 +17,7 @@ def _run_polls(spark, heads_seq, start, shard=0):
     for head in heads_seq:
         with open(path, "w", encoding="utf-8") as fh:
             json.dump({str(shard): head}, fh)
-        src = head_source(file_heads(path), start_after={shard: start} if start != "none" else None,
+        src = head_source(file_heads(path), [shard], start_after={shard: start} if start != "none" else None,
                           backoff_seconds=0.0, name=f"heads_{abs(hash(d)) % 10**8}")
         q = (read_heads(spark, src).writeStream.format("parquet").option("path", os.path.join(d, "out"))
              .option("checkpointLocation", os.path.join(d, "ck")).trigger(availableNow=True).start())
@@ -37,6 +37,22 @@ def test_start_positions(spark):
     assert _run_polls(spark, [300, 301], 300)[-1] == [301]
 
 
+def test_failed_requests_are_tried_again_a_limited_number_of_times(spark):
+    """Two shards with recorded answers; shard 1 fails more often than it may be asked."""
+    d = tempfile.mkdtemp(prefix="answers-", dir="/tmp")
+    answers = {0: [5, None, None, 7, 6, 9], 1: [None, None, None, 3, 2, None, None, None, 4]}
+    rows = [(shard, i, head) for shard, heads in answers.items() for i, head in enumerate(heads)]
+    spark.createDataFrame(rows, "shard int, request int, head long").write.partitionBy("shard").parquet(os.path.join(d, "in"))
+    for polls, expected in ((2, {(0, 6), (0, 7)}), (10, {(0, 6), (0, 7), (0, 8), (0, 9), (1, 4)})):
+        source = head_source(recorded_heads(os.path.join(d, "in")), [0, 1], tries=3, backoff_seconds=0.0,
+                             polls_per_batch=polls, name="answers_" + os.path.basename(d).replace("-", "_"))
+        query = (read_heads(spark, source).writeStream.format("parquet").option("path", os.path.join(d, "out"))
+                 .option("checkpointLocation", os.path.join(d, "ck")).trigger(availableNow=True).start())
+        query.awaitTermination()
+        got = [tuple(r) for r in spark.read.parquet(os.path.join(d, "out")).select("shard", "item_id").collect()]
+        assert len(got) == len(set(got)) and set(got) == expected
+
+
 def test_fetch_by_id_retries_and_statuses(spark):
     ids = spark.createDataFrame([(i,) for i in range(1, 7)], "item_id long")
 
