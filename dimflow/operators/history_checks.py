@@ -154,3 +154,24 @@ def reconcile(stored_history: DataFrame, snapshots: DataFrame, version: int,
     return full.select(key, status.alias("status"),
                        F.coalesce(F.col("only_stored"), F.lit(0)).cast("long").alias("only_stored"),
                        F.coalesce(F.col("only_expected"), F.lit(0)).cast("long").alias("only_expected"))
+
+
+def held_in_period(facts: DataFrame, history: DataFrame, period: str = "year", spec: ScdSpec = DEFAULT) -> DataFrame:
+    """Every fact with what its entity's history says about the fact's period.
+
+    ``covering`` counts the distinct history rows that cover the period; the tracked
+    columns and ``since`` (the row's start) are set when there is exactly one. The
+    history is first laid out by entity and period, within the periods that facts
+    have, so that the lookup is one equality join: it neither drops nor multiplies
+    facts, and an entity with very many facts is spread over its periods.
+    """
+    span = facts.agg(F.min(period).alias("_from"), F.max(period).alias("_to"))
+    rows = history.select(spec.key, *spec.tracked, "start_date", "end_date").distinct().crossJoin(F.broadcast(span))
+    start, end = F.greatest("start_date", "_from"), F.least("end_date", "_to")
+    laid_out = rows.where(start <= end).withColumn("_period", F.explode(F.sequence(start, end)))
+    per = laid_out.groupBy(F.col(spec.key).alias("_key"), "_period").agg(
+        F.count(F.lit(1)).alias("covering"), F.first(F.struct(*spec.tracked, F.col("start_date").alias("since"))).alias("_row"))
+    joined = facts.join(per, (F.col(spec.key) == F.col("_key")) & (F.col(period) == F.col("_period")), "left")
+    one = F.col("covering") == 1
+    return joined.select(*facts.columns, F.coalesce("covering", F.lit(0)).cast("long").alias("covering"),
+                         *[F.when(one, F.col(f"_row.{c}")).alias(c) for c in (*spec.tracked, "since")])
