@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime
 import time
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -77,8 +78,8 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def validate_items(items: DataFrame) -> DataFrame:
-    """Every fetch row with ``valid``, ``reason`` and the typed item fields.
+def validate_items(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every fetch row with ``valid``, ``reason`` and the typed item fields, and the columns to ``keep``.
 
     To keep only valid or only invalid rows, store this result first (see
     ``store_validated``): a filter on ``valid`` would otherwise be pushed below
@@ -86,7 +87,7 @@ def validate_items(items: DataFrame) -> DataFrame:
     """
     v = with_item(spread(items), out="_i")
     return v.select("item_id", "fetched_at", F.col("_i.reason").isNull().alias("valid"),
-                    F.col("_i.reason").alias("reason"), *[F.col(f"_i.{c}").alias(c) for c in ITEM_COLUMNS])
+                    F.col("_i.reason").alias("reason"), *[F.col(f"_i.{c}").alias(c) for c in ITEM_COLUMNS], *keep)
 
 
 def document_exprs(run_ts: str, prefix: str = "") -> dict[str, Column]:
@@ -180,17 +181,40 @@ def first_valid(validated: DataFrame, latest: bool = False, key: str = "item_id"
     return out.select(*[F.col(key) if c == key else F.col(f"_b.{c}").alias(c) for c in cols])
 
 
-def store_validated(items: DataFrame, path: str) -> DataFrame:
+def store_validated(items: DataFrame, path: str, keep: Sequence[str] = ()) -> DataFrame:
     """Validate every fetch row once and store the typed rows at ``path``.
 
     Jobs that join validated items read this table: validation is done once,
     a lost task re-reads stored rows instead of re-parsing payloads, and the
     joins plan over a plain scan.
     """
-    validate_items(items).write.mode("overwrite").parquet(path)
+    validate_items(items, keep).write.mode("overwrite").parquet(path)
     return items.sparkSession.read.parquet(path)
 
 
+def item_versions(validated: DataFrame) -> DataFrame:
+    """Type-2 history of items over their valid fetches: one row per run of fetches in
+    which no typed field changed. A state that comes back later is a new version.
+
+    Of several valid fetches at one time the one with the greatest ``payload``
+    counts. Fields are compared exactly, NULL equal to NULL.
+    """
+    best = F.max(F.struct("payload", *ITEM_COLUMNS)).alias("_b")
+    fetches = validated.where("valid").groupBy("item_id", "fetched_at").agg(best).select(
+        "item_id", "fetched_at", F.struct(*[F.col(f"_b.{c}").alias(c) for c in ITEM_COLUMNS]).alias("_state"))
+    in_order = Window.partitionBy("item_id").orderBy("fetched_at")
+    marked = fetches.select("*", F.lag("fetched_at").over(in_order).isNull().alias("_first"),
+                            F.lag("_state").over(in_order).alias("_before"),
+                            F.lead("fetched_at").over(in_order).isNull().alias("_last"))
+    starts = (F.col("_first") | ~F.col("_state").eqNullSafe(F.col("_before"))).cast("int")
+    numbered = marked.withColumn("version", F.sum(starts).over(in_order).cast("int"))
+    return numbered.groupBy("item_id", "version").agg(
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count(F.lit(1)).alias("fetches"),
+        F.bool_or("_last").alias("is_open"), F.first("_state").alias("_state")).select(
+        "item_id", "version", "first_seen", "last_seen", "fetches", "is_open",
+        *[F.col(f"_state.{c}").alias(c) for c in ("type", "by", "title", "url", "text", "score", "descendants")])
+
+
 def reject_replay(batch_rows: DataFrame, validated: DataFrame, run_ts: str) -> DataFrame:
     """Rejected or unfetched IDs recovered from the first valid of all their fetches."""
     todo = batch_rows.where(F.col("outcome").isin("rejected", "not_fetched")).select("item_id")

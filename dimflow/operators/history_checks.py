@@ -165,9 +165,9 @@ def held_in_period(facts: DataFrame, history: DataFrame, period: str = "year", s
     have, so that the lookup is one equality join: it neither drops nor multiplies
     facts, and an entity with very many facts is spread over its periods.
     """
-    span = facts.agg(F.min(period).alias("_from"), F.max(period).alias("_to"))
-    rows = history.select(spec.key, *spec.tracked, "start_date", "end_date").distinct().crossJoin(F.broadcast(span))
-    start, end = F.greatest("start_date", "_from"), F.least("end_date", "_to")
+    first, last = facts.agg(F.min(period), F.max(period)).first()
+    rows = history.select(spec.key, *spec.tracked, "start_date", "end_date").distinct()
+    start, end = F.greatest("start_date", F.lit(first)), F.least("end_date", F.lit(last))
     laid_out = rows.where(start <= end).withColumn("_period", F.explode(F.sequence(start, end)))
     per = laid_out.groupBy(F.col(spec.key).alias("_key"), "_period").agg(
         F.count(F.lit(1)).alias("covering"), F.first(F.struct(*spec.tracked, F.col("start_date").alias("since"))).alias("_row"))

@@ -10,7 +10,7 @@ cycle; those few are walked link by link up to the first item met again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from dimflow.session import join_path
 
@@ -83,3 +83,21 @@ def descendant_check(known: DataFrame, chains: DataFrame) -> DataFrame:
     j = stories.join(found, "id", "left").withColumn("found", F.coalesce(F.col("found"), F.lit(0)).cast("long"))
     differs = F.col("stated").isNull() | (F.col("stated") != F.col("found"))
     return j.select("id", "stated", "found", differs.alias("differs"))
+
+
+def top_discussions(known: DataFrame, chains: DataFrame, top: int = 10) -> DataFrame:
+    """Per day, the stories with the most comments beneath them, ties to the smaller id.
+
+    Comments are first counted by story and author, so a story that everyone
+    discusses and an author who comments everywhere load no single task. Each
+    task keeps its own ``top`` stories of a day before they meet.
+    """
+    comments = known.where(F.col("type") == "comment").select("id", F.when(F.col("by") != "", F.col("by")).alias("by"))
+    beneath = chains.where(F.col("complete") & (F.col("root_type") == "story")).select("id", "root_id")
+    counted = (beneath.join(comments, "id").groupBy("root_id", "by").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("root_id").agg(F.sum("n").alias("comments"), F.count("by").alias("authors")))
+    stories = known.where((F.col("type") == "story") & (F.col("time") != 0)).select(
+        "id", "title", "score", F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("time") / 86400).cast("int")).alias("day"))
+    of_day = Window.partitionBy("day").orderBy(F.desc("comments"), "id")
+    ranked = stories.join(counted, F.col("id") == F.col("root_id")).withColumn("rank", F.row_number().over(of_day))
+    return ranked.where(F.col("rank") <= top).select("day", "rank", "id", "title", "score", "comments", "authors")

@@ -155,6 +155,19 @@ def story_descendant_check(spark: SparkSession, folder: str) -> DataFrame:
     return threads.descendant_check(known, chains)
 
 
+def daily_top_discussions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's ten most discussed stories, with their comments and distinct commenters."""
+    base = work_dir(spark, "daily_top_discussions")
+    known = fd.first_valid(fd.store_validated(items(spark, folder), join_path(base, "validated")), latest=True, key="id")
+    return threads.top_discussions(known, threads.root_chains(known, base))
+
+
+def feed_item_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every item over its repeated fetches."""
+    base = work_dir(spark, "feed_item_history")
+    return fd.item_versions(fd.store_validated(items(spark, folder), join_path(base, "validated"), keep=["payload"]))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _INT_FIELDS = ["id", "parent", "time", "score", "descendants"]
@@ -316,3 +329,28 @@ STORY_DESCENDANT_CHECK_SQL = (
     "SELECT k.id, k.descendants AS stated, coalesce(f.n, 0) AS found, "
     "k.descendants IS NULL OR k.descendants <> coalesce(f.n, 0) AS differs "
     "FROM known k LEFT JOIN found f ON f.root_id = k.id WHERE k.type = 'story'")
+
+DAILY_TOP_DISCUSSIONS_SQL = _CHAINS_CTE.replace(
+    "'descendants': descendants}", "'descendants': descendants, 'author': \"by\", 'title': title, 'time': time, 'score': score}").replace(
+    "x.descendants AS descendants FROM lat", "x.descendants AS descendants, x.author AS author, x.title AS title, "
+    "x.time AS time, x.score AS score FROM lat") + """,
+found AS (SELECT c.root_id, count(*) AS comments, count(DISTINCT nullif(k.author, '')) AS authors
+          FROM chains c JOIN known k ON k.id = c.id
+          WHERE c.complete AND c.root_type = 'story' AND k.type = 'comment' GROUP BY c.root_id)
+SELECT DATE '1970-01-01' + CAST(floor(s.time / 86400) AS INTEGER) AS day,
+       CAST(row_number() OVER (PARTITION BY floor(s.time / 86400) ORDER BY comments DESC, s.id) AS INTEGER) AS rank,
+       s.id, s.title, s.score, comments, authors
+FROM found JOIN known s ON s.id = found.root_id WHERE s.time IS NOT NULL AND s.time <> 0 QUALIFY rank <= 10
+"""
+
+FEED_ITEM_HISTORY_SQL = "WITH " + _VALIDATE_CTE.replace("item_id, fetched_at, ", "item_id, fetched_at, payload, ") + """,
+f AS (SELECT * FROM v WHERE valid QUALIFY row_number() OVER (PARTITION BY item_id, fetched_at ORDER BY encode(payload) DESC) = 1),
+s AS (SELECT *, row(id, type, "by", time, parent, title, url, text, score, descendants) AS st FROM f),
+m AS (SELECT *, row_number() OVER w = 1 OR st IS DISTINCT FROM lag(st) OVER w AS starts, lead(fetched_at) OVER w IS NULL AS final
+      FROM s WINDOW w AS (PARTITION BY item_id ORDER BY fetched_at)),
+n AS (SELECT *, CAST(sum(CAST(starts AS INTEGER)) OVER (PARTITION BY item_id ORDER BY fetched_at) AS INTEGER) AS version FROM m)
+SELECT item_id, version, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen, count(*) AS fetches,
+       bool_or(final) AS is_open, first(type) AS type, first("by") AS "by", first(title) AS title, first(url) AS url,
+       first(text) AS text, first(score) AS score, first(descendants) AS descendants
+FROM n GROUP BY item_id, version
+"""

@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dimflow.operators import joins as jn
+from dimflow.operators.history_checks import held_in_period, version_rows
 from dimflow.plans.dimension import facts, history, states
 from dimflow.session import join_path, work_dir
 from dimflow.sources.tables import table
@@ -142,3 +143,23 @@ SELECT s.actorid, s.quality_class, s.is_active, h.quality_class AS hist_class, h
 FROM actor_states s JOIN actor_history h ON s.actorid = h.actorid
 WHERE s.current_year = 2021 AND h.current_year = 2021 AND h.end_date = 2021
 """
+
+
+def credit_history_join(spark: SparkSession, folder: str, version: int = 2021) -> DataFrame:
+    """Every credit with the class and activity that its actor held in its year."""
+    credits = facts(spark, folder).select("actorid", "filmid", "film", "year", "rating")
+    held = held_in_period(credits, version_rows(history(spark, folder), version))
+    return held.withColumnRenamed("since", "class_since")
+
+
+CREDIT_HISTORY_JOIN_SQL = """
+WITH h AS (SELECT DISTINCT * FROM actor_history WHERE current_year = 2021),
+y AS (SELECT DISTINCT actorid, year FROM actor_films),
+c AS (SELECT y.actorid, y.year, count(*) AS covering, any_value(h.start_date) AS start_date,
+             first({'q': h.quality_class, 'a': h.is_active}) AS held
+      FROM y JOIN h ON h.actorid = y.actorid AND y.year BETWEEN h.start_date AND h.end_date GROUP BY ALL)
+SELECT f.actorid, f.filmid, f.film, f.year, f.rating, coalesce(c.covering, 0) AS covering,
+       CASE WHEN c.covering = 1 THEN c.held.q END AS quality_class, CASE WHEN c.covering = 1 THEN c.held.a END AS is_active,
+       CASE WHEN c.covering = 1 THEN c.start_date END AS class_since
+FROM actor_films f LEFT JOIN c ON c.actorid = f.actorid AND c.year = f.year
+"""

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from dimflow.plans import analytics, chains, checks, dimension, documents, feed, joins
+from dimflow.plans import analytics, chains, checks, dimension, documents, feed, joins, loads
 from tests.compare import assert_same
 from tests.conftest import data_root
 
@@ -26,7 +26,8 @@ CASES = [
     (documents, "document_stable_ids"), (documents, "document_dated_output"), (documents, "document_custom_rules"),
     (documents, "document_id_audit"), (feed, "feed_reject_replay"),
     (feed, "comment_root_story"), (feed, "story_descendant_check"), (documents, "feed_document_upsert"),
-    (analytics, "history_snapshot_roundtrip"), (analytics, "class_tenure_summary"),
+    (joins, "credit_history_join"), (loads, "snapshot_enforced_load"), (feed, "daily_top_discussions"),
+    (feed, "feed_item_history"), (analytics, "history_snapshot_roundtrip"), (analytics, "class_tenure_summary"),
 ]
 
 
