@@ -2,34 +2,43 @@
 
 A hash rolls over every two neighbouring lines of every text, so a passage is
 known wherever it stands, however far it has shifted and whatever is beside it.
-Lines of two neighbours that an earlier place has too are removed; so are single
-lines of ``LONG_LINE`` words or more that occur again. Repeated neighbours that
-overlap make up one chunk, which begins and ends where the shared passage does.
-Places are ordered by document id, then by line, so the first place of every line
-of the corpus stays.
+Two neighbours that occur again are repeated; so are single lines of
+``LONG_LINE`` words or more. The first place of all that is repeated is kept: its
+lines are never removed, whatever else they are part of. All other lines in
+repeated neighbours go, so every passage that is taken out still stands whole in
+one document. A chunk is a run of removed lines that also follow one another in
+the document that keeps them; it begins and ends where that shared passage does.
+Places are ordered by document id, then by line.
 
 Lines without words are no neighbours: they go with the passage around them and
 are never a passage of their own.
 
-Lines are matched by 64-bit hashes that are compared byte by byte: a hash that
-stands for two different lines removes nothing. Counting combines within each task
-first, so a passage found in a third of all documents is no hot spot.
+Lines are matched by 64-bit hashes, and those that occur in repeated neighbours are
+then compared byte by byte: a hash that stands for two different lines removes
+nothing. Counting combines within each task first, so a passage found in a third
+of all documents is no hot spot.
 
-Null texts stay null. Rows with a null id lose repeated chunks like any other
-row but are never the first place while a row with an id has the chunk; if only
-they have it, it stays. Rows that share an id count as one document.
+Null texts stay null. A row is known by its id and a hash of its text, so rows
+with equal or null ids lose only what they repeat themselves; equal rows count as
+one document. Rows with a null id come after all others.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window as W, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window as W, functions as F
 
 from dimflow.llm.textblocks import hash_sums, line_spans, numbered, span_hashes, stored, text_slices, word_spans
 from dimflow.sources.tables import table
 
 LONG_LINE = 50
+FILTER_BITS = 27
+ROW = ["doc_id", "text_mark"]
+
+
+def text_mark() -> Column:
+    return F.xxhash64("text").alias("text_mark")
 
 
 def filled_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -43,11 +52,27 @@ def filled_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
     return text_of, filled - first[text_of], n_words[filled], hashes.view(np.int64), lines[filled], ends[filled]
 
 
-def line_contents(docs: DataFrame) -> DataFrame:
-    """``key`` and ``bytes`` of every line with words."""
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """Which of ``2 ** FILTER_BITS`` places the keys fall on, as bits of 64-bit words: a set of
+    fixed size that holds every key and, as it fills up, more and more others."""
+    place = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    words = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    out[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return out
+
+
+def line_contents(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``key`` and ``bytes`` of every line whose key is in ``keys``, and of some others."""
+    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(keys))
+
     def run(batches):
         for _, data, offsets in text_slices(batches, "text"):
             *_, hashes, start, end = filled_lines(data, offsets)
+            place = hashes & ((1 << FILTER_BITS) - 1)
+            near = wanted.value[place >> 6] >> (place & 63) & 1 == 1
+            hashes, start, end = hashes[near], start[near], end[near]
             raw = data.tobytes()
             yield pa.RecordBatch.from_pydict({"key": pa.array(hashes), "bytes": pa.array(
                 [raw[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())})
@@ -56,7 +81,7 @@ def line_contents(docs: DataFrame) -> DataFrame:
 
 
 def neighbours(docs: DataFrame) -> DataFrame:
-    """Every two neighbouring lines and every long line: doc_id, first_line, last_line and the hashes of both.
+    """Every two neighbouring lines and every long line: their row, first_line, last_line and the hashes of both.
 
     A long line on its own has 0 as its second hash.
     """
@@ -69,44 +94,50 @@ def neighbours(docs: DataFrame) -> DataFrame:
             one = np.flatnonzero(n_words >= LONG_LINE)
             first, last = np.concatenate([two, one]), np.concatenate([two + 1, one])
             yield pa.RecordBatch.from_pydict({
-                "doc_id": rows.column(rows.schema.get_field_index("doc_id")).take(pa.array(text_of[first])),
+                **{c: rows.column(rows.schema.get_field_index(c)).take(pa.array(text_of[first])) for c in ROW},
                 "first_line": pa.array(line[first].astype(np.int32)), "last_line": pa.array(line[last].astype(np.int32)),
                 "key": pa.array(hashes[first]), "next_key": pa.array(np.where(first < last, hashes[last], 0))})
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, first_line int, last_line int, key bigint, next_key bigint")
+    return docs.select("doc_id", text_mark(), "text").mapInArrow(
+        run, f"doc_id {kind}, text_mark bigint, first_line int, last_line int, key bigint, next_key bigint")
 
 
 def repeated_neighbours(docs: DataFrame) -> DataFrame:
     """``key``, ``next_key`` and the ``first`` place of all neighbours that occur more than once with equal bytes."""
-    unclear = stored(line_contents(docs).groupBy("key", "bytes").agg(F.count(F.lit(1)).alias("times")).groupBy("key")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW, "first_line")
+    again = stored(neighbours(docs).groupBy("key", "next_key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
+                   .where("times > 1").drop("times"), "repeated-neighbours")
+    keys = again.select(F.explode(F.array("key", "next_key")).alias("key")).distinct()
+    unclear = stored(line_contents(docs, keys).groupBy("key", "bytes").agg(F.count(F.lit(1)).alias("times")).groupBy("key")
                      .agg(F.count(F.lit(1)).alias("contents")).where("contents > 1").select("key"), "unclear-lines")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "first_line")
-    return (neighbours(docs).groupBy("key", "next_key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
-            .where("times > 1").drop("times").join(unclear, "key", "left_anti")
-            .join(unclear.withColumnRenamed("key", "next_key"), "next_key", "left_anti"))
+    return again.join(unclear, "key", "left_anti").join(unclear.withColumnRenamed("key", "next_key"), "next_key", "left_anti")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Per document that repeats earlier passages: ``spans`` of (first_line, n_lines) to remove."""
-    again = stored(repeated_neighbours(docs), "repeated-neighbours")
-    places = neighbours(docs).join(again, ["key", "next_key"]).where(
-        ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("first_line") == F.col("first.first_line"))))
-    # Neighbours that share a line belong to one chunk.
-    ordered = W.partitionBy("doc_id").orderBy("first_line", "last_line")
-    begins = F.coalesce(F.col("first_line") > F.lag("last_line").over(ordered), F.lit(True))
-    chunks = (places.select("doc_id", "first_line", "last_line", begins.cast("int").alias("begins"))
-              .withColumn("chunk", F.sum("begins").over(ordered)).groupBy("doc_id", "chunk")
-              .agg(F.min("first_line").alias("first_line"), (F.max("last_line") - F.min("first_line") + 1).alias("n_lines")))
-    return chunks.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first_line", "n_lines"))).alias("spans"))
+    """Per row that repeats passages kept elsewhere: ``spans`` of (first_line, n_lines) to remove."""
+    places = neighbours(docs).join(repeated_neighbours(docs), ["key", "next_key"])
+    is_first = F.col("first_line") == F.col("first.first_line")
+    for c in ROW:
+        is_first = is_first & F.col(c).eqNullSafe(F.col(f"first.{c}"))
+    source = F.struct(*[F.col(f"first.{c}").alias(c) for c in ROW], (F.col("first.first_line") - F.col("first_line")).alias("shift"))
+    lines = places.select(*ROW, is_first.alias("is_first"), source.alias("source"),
+                          F.explode(F.sequence("first_line", "last_line")).alias("line"))
+    removed = lines.groupBy(*ROW, "line").agg(F.bool_or("is_first").alias("kept"), F.min("source").alias("source")).where("NOT kept")
+    # Lines in a row from one source have one difference to their number in it.
+    of_source = W.partitionBy(*ROW, "source").orderBy("line")
+    chunks = (removed.withColumn("run", F.col("line") - F.row_number().over(of_source)).groupBy(*ROW, "source", "run")
+              .agg(F.min("line").alias("first_line"), F.count(F.lit(1)).cast("int").alias("n_lines")))
+    return chunks.groupBy(*ROW).agg(F.sort_array(F.collect_list(F.struct("first_line", "n_lines"))).alias("spans"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with texts shortened, and the ``removed_spans`` of each (null if none)."""
-    spans = stored(repeated_lines(docs), "repeated-lines").select(F.col("doc_id").alias("_id"), F.col("spans").alias("removed_spans"))
+    spans = stored(repeated_lines(docs), "repeated-lines").select(
+        F.col("doc_id").alias("_id"), F.col("text_mark").alias("_mark"), F.col("spans").alias("removed_spans"))
     gone = lambda i: F.exists("removed_spans", lambda s: (i >= s["first_line"]) & (i < s["first_line"] + s["n_lines"]))
     lines = F.filter(F.split("text", "\n", -1), lambda line, i: ~gone(i))
-    return (docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+    same_row = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_mark"))
+    return (docs.join(spans, same_row, "left").drop("_id", "_mark")
             .withColumn("text", F.when(F.col("removed_spans").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))))
 
 

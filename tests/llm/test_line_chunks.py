@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -6,19 +7,24 @@ from dimflow.llm import line_chunks
 from tests.llm.helpers import words
 
 
+def passages(text):
+    """All neighbouring lines with words, and long single ones: (their contents, first line, last line)."""
+    lines = (text or "").split("\n")
+    filled = [i for i, line in enumerate(lines) if words(line)]
+    pairs = [((lines[a], lines[b]), a, b) for a, b in zip(filled, filled[1:])]
+    return pairs + [((lines[i],), i, i) for i in filled if len(words(lines[i])) >= 50]
+
+
 def brute_force(rows):
-    """Take out neighbouring lines, and long single ones, that an earlier place has."""
-    seen, left = set(), {}
+    """Take out the lines of repeated passages unless a first place needs them."""
+    times, seen, left = Counter(p for _, text in rows for p, *_ in passages(text)), set(), {}
     for doc, text in sorted(rows, key=lambda r: r[0]):
-        lines, gone = (text or "").split("\n"), set()
-        filled = [i for i, line in enumerate(lines) if words(line)]
-        passages = list(zip(filled, filled[1:])) + [(i, i) for i in filled if len(words(lines[i])) >= 50]
-        for a, b in passages:
-            passage = (lines[a], lines[b], a == b)
-            if passage in seen:
-                gone |= set(range(a, b + 1))
+        gone, kept = set(), set()
+        for passage, a, b in sorted(passages(text), key=lambda p: p[1]):
+            if times[passage] > 1:
+                (gone if passage in seen else kept).update(range(a, b + 1))
             seen.add(passage)
-        left[doc] = text and "\n".join(line for i, line in enumerate(lines) if i not in gone)
+        left[doc] = text and "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone - kept)
     return left
 
 
@@ -39,6 +45,9 @@ def test_equals_brute_force(spark, seed):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     got = {r.doc_id: r.text for r in line_chunks.drop_repeated_lines(docs).collect()}
     assert got == brute_force(rows)
+    # Whatever the rule: each repeated passage still stands somewhere.
+    before, after = (Counter(p for text in texts for p, *_ in passages(text)) for texts in ((t for _, t in rows), got.values()))
+    assert {p for p, n in before.items() if n > 1} <= after.keys()
     assert sum(len(t or "") for t in got.values()) < 0.7 * sum(len(t or "") for _, t in rows)
 
 
@@ -63,3 +72,16 @@ def test_odd_rows_stay(spark):
     assert out.columns == docs.columns and out.count() == 3
     assert out.where("key = 2").first().text == text and len(out.where("key = 1").first().text) < len(text)
     assert line_chunks.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_overlapping_passages_keep_one_whole_copy_each(spark):
+    rows = [(1, "q\nr"), (2, "p\nq\nr"), (3, "p\nq")]
+    got = {r.doc_id: r.text for r in line_chunks.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: "q\nr", 2: "p\nq", 3: ""}
+
+
+def test_rows_with_equal_or_no_ids_keep_their_own_lines(spark):
+    rows = [(None, "a\nb\nonly here"), (None, "mine 1\nmine 2\nmine 3\na\nb"), (7, "a\nb"), (7, "x\na\nb\ny"), (7, "own 1\nown 2\nown 3")]
+    got = sorted(r.text for r in line_chunks.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert "own 1\nown 2\nown 3" in got and "only here" in got and "mine 1\nmine 2\nmine 3" in got
+    assert sum("a\nb" in text for text in got) == 1
