@@ -3,12 +3,13 @@
 Strict patterns with their checks (byte ranges, checksum, number of digits) give
 the base spans, which always stay. Loose patterns propose many more spans, such as
 numbers written with other separators or addresses with "(at)". Boosted decision
-trees judge those by their format and the words around them. The trees learn from
+trees, some for each kind, judge those by their format and the words around them. The trees learn from
 the proposals themselves: one that meets a base span is a good example, one that
 fails the check of its kind a bad one. All others are unproven and teach nothing, so
 the trees do not learn to reject what the strict patterns miss. Half of
 the documents train the trees; the other half calibrates the score from which on
-a proposal is taken, so that nine in ten examples taken there are good ones.
+a proposal is taken, so that nine in ten examples taken there are good ones. In half of
+the examples the word before, such as "card", is hidden, so that a good format can do without it.
 
 Numbers can stand side by side, so parts of a run of digits that pass the checksum of
 cards are proposed too, from any group of four digits or more on. Of proposals that overlap, the
@@ -153,17 +154,24 @@ def meets(spans: str, one: Column) -> Column:
     return F.exists(spans, lambda b: (b["start"] < one["end"]) & (one["start"] < b["end"]))
 
 
-def count_examples(found: DataFrame) -> list[tuple[int, bool, int, int]]:
-    """``(bits, held out, good, bad)`` of all proven proposals: one row for each combination of features."""
-    each = found.select((F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1).alias("held"), F.explode(F.transform(
-        "proposed", lambda p: F.struct(p["bits"].alias("bits"), p["refuted"].alias("refuted"), meets("base", p).cast("long").alias("good")))).alias("p")).where(
-            "p.good = 1 OR p.refuted")
-    rows = each.groupBy("p.bits", "held").agg(F.sum("p.good").alias("good"), F.sum(1 - F.col("p.good")).alias("bad")).collect()
-    return sorted((r.bits, r.held, r.good, r.bad) for r in rows)
+def count_examples(found: DataFrame) -> list[tuple[int, int, bool, int, int]]:
+    """``(kind, bits, held out, good, bad)`` of all proven proposals: one row for each combination of features."""
+    cue = 1 << list(FEATURES).index("cue")
+    each = found.select("doc_id", (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1).alias("held"), F.explode(F.transform(
+        "proposed", lambda p: F.struct(p["start"].alias("start"), p["kind"].alias("kind"), p["bits"].alias("bits"), p["refuted"].alias("refuted"),
+                                       meets("base", p).cast("long").alias("good")))).alias("p")).where("p.good = 1 OR p.refuted")
+    hidden = F.pmod(F.xxhash64("doc_id", "p.start"), F.lit(2)) == 1
+    bits = F.when(hidden, F.col("p.bits").bitwiseAND(F.lit(~cue))).otherwise(F.col("p.bits"))
+    rows = each.groupBy("p.kind", bits.alias("bits"), "held").agg(
+        F.sum("p.good").alias("good"), F.sum(1 - F.col("p.good")).alias("bad")).collect()
+    return sorted((r.kind, r.bits, r.held, r.good, r.bad) for r in rows)
 
 
 def boost(examples: list[tuple[int, int, int]]) -> list[tuple[int, int, list[float]]]:
-    """Trees of two features each, ``(a, b, leaves)``, fitted one after another to the logistic loss."""
+    """Trees of two features each, ``(a, b, leaves)``, fitted one after another to the logistic loss.
+
+    A leaf that no example reaches takes the value of all examples together.
+    """
     trees: list[tuple[int, int, list[float]]] = []
     scores = [0.0] * len(examples)
     for _ in range(ROUNDS if examples else 0):
@@ -173,14 +181,16 @@ def boost(examples: list[tuple[int, int, int]]) -> list[tuple[int, int, list[flo
             slopes.append((bits, good - (good + bad) * chance, (good + bad) * chance * (1 - chance)))
         best = None
         for a, b in combinations(range(len(FEATURES)), 2):
-            slope, curve = [0.0] * 4, [SHRINK] * 4
+            slope, curve, reached = [0.0] * 4, [SHRINK] * 4, [False] * 4
             for bits, g, h in slopes:
                 leaf = 2 * (bits >> a & 1) + (bits >> b & 1)
                 slope[leaf] += g
                 curve[leaf] += h
+                reached[leaf] = True
             gain = sum(g * g / h for g, h in zip(slope, curve))
             if best is None or gain > best[0]:
-                best = (gain, a, b, [STEP * g / h for g, h in zip(slope, curve)])
+                common = sum(slope) / (sum(curve) - 3 * SHRINK)
+                best = (gain, a, b, [STEP * (g / h if seen else common) for g, h, seen in zip(slope, curve, reached)])
         trees.append(best[1:])
         scores = [s + leaf_of(best[1:], bits) for s, (bits, _, _) in zip(scores, examples)]
     return trees
@@ -203,15 +213,21 @@ def calibrate(trees: list, examples: list[tuple[int, int, int]], precision: floa
     return cutoff
 
 
-def judge(found: DataFrame, trees: list, cutoff: float) -> DataFrame:
-    """``found`` with ``spans``: the base and the proposals that the trees take and that meet none of them."""
-    def score(bits: Column) -> Column:
+def judge(found: DataFrame, models: dict[int, tuple[list, float]]) -> DataFrame:
+    """``found`` with ``spans``: the base and the proposals that meet none of them and that the
+    trees of their kind take. ``models`` has the trees and the cutoff of each kind."""
+    def score(trees: list, bits: Column) -> Column:
         bit = lambda i: F.shiftright(bits, i).bitwiseAND(F.lit(1))
         return sum((F.get(F.array(*map(F.lit, leaves)), 2 * bit(a) + bit(b)) for a, b, leaves in trees), F.lit(0.0))
 
-    if not trees or math.isinf(cutoff):
-        return found.withColumn("spans", F.col("base"))
-    taken = F.filter("proposed", lambda p: (score(p["bits"]) >= cutoff - 1e-9) & ~p["refuted"] & ~meets("base", p))
+    def likely(p: Column) -> Column:
+        out = F.lit(False)
+        for kind, (trees, cutoff) in models.items():
+            if trees and not math.isinf(cutoff):
+                out = F.when(p["kind"] == kind, score(trees, p["bits"]) >= cutoff - 1e-9).otherwise(out)
+        return out
+
+    taken = F.filter("proposed", lambda p: ~p["refuted"] & ~meets("base", p) & likely(p))
     ordered = F.array_sort(F.transform(taken, lambda p: F.struct(p["start"], p["kind"], p["end"])))
     none = F.array().cast(found.schema["base"].dataType)
     apart = F.aggregate(ordered, F.struct(F.lit(0).alias("end"), none.alias("spans")), lambda done, p: F.when(
@@ -224,8 +240,12 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id, base, proposed, spans`` of every row; spans are (start, number in ``KINDS``, end)."""
     found = stored(find_spans(docs), "personal-spans")
     examples = count_examples(found)
-    trees = boost([(bits, good, bad) for bits, held, good, bad in examples if not held])
-    return judge(found, trees, calibrate(trees, [(bits, good, bad) for bits, held, good, bad in examples if held]))
+    models = {}
+    for kind in range(len(KINDS)):
+        training, rest = ([(bits, good, bad) for k, bits, held, good, bad in examples if k == kind and held == h] for h in (False, True))
+        trees = boost(training)
+        models[kind] = (trees, calibrate(trees, rest))
+    return judge(found, models)
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

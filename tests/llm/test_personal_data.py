@@ -83,5 +83,16 @@ def test_common_forms_and_cards_side_by_side_are_found(spark):
     assert got[5000] == [(12, 2, 28), (29, 2, 45)]
 
 
+def test_a_lone_card_without_a_cue_is_found_by_its_format(spark):
+    """All numbers are made up for the test."""
+    rng = random.Random(10)
+    rows = [(i, f"pay by card {with_checksum(rng, 16)} here") for i in range(200)]
+    wrong = lambda card: card[:-1] + str((int(card[-1]) + 1) % 10)
+    rows += [(1000 + i, f"order {wrong(with_checksum(rng, 16))} here") for i in range(200)]
+    rows += [(5000, "see 7536/7841/2781/3050 here"), (5001, "see 7536/7841/2781/3051 here")]
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in pd_.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[5000] == [(4, 2, 23)] and not got[5001] and not any(got[i] for i in range(1000, 1200))
+
+
 def test_empty_table(spark):
     assert pd_.personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
