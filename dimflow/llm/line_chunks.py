@@ -16,7 +16,8 @@ are never a passage of their own.
 Lines are matched by 64-bit hashes, and those that occur in repeated neighbours are
 then compared byte by byte: a hash that stands for two different lines removes
 nothing. Counting combines within each task first, so a passage found in a third
-of all documents is no hot spot.
+of all documents is no hot spot. What is repeated grows with the corpus, so it is
+joined by sorting at every size and never sent whole to all tasks.
 
 Null texts stay null. A row is known by its id and a hash of its text, so rows
 with equal or null ids lose only what they repeat themselves; equal rows count as
@@ -115,7 +116,7 @@ def repeated_neighbours(docs: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Per row that repeats passages kept elsewhere: ``spans`` of (first_line, n_lines) to remove."""
-    places = neighbours(docs).join(repeated_neighbours(docs), ["key", "next_key"])
+    places = neighbours(docs).join(repeated_neighbours(docs).hint("merge"), ["key", "next_key"])
     is_first = F.col("first_line") == F.col("first.first_line")
     for c in ROW:
         is_first = is_first & F.col(c).eqNullSafe(F.col(f"first.{c}"))
@@ -137,7 +138,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     gone = lambda i: F.exists("removed_spans", lambda s: (i >= s["first_line"]) & (i < s["first_line"] + s["n_lines"]))
     lines = F.filter(F.split("text", "\n", -1), lambda line, i: ~gone(i))
     same_row = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_mark"))
-    return (docs.join(spans, same_row, "left").drop("_id", "_mark")
+    return (docs.join(spans.hint("merge"), same_row, "left").drop("_id", "_mark")
             .withColumn("text", F.when(F.col("removed_spans").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))))
 
 
