@@ -12,7 +12,10 @@ field, then type it) so every stage compiles to compact generated code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from dimflow.schemas import ITEM_COLUMNS, ITEM_INT_FIELDS, ITEM_STR_FIELDS
 
@@ -21,9 +24,28 @@ from dimflow.schemas import ITEM_COLUMNS, ITEM_INT_FIELDS, ITEM_STR_FIELDS
 MIN_EPOCH = -62135596800
 MAX_EPOCH = 253402300799
 END_MARK = "end of payload"
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Payloads that repeat a key are read (the last value counts) in any session.
+
+    Spark takes this setting while it plans, so both building and running a
+    frame with typed items belong in this block.
+    """
+    before = spark.conf.get(REPEATED_KEYS, None)
+    spark.conf.set(REPEATED_KEYS, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(REPEATED_KEYS)
+        else:
+            spark.conf.set(REPEATED_KEYS, before)
+
+
 def _lax_int(v: Column, k: Column) -> Column:
     """A VARIANT field ``v`` of type name ``k`` as a 64-bit integer, NULL when not one.
 

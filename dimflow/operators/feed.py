@@ -16,7 +16,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from dimflow.functions.items import with_item
+from dimflow.functions.items import repeated_keys_allowed, with_item
 from dimflow.functions.text import blank_to_na, blank_to_null, epoch_text
 from dimflow.operators.joins import shuffle_partitions
 from dimflow.schemas import DOCUMENT_COLUMNS, ITEM_COLUMNS
@@ -188,7 +188,8 @@ def store_validated(items: DataFrame, path: str, keep: Sequence[str] = ()) -> Da
     a lost task re-reads stored rows instead of re-parsing payloads, and the
     joins plan over a plain scan.
     """
-    validate_items(items, keep).write.mode("overwrite").parquet(path)
+    with repeated_keys_allowed(items.sparkSession):
+        validate_items(items, keep).write.mode("overwrite").parquet(path)
     return items.sparkSession.read.parquet(path)
 
 

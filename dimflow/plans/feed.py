@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from dimflow.operators import feed as fd
 from dimflow.operators import threads
 from dimflow.operators.sketches import approx_distinct, approx_quantiles
+from dimflow.functions.items import repeated_keys_allowed
 from dimflow.functions.text import hour_start
 from dimflow.schemas import DOCUMENT_COLUMNS
 from dimflow.session import join_path, work_dir
@@ -63,9 +64,9 @@ def run_ingest(spark: SparkSession, polls_df: DataFrame, items_df: DataFrame, ru
     Rows are computed once and written to a staging table; the document and
     quarantine tables are then split from it, so both come from one fetch.
     """
-    rows = fd.ingest_batch(polls_df, items_df, run_ts)
     staged = join_path(out, "staged")
-    rows.write.mode("overwrite").parquet(staged)
+    with repeated_keys_allowed(spark):
+        fd.ingest_batch(polls_df, items_df, run_ts).write.mode("overwrite").parquet(staged)
     stored = spark.read.parquet(staged)
     stored.where(F.col("outcome") == "document").select("item_id", *DOCUMENT_COLUMNS) \
           .write.mode("overwrite").parquet(join_path(out, "documents"))
@@ -95,13 +96,14 @@ def feed_ingest_fail_fast(spark: SparkSession, folder: str) -> DataFrame:
     item and its reason and no document is written; otherwise the documents are
     written and returned as in batch ingestion.
     """
-    rows = fd.ingest_batch(polls(spark, folder), items(spark, folder), RUN_TS)
-    first_bad = rows.where(F.col("outcome") == "rejected").select("item_id", "reason").first()
-    if first_bad is not None:
-        raise RejectedItem(first_bad["item_id"], first_bad["reason"])
-    out = work_dir(spark, "feed_ingest_fail_fast")
-    docs = rows.where(F.col("outcome") == "document")
-    docs.write.mode("overwrite").parquet(join_path(out, "documents"))
+    with repeated_keys_allowed(spark):
+        rows = fd.ingest_batch(polls(spark, folder), items(spark, folder), RUN_TS)
+        first_bad = rows.where(F.col("outcome") == "rejected").select("item_id", "reason").first()
+        if first_bad is not None:
+            raise RejectedItem(first_bad["item_id"], first_bad["reason"])
+        out = work_dir(spark, "feed_ingest_fail_fast")
+        docs = rows.where(F.col("outcome") == "document")
+        docs.write.mode("overwrite").parquet(join_path(out, "documents"))
     return spark.read.parquet(join_path(out, "documents")).select(*fd.INGEST_COLUMNS)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from dimflow.functions.items import repeated_keys_allowed
 from dimflow.operators.feed import INGEST_COLUMNS, expand_ranges, fetch_emitted, ingest_rows
 from dimflow.schemas import FEED_POLLS
 from dimflow.session import join_path
@@ -93,10 +94,11 @@ def write_batches(df: DataFrame, sinks: dict, checkpoint: str, trigger: dict,
     def each(batch: DataFrame, batch_id: int) -> None:
         held = [batch.persist()]
         try:
-            if prepare:
-                held.append(prepare(batch, batch_id).persist())
-            for path, pick in sinks.items():
-                pick(held[-1]).write.mode("overwrite").parquet(join_path(path, f"batch_id={batch_id}"))
+            with repeated_keys_allowed(batch.sparkSession):
+                if prepare:
+                    held.append(prepare(batch, batch_id).persist())
+                for path, pick in sinks.items():
+                    pick(held[-1]).write.mode("overwrite").parquet(join_path(path, f"batch_id={batch_id}"))
         finally:
             for frame in held:
                 frame.unpersist()
