@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that its predecessor kept and the
 folder of the tables, and returns a DataFrame. ``run`` stores the result of every
 stage in the shared work folder before the next one reads it.
+
+All stages take rows with null or repeated ids one by one, and leave other columns as
+they are, whatever their names. Empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -15,27 +18,30 @@ from dimflow.sources.tables import table
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules. Null and empty texts have too few words and
+    go; equal rows have one verdict."""
     return quality_rules.keep_good(docs, table(spark, sf_dir, "labels"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of several lines that another document has already."""
+    """Documents without passages of several lines that another document keeps. No row
+    goes, though its text can become empty; of equal rows all keep their lines."""
     return line_chunks.drop_repeated_lines(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, equal rows included. Texts without words
+    are near copies of nothing."""
     return jaccard_join.without_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them. A null source is one of its own."""
     return source_mix.mixed(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids in place of texts."""
+    """Token ids in place of texts; null and empty texts have none."""
     return byte_pairs.encode_texts(docs, byte_pairs.rank_path())
 
 

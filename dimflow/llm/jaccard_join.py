@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from dimflow.llm.graph import components
-from dimflow.llm.textblocks import hash_sums, mix, span_hashes, stored, string_bytes, text_slices, word_spans
+from dimflow.llm.textblocks import hash_sums, mix, numbered, span_hashes, stored, string_bytes, text_slices, word_spans
 from dimflow.sources.tables import table
 
 WORDS = 5
@@ -211,11 +211,19 @@ def similar_texts(docs: DataFrame) -> DataFrame:
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of similar texts: the one with the smallest id.
 
-    Rows with a null id are all kept; of rows with equal ids one is kept.
+    A row is known by a hash of its id and text, so rows that share an id or have
+    none are compared like all others, and of equal rows one stays. Texts without
+    words are similar to nothing.
     """
-    first = (similar_texts(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct())
-    kept = (docs.join(first, F.col("doc_id") == F.col("_first")).dropDuplicates(["_first"]).select(*docs.columns))
-    return kept.unionByName(docs.where("doc_id IS NULL"))
+    plain = numbered(docs)
+    at = dict(zip(docs.columns, plain.columns))
+    row = F.xxhash64(at["doc_id"], at["text"])
+    groups = similar_texts(plain.select(row.alias("doc_id"), F.col(at["text"]).alias("text"))).distinct()
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))
+    kept = (plain.select(F.col(at["doc_id"]).alias("id"), row.alias("row")).join(groups, F.col("row") == F.col("doc_id"))
+            .groupBy("component_id").agg(first.alias("first")).select("first.row"))
+    return (plain.withColumn("row", row).join(kept, "row")
+            .dropDuplicates(["row"]).select(*plain.columns).toDF(*docs.columns))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

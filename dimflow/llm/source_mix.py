@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window as W, functions as F
 from pyspark.sql.types import LongType, StructField
 
-from dimflow.llm.textblocks import stored, with_measures, word_spans
+from dimflow.llm.textblocks import numbered, stored, with_measures, word_spans
 from dimflow.sources.tables import table
 
 RANGE_ROWS = 50_000
@@ -74,20 +74,21 @@ def running_total(df: DataFrame, keys: list[str], part: str, order: list, value:
             .drop("_inside", "_before", *[f"_{k}" for k in [*keys, part]]))
 
 
-def queue_documents(sizes: DataFrame, budget: float = 1.0, max_repeats: int = 3, seed: int = 17) -> DataFrame:
+def queue_documents(sizes: DataFrame, budget: float = 1.0, max_repeats: int = 3, seed: int = 17,
+                    key: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``copies`` of every document that the mix takes, 0 to ``max_repeats``.
 
-    ``sizes`` has doc_id, source and size. The result adds source_size, target
-    and copies.
+    ``sizes`` has source, size and the columns of the ``key``. The result adds
+    source_size, target and copies.
     """
     rows = sizes.count()
     parts = max(1, rows // RANGE_ROWS)
     targets = stored(source_targets(sizes, budget, max_repeats), "mix-targets")
     by_source = targets.select(F.col("source").alias("_s"), "source_size", "target")
-    order = F.xxhash64(F.lit(seed), F.col("doc_id"))
+    order = F.xxhash64(F.lit(seed), *key)
     placed = (sizes.withColumn("_order", order)
               .withColumn("_range", F.floor((F.shiftright("_order", 32) + 2**31) * parts / 2**32).cast("int")))
-    queued = running_total(placed, ["source"], "_range", ["_order", "doc_id"], F.col("size"), "_sent")
+    queued = running_total(placed, ["source"], "_range", ["_order", *key], F.col("size"), "_sent")
     queued = queued.join(by_source, F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s")
     finish = lambda sent: F.when(F.col("target") > 0, sent / F.col("target")).otherwise(F.lit(0.0))
     passes = F.sequence(F.lit(0), F.lit(max_repeats - 1))
@@ -114,13 +115,22 @@ def queue_documents(sizes: DataFrame, budget: float = 1.0, max_repeats: int = 3,
 
 
 def mixed(docs: DataFrame, budget: float = 1.0, max_repeats: int = 3) -> DataFrame:
-    """The rows of ``docs`` in the mix: each as often as it is taken."""
-    sizes = stored(count_words(docs.select("doc_id", "source", "text")), "mix-sizes")
-    copies = (queue_documents(sizes, budget, max_repeats).where("copies > 0")
-              .groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+    """The rows of ``docs`` in the mix: each as often as it is taken.
+
+    A row is known by its id, source and text, so rows that share an id or have
+    none are queued one by one. Equal rows come out as often as all of them
+    together are taken.
+    """
+    plain = numbered(docs)
+    at = dict(zip(docs.columns, plain.columns))
+    key = {"doc_id": F.col(at["doc_id"]), "mark": F.xxhash64(at["source"], at["text"])}
+    named = [column.alias(name) for name, column in key.items()]
+    sizes = stored(count_words(plain.select(*named, F.col(at["source"]).alias("source"), F.col(at["text"]).alias("text"))), "mix-sizes")
+    copies = queue_documents(sizes, budget, max_repeats, key=tuple(key)).groupBy(*key).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    once = plain.select(*named, *plain.columns).dropDuplicates(list(key))
+    match = [once[name].eqNullSafe(copies[name]) for name in key]
+    return (once.join(copies, match).select(*plain.columns, F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
+            .select(*plain.columns).toDF(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
