@@ -1,11 +1,11 @@
-"""Streaming aggregates over fetched feed items.
+"""Known feed items as a stream, and what is built on them: aggregates and replies.
 
-Known items are counted once per item ``id``. Each micro-batch takes the first
-valid fetch of every id it holds (a partial aggregate), leaves out the ids that
-earlier batches have stored, and stores the new ones under its own batch ID
-(fetches arrive in fetch-time order across micro-batches). No watermark drops
-anything: an item whose time lies far behind its neighbours is still counted in
-its own hour.
+An item is known from its first valid fetch; its later fetches change nothing.
+Whether an id is known is one flag in a state store on disk, so a micro-batch looks
+up only the ids that it holds and costs the same however old the stream is. Fetches
+arrive in fetch-time order across micro-batches, those of one time in one of them.
+No watermark drops anything: an item whose time lies far behind its neighbours is
+still counted in its own hour, and a reply finds its parent however late it comes.
 
 Each micro-batch writes the partial aggregates of its new items under its
 batch ID; the current result sums the partials, so it is up to date after
@@ -14,13 +14,40 @@ every batch and a retried batch replaces only its own partials.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from dimflow.functions.items import with_item
+from dimflow.functions.items import repeated_keys_allowed, with_item
 from dimflow.schemas import FEED_ITEMS
-from dimflow.session import join_path
-from dimflow.streaming.feed_stream import write_batches
+from dimflow.streaming.feed_stream import write_batches, write_stream
+
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+KNOWN_ITEM = "id long, fetched_at timestamp_ntz, type string, by string, parent string, time string"
+
+
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state on disk and store only its changes."""
+    before = {name: spark.conf.get(name, None) for name in DISK_STATE}
+    for name, value in DISK_STATE.items():
+        spark.conf.set(name, value)
+    try:
+        with repeated_keys_allowed(spark):
+            yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def read_item_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -28,15 +55,24 @@ def read_item_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
     return spark.readStream.schema(FEED_ITEMS).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def first_fetches(items: DataFrame) -> DataFrame:
-    """Each item id once, from its first valid fetch; ties go to the smallest
-    type, author and time, with NULL last."""
-    i = with_item(items, out="_i")
-    by, time = F.col("_i.by"), F.col("_i.time")
-    fetch = F.struct("fetched_at", F.col("_i.type").alias("type"), by.isNull().alias("no_by"), by.alias("by"),
-                     time.isNull().alias("no_time"), time.alias("time"))
-    first = i.groupBy(F.col("_i.id").alias("id")).agg(F.min(F.when(F.col("_i.reason").isNull(), fetch)).alias("_f"))
-    return first.where(F.col("_f").isNotNull()).select("id", "_f.fetched_at", "_f.type", "_f.by", "_f.time")
+def known_items(items: DataFrame) -> DataFrame:
+    """Streaming ``id, fetched_at, type, by, parent, time``: each id once, from its first valid
+    fetch (of several at one time, the one with the greatest payload)."""
+    def first(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best, known = None, state.exists
+        for fetches in frames:
+            if not known:
+                best = pd.concat([best, fetches]).sort_values(["fetched_at", "payload"], ascending=[True, False]).head(1)
+        if best is not None:
+            state.update((True,))
+            yield best.drop(columns="payload")
+
+    # Numbers travel as text: pandas would round large ones where others are NULL.
+    i = with_item(items, out="_i").where("_i.reason IS NULL").select(
+        "_i.id", "fetched_at", "_i.type", "_i.by", F.col("_i.parent").cast("string").alias("parent"),
+        F.col("_i.time").cast("string").alias("time"), "payload")
+    found = i.groupBy("id").applyInPandasWithState(first, KNOWN_ITEM, "known boolean", "append", GroupStateTimeout.NoTimeout)
+    return found.withColumns({c: F.col(c).cast("long") for c in ("parent", "time")})
 
 
 def _hour(seconds: F.Column) -> F.Column:
@@ -61,19 +97,37 @@ def author_partials(known: DataFrame) -> DataFrame:
         F.min(t).alias("first_time"), F.max(t).alias("last_time"))
 
 
-def start_aggregate(items: DataFrame, partials, sink: str, known: str, checkpoint: str,
+def start_aggregate(items: DataFrame, partials, sink: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Stream new items into per-batch partial aggregates stored at ``sink``; the
-    ids counted so far are stored at ``known``."""
-    spark = items.sparkSession
-    spark.createDataFrame([], "id long").write.mode("overwrite").parquet(join_path(known, "batch_id=-1"))
+    """Stream new items into per-batch partial aggregates stored at ``sink``."""
+    with disk_state(items.sparkSession):
+        return write_batches(known_items(items), {sink: partials}, checkpoint, trigger or {"availableNow": True})
+
+
+def start_known_items(items: DataFrame, known: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append every item to ``known`` when it is first fetched."""
+    with disk_state(items.sparkSession):
+        return write_stream(known_items(items), known, checkpoint, trigger=trigger)
+
+
+def replies(known: DataFrame) -> DataFrame:
+    """Each comment in ``known`` with the item it answers, whichever of the two comes first."""
+    c, p = known.where("type = 'comment'").alias("c"), known.alias("p")
+    seconds = lambda side: F.nullif(F.col(f"{side}.time"), F.lit(0))
+    return c.join(p, F.col("c.parent") == F.col("p.id")).select(
+        F.col("c.id").alias("comment_id"), F.col("p.id").alias("parent_id"), F.col("p.type").alias("parent_type"),
+        F.nullif("c.by", F.lit("")).alias("replier"), F.nullif("p.by", F.lit("")).alias("recipient"),
+        (seconds("c") - seconds("p")).alias("delay_seconds"), F.greatest("c.fetched_at", "p.fetched_at").alias("matched_at"))
+
 
-    def new_items(batch: DataFrame, batch_id: int) -> DataFrame:
-        earlier = spark.read.schema("id long, batch_id long").parquet(known).where(F.col("batch_id") < batch_id)
-        return first_fetches(batch).join(earlier.select("id"), "id", "left_anti")
+def start_replies(spark: SparkSession, known: str, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append each reply to ``sink`` as soon as both of its items are in ``known``.
 
-    return write_batches(items, {known: lambda new: new.select("id"), sink: partials}, checkpoint,
-                         trigger or {"availableNow": True}, prepare=new_items)
+    Both sides of the join wait in a state store on disk; none is ever given up.
+    """
+    stream = spark.readStream.schema(spark.read.parquet(known).schema).parquet(known)
+    with disk_state(spark):
+        return write_stream(replies(stream), sink, checkpoint, trigger=trigger)
 
 
 def hourly_type_counts(spark: SparkSession, sink: str) -> DataFrame:

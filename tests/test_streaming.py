@@ -36,7 +36,7 @@ def test_cursor_survives_restart_and_start_positions(spark):
 
 
 def test_items_count_once_across_restarts(spark, tmp_path):
-    landing, ckpt, sink, known = (str(tmp_path / n) for n in ("landing", "ckpt", "sink", "known"))
+    landing, ckpt, sink = (str(tmp_path / n) for n in ("landing", "ckpt", "sink"))
 
     def fetch(minute, item_id, payload):
         row = {"item_id": item_id, "fetched_at": T0 + datetime.timedelta(minutes=minute), "status": "ok", "payload": payload}
@@ -49,11 +49,29 @@ def test_items_count_once_across_restarts(spark, tmp_path):
                [fetch(5, 1, '{"id":1,"type":"story","by":"bob","time":10}'), fetch(5, 2, '{"id":2,"type":"comment","by":"bob","time":7200}')]]
     for rows in batches:
         spark.createDataFrame(rows, FEED_ITEMS).coalesce(1).write.mode("append").parquet(landing)
-        its.start_aggregate(its.read_item_stream(spark, landing), its.author_partials, sink, known, ckpt).awaitTermination()
+        its.start_aggregate(its.read_item_stream(spark, landing), its.author_partials, sink, ckpt).awaitTermination()
     got = {r.author: (r["items"], r.stories, r.comments) for r in its.author_activity(spark, sink).collect()}
     assert got == {"ann": (1, 0, 0), "bob": (1, 0, 1)}
 
 
+def test_replies_match_in_either_order(spark, tmp_path):
+    landing, known, sink = (str(tmp_path / n) for n in ("landing", "known", "sink"))
+    fields = spark.createDataFrame([], FEED_ITEMS).schema.fields
+    # Made-up items: a comment before its parent, a second fetch that names another parent, a reply to oneself.
+    batches = [[(2, '{"id":2,"type":"comment","by":"bob","parent":1,"time":50}'), (4, '{"id":4,"type":"job"}')],
+               [(2, '{"id":2,"type":"comment","by":"bob","parent":4}'), (1, '{"id":1,"type":"story","by":"","time":60}')],
+               [(3, '{"id":3,"type":"comment","by":"bob","parent":2}'), (5, '{"id":5,"type":"comment","parent":99}')]]
+    for minute, rows in enumerate(batches):
+        made = [{"item_id": i, "fetched_at": T0 + datetime.timedelta(minutes=minute), "status": "ok", "payload": p} for i, p in rows]
+        spark.createDataFrame([tuple(r[f.name] for f in fields) for r in made], FEED_ITEMS).coalesce(1) \
+             .write.mode("append").parquet(landing)
+        its.start_known_items(its.read_item_stream(spark, landing), known, str(tmp_path / "a"), {"availableNow": True}).awaitTermination()
+        its.start_replies(spark, known, sink, str(tmp_path / "b"), {"availableNow": True}).awaitTermination()
+    at = lambda m: T0 + datetime.timedelta(minutes=m)
+    assert sorted(tuple(r) for r in spark.read.parquet(sink).collect()) == [
+        (2, 1, "story", "bob", None, -10, at(1)), (3, 2, "comment", "bob", "bob", None, at(2))]
+
+
 def test_a_batch_reads_only_its_own_fetches(spark, tmp_path, sf_small):
     items = spark.read.parquet(sf_small + "/feed_items.parquet")
     low = items.agg({"item_id": "min"}).first()[0]
