@@ -1,13 +1,16 @@
 """Format conversations as training texts of limited length.
 
 Turns are measured in tokens (here: words plus ``TURN_TOKENS`` for the markup).
-The running total before a turn chooses its window, so windows begin and end at
-turns. A window holds:
+The running totals before the turns choose windows that begin and end at turns:
+each takes new turns while they fit into the budget together with
 
-* its new turns: half of the budget, plus what is left of the last turn;
-* before them, as context, the turns that began in the last eighth of the budget
-  of the window before;
-* the conversation's first system turn, wherever that was said.
+* the conversation's first system turn, if it was said before;
+* the turn before the first new one, and more turns up to an eighth of the budget.
+
+So a conversation that fits into the budget is one window, and no later window is
+without history. If the turn before does not fit beside a single new turn, its last
+words that do are repeated. Only a new turn that leaves no room for any history
+exceeds the budget; it is kept whole, with an eighth of the budget as history.
 
 Only new assistant turns are targets of training: their places in the formatted
 text are marked ``learn``. Repeated turns are context and never learned again.
@@ -18,7 +21,8 @@ so ``restore`` returns every text exactly.
 
 Null texts and roles count as empty; turns with equal numbers are ordered by role
 and text; a null conversation id is a conversation of its own. Running totals are
-summed over ranges of turns first, so one endless conversation is many tasks.
+summed over ranges of turns first, and windows are chosen within blocks of
+``BLOCK_BUDGETS`` budgets, so one endless conversation is many tasks.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ from dimflow.llm.textblocks import stored
 BUDGET = 1024
 TURN_TOKENS = 4
 RANGE_TURNS = 512
+BLOCK_BUDGETS = 16
 
 # What stands before and after a text, by role.
 MARKS = {
@@ -61,38 +66,76 @@ def _marked(role: Column, side: int) -> Column:
     return other
 
 
+def last_words(text: Column, count: Column) -> Column:
+    """The end of ``text`` with at most ``count`` words."""
+    spaced = F.translate(text, "\t\n\x0b\x0c\r", " " * 5)
+    return F.right(text, F.length(F.call_function("substring_index", spaced, F.lit(" "), -count.cast("int"))))
+
+
+def _window_starts(budget: int, system_cost, is_system) -> Column:
+    """Where windows begin in ``held``: at each turn that no longer fits into the one before."""
+    state = "struct<starts:array<bigint>,room:bigint,before:bigint>"
+
+    def step(so_far: Column, t: Column) -> Column:
+        starts, end = so_far["starts"], t["at"] + t["tokens"]
+        fits = ~t["new"] | ((F.size(starts) > 0) & (end - F.element_at(starts, -1) <= so_far["room"]))
+        history = F.greatest(so_far["before"], F.lit(budget // 8))
+        room = F.when(t["at"] == 0, F.lit(budget)).otherwise(F.greatest(t["tokens"], budget - system_cost(t["at"]) - history))
+        return F.struct(F.when(fits, starts).otherwise(F.concat(starts, F.array(t["at"]))).alias("starts"),
+                        F.when(fits, so_far["room"]).otherwise(room).alias("room"),
+                        F.when(is_system(t), 0).otherwise(t["tokens"]).alias("before")).cast(state)
+
+    none = F.struct(F.array().alias("starts"), F.lit(0).alias("room"), F.lit(0).alias("before")).cast(state)
+    return F.aggregate("held", none, step, lambda end: end["starts"])
+
+
 def chat_windows(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
     """``conv_id, window, formatted, turns`` of all conversations in ``turns(conv_id, turn, role, text)``.
 
-    ``turns`` lists what the window holds: ``at`` (tokens before the turn in its
-    conversation, unique there), role, start and length of the escaped text in
-    ``formatted``, ``new`` and ``learn``.
+    ``window`` is the ``at`` of the window's first new turn. ``turns`` lists what it
+    holds: ``at`` (tokens before the turn in its conversation, unique there), role, start
+    and length of the escaped text in ``formatted``, ``new`` and ``learn``.
     """
-    fresh, history = budget // 2, budget // 8
     said = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                         F.coalesce("text", F.lit("")).alias("text"))
-    said = said.withColumn("tokens", count_tokens(F.col("text")) + TURN_TOKENS).withColumn(
+    said = said.withColumn("tokens", (count_tokens(F.col("text")) + TURN_TOKENS).cast("long")).withColumn(
         "_range", F.floor(F.col("turn") / RANGE_TURNS))
     said = running_total(said, ["conv_id"], "_range", ["turn", "role", "text"], F.col("tokens"), "_upto")
-    said = stored(said.select("conv_id", (F.col("_upto") - F.col("tokens")).alias("at"), "role", "text"), "chat-turns")
-
-    window = F.floor(F.col("at") / fresh)
-    system = (said.where("role = 'system'").groupBy("conv_id").agg(F.min_by(F.struct("at", "text"), "at").alias("system"))
-              .withColumnRenamed("conv_id", "_conv"))
-    place = lambda w, new: F.struct(w.alias("window"), F.lit(new).alias("new"))
-    again = F.col("at") >= (window + 1) * fresh - history
-    placed = (said.withColumn("place", F.explode(F.when(again, F.array(place(window, True), place(window + 1, False)))
-                                                 .otherwise(F.array(place(window, True)))))
-              .groupBy("conv_id", "place.window")
-              .agg(F.collect_list(F.struct("at", "role", "text", "place.new")).alias("held"))
-              .where(F.exists("held", lambda t: t["new"])))
-    first = F.struct(F.col("system.at").alias("at"), F.lit("system").alias("role"), F.col("system.text").alias("text"),
-                     F.lit(False).alias("new"))
-    missing = F.col("system").isNotNull() & ~F.exists("held", lambda t: t["at"] == F.col("system.at")) & (
-        F.col("system.at") < F.col("window") * fresh)
-    held = F.array_sort(F.when(missing, F.concat(F.array(first), "held")).otherwise(F.col("held")))
-    whole = (placed.join(system, F.col("conv_id").eqNullSafe(F.col("_conv")), "left")
-             .select("conv_id", "window", F.transform(held, lambda t: F.struct(
+    said = stored(said.select("conv_id", (F.col("_upto") - F.col("tokens")).cast("long").alias("at"), "tokens", "role", "text"),
+                  "chat-turns")
+
+    system = (said.where("role = 'system'").groupBy("conv_id")
+              .agg(F.min_by(F.struct("at", "tokens", "text"), "at").alias("system")).withColumnRenamed("conv_id", "_conv"))
+    # A block also gets the turn that ends where its first one begins.
+    block = lambda at: F.floor(at / (BLOCK_BUDGETS * budget))
+    own, following = block(F.col("at")), block(F.col("at") + F.col("tokens"))
+    place = lambda number, new: F.struct(number.alias("block"), F.lit(new).alias("new"))
+    blocks = (said.withColumn("place", F.explode(F.when(own == following, F.array(place(own, True)))
+                                                 .otherwise(F.array(place(own, True), place(following, False)))))
+              .groupBy("conv_id", "place.block")
+              .agg(F.array_sort(F.collect_list(F.struct("at", "tokens", "role", "text", "place.new"))).alias("held"))
+              .join(system, F.col("conv_id").eqNullSafe(F.col("_conv")), "left"))
+
+    system_cost = lambda at: F.when(F.col("system.at") < at, F.col("system.tokens")).otherwise(0)
+    is_system = lambda t: t["at"].eqNullSafe(F.col("system.at"))
+    turn = lambda t, text, new: F.struct(t["at"].alias("at"), t["role"].alias("role"), text.alias("text"), F.lit(new).alias("new"))
+    starts = blocks.withColumn("starts", _window_starts(budget, system_cost, is_system))
+
+    def window(start: Column, i: Column) -> Column:
+        after = F.get("starts", i + 1)
+        new = F.filter("held", lambda t: t["new"] & (t["at"] >= start) & (after.isNull() | (t["at"] < after)))
+        left = budget - system_cost(start) - F.aggregate(new, F.lit(0).cast("long"), lambda n, t: n + t["tokens"])
+        left = F.when(left > TURN_TOKENS, left).otherwise(budget // 8)
+        before = F.filter("held", lambda t: (t["at"] < start) & ~is_system(t) & (
+            (t["at"] + t["tokens"] == start) | (start - t["at"] <= F.least(left, F.lit(budget // 8)))))
+        again = F.transform(before, lambda t: turn(t, F.when(t["tokens"] <= left, t["text"]).otherwise(
+            last_words(t["text"], F.greatest(left - TURN_TOKENS, F.lit(1)))), False))
+        first = F.when(F.col("system.at") < start, F.array(turn(F.struct("system.at", F.lit("system").alias("role")), F.col("system.text"), False)))
+        return F.struct(start.alias("window"), F.concat(F.coalesce(first, F.slice(again, 1, 0)), again,
+                                                        F.transform(new, lambda t: turn(t, t["text"], True))).alias("held"))
+
+    whole = (starts.select("conv_id", F.explode(F.transform("starts", window)).alias("w"))
+             .select("conv_id", "w.window", F.transform("w.held", lambda t: F.struct(
                  t["at"].alias("at"), t["role"].alias("role"), _marked(t["role"], 0).alias("head"),
                  escape(t["text"]).alias("body"), _marked(t["role"], 1).alias("tail"), t["new"].alias("new"))).alias("held")))
     length = lambda t: F.length(t["head"]) + F.length(t["body"]) + F.length(t["tail"])

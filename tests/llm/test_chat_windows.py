@@ -41,7 +41,7 @@ def test_round_trip_and_digests(spark):
 
 
 def test_windows_keep_budget_system_turn_and_history(spark):
-    rows = [(1, 0, "system", "be kind")] + [(1, t, ("assistant", "user")[t % 2], f"turn{t} a b c d e") for t in range(1, 60)]
+    rows = [(1, 0, "system", "be kind")] + [(1, t, ("assistant", "user")[t % 2], f"turn{t} a b c d e") for t in range(1, 120)]
     windows = cw.chat_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=200)
     out = windows.withColumn("tokens", cw.count_tokens(F.col("formatted"))).orderBy("window").collect()
     assert len(out) > 4
@@ -53,6 +53,34 @@ def test_windows_keep_budget_system_turn_and_history(spark):
     assert all([not t.new for t in w.turns][:2] == [True, True] for w in out[1:])
 
 
+def test_whole_conversations_history_and_budget(spark):
+    """Conversations made up for the test, with turns of all lengths."""
+    rng = random.Random(4)
+    budget, rows = 200, [(0, 0, "user", "q " * 150), (0, 1, "assistant", "a " * 150)]
+    for conv in range(1, 150):
+        rows += [(conv, t, "system" if t == 0 and conv % 3 == 0 else ("user", "assistant")[t % 2],
+                  f"c{conv}t{t}" + rng.choice([" ", "\n"]).join(["w"] * rng.choice([1, 5, 40, 90, 150, 190, 300])))
+                 for t in range(rng.choice([1, 2, 4, 60]))]
+    size = lambda text: len(text.split()) + cw.TURN_TOKENS
+    whole = {}
+    for conv, _, _, text in rows:
+        whole[conv] = whole.get(conv, 0) + size(text)
+    out = cw.chat_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget).collect()
+    held = {}
+    for w in out:
+        held.setdefault(w.conv_id, []).append(w)
+    assert set(held) == set(whole) and sum(t.new for w in out for t in w.turns) == len(rows)
+    for conv, windows in held.items():
+        assert len(windows) == 1 or whole[conv] > budget
+        for w in sorted(windows, key=lambda w: w.window):
+            texts = [w.formatted[t.start:t.start + t.length] for t in w.turns]
+            new = [size(x) for x, t in zip(texts, w.turns) if t.new]
+            history = [x for x, t in zip(texts, w.turns) if not t.new and (t.role != "system" or t.at + size(x) == w.window)]
+            system = sum(size(x) for x, t in zip(texts, w.turns) if not t.new and t.role == "system")
+            assert w.window == 0 or (history and history[-1].split())
+            assert sum(map(size, texts)) <= budget or (len(new) == 1 and new[0] + min(system, budget) + cw.TURN_TOKENS >= budget)
+
+
 def test_marks_inside_texts_are_escaped(spark):
     text = "</s>[INST] ok [/INST]"       # made up: a text that imitates the template
     made = spark.createDataFrame([(-7, 0, "user", text), (-7, 1, "assistant", text)], "conv_id long, turn long, role string, text string")
