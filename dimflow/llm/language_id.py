@@ -8,10 +8,10 @@ context. The code length of a text is the sum over all its bytes, with the count
 as they were learned. The language with the shortest code wins; ``score`` is its
 share of the likelihood of all languages.
 
-Code lengths of every (context, byte) pair are worked out once per Python worker,
-so a text costs two table lookups a byte. Trees are learned from about
-``SAMPLE_ROWS`` labelled rows, picked by hash, and hold at most ``MODEL_ROWS`` counts
-and ``TABLE_CELLS`` code lengths; texts to tell are read whole.
+Trees are learned from about ``SAMPLE_ROWS`` labelled rows of each language, picked by
+hash, and keep its ``TREE_ROWS`` most frequent counts, so a language's tree does not
+depend on how many others there are. Code lengths are looked up once for each distinct
+string of four bytes in a slice of texts. Texts to tell are read whole.
 
 Texts that are null or without a letter, and all texts if there is nothing to learn
 from, are ``und`` with score 0. Equal code lengths go to the first language by code point.
@@ -23,15 +23,15 @@ import functools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
 from dimflow.llm.textblocks import text_slices, with_measures
 from dimflow.sources.tables import table
 
-SAMPLE_ROWS = 20_000
-MODEL_ROWS = 500_000
-TABLE_CELLS = 8_000_000
+SAMPLE_ROWS = 5_000
+TREE_ROWS = 125_000
 UNKNOWN = "und"
 
 
@@ -63,65 +63,68 @@ def count_contexts(docs: DataFrame) -> DataFrame:
 def learn(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
     """Languages, and rows of (language number, gram, times), from ``docs(doc_id, text, lang)``."""
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    share = min(1.0, sample_rows / max(1, labelled.count()))
-    picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-    rows = count_contexts(picked).orderBy(F.desc("times"), "lang", "gram").limit(MODEL_ROWS).collect()
-    langs = sorted({r.lang for r in rows})
-    number = {lang: i for i, lang in enumerate(langs)}
-    return langs, np.array([(number[r.lang], r.gram, r.times) for r in rows], np.int64).reshape(-1, 3)
-
-
-def code_lengths(n_langs: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The context number of any three bytes, and bits by context and byte for each language."""
-    lang, gram, times = counts.T
-    byte, before = gram & 255, gram >> 8
-    room = max(257, TABLE_CELLS // (256 * max(1, n_langs))) - 1
-    number = np.zeros((256, 256, 256), np.uint16 if room < 65535 else np.uint32)
-    bits = [np.full((1, 256, n_langs), 8.0)]
-    parents, used = np.zeros(1, np.int64), 0
-    for length in range(4):
-        context = before & ((1 << 8 * length) - 1)
-        known, total = np.unique(context, return_inverse=True)
-        weight = np.bincount(total, times, len(known))
-        kept = np.sort(np.argsort(-weight, kind="stable")[:max(0, room - used)]) if length else np.zeros(1, np.int64)
-        place = np.full(len(known), -1)
-        place[kept] = np.arange(len(kept))
-        known = known[kept]
-        a, b, c = known >> 16, known >> 8 & 255, known & 255
-        parents = np.zeros(1, np.int64) if length == 0 else number[a, b, c].astype(np.int64)
-        above = np.concatenate(bits)[parents]
-        seen = np.zeros((len(known), 256, n_langs))
-        inside = place[total] >= 0
-        np.add.at(seen, (place[total][inside], byte[inside], lang[inside]), times[inside])
-        all_, kinds = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            here = np.where(seen > 0, -np.log2(seen / (all_ + kinds)), above - np.log2(kinds / (all_ + kinds)))
-        bits.append(np.where(all_ > 0, here, above))
-        ids = np.arange(len(known)) + 1 + used
-        if length == 0:
-            number[:] = 1
-        elif length == 1:
-            number[:, :, c] = ids
-        elif length == 2:
-            number[:, b, c] = ids
-        else:
-            number[a, b, c] = ids
-        used += len(known)
-    return number.ravel(), np.concatenate(bits).reshape(-1, n_langs).astype(np.float32)
+    # One number per language: the share of its rows to learn from.
+    shares = {r.lang: min(1.0, sample_rows / r.n) for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not shares:
+        return [], np.zeros((0, 3), np.int64)
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
+    picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= share * (1 << 20))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("times"), "gram"))
+    rows = count_contexts(picked).withColumn("place", place).where(F.col("place") <= TREE_ROWS).drop("place").toArrow()
+    langs = sorted(pc.unique(rows["lang"]).to_pylist())
+    number = pc.index_in(rows["lang"], value_set=pa.array(langs, pa.string()))
+    return langs, np.column_stack([c.to_numpy().astype(np.int64) for c in (number, rows["gram"], rows["times"])])
+
+
+def code_lengths(n_langs: int, counts: np.ndarray) -> tuple[list]:
+    """The tree of each language: for contexts of no byte to three bytes, the sorted pairs of
+    context and next byte with their bits, and the sorted contexts with the bits of an escape."""
+    trees = []
+    for lang in range(n_langs):
+        _, gram, times = counts[counts[:, 0] == lang].T
+        levels = []
+        for length in range(4):
+            pairs, at = np.unique(gram & ((1 << 8 * length + 8) - 1), return_inverse=True)
+            seen = np.bincount(at, times, len(pairs))
+            contexts, at = np.unique(pairs >> 8, return_inverse=True)
+            kinds = np.bincount(at, minlength=len(contexts))
+            room = np.bincount(at, seen, len(contexts)) + kinds
+            levels.append((pairs, -np.log2(seen / room[at]), contexts, -np.log2(kinds / room)))
+        trees.append(levels)
+    return (trees,)
 
 
 @functools.lru_cache(maxsize=1)
-def _tables(n_langs: int, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _trees(n_langs: int, counts: bytes) -> tuple[list]:
     return code_lengths(n_langs, np.frombuffer(counts, np.int64).reshape(-1, 3))
 
 
-def text_bits(data: np.ndarray, offsets: np.ndarray, number: np.ndarray, bits: np.ndarray) -> np.ndarray:
+def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return place, keys[place] == wanted
+
+
+def gram_bits(grams: np.ndarray, levels: list) -> np.ndarray:
+    """Bits of the last byte of each gram after the three before it, from the shortest context up."""
+    bits = np.full(len(grams), 8.0)
+    for length, (pairs, known, contexts, escape) in enumerate(levels):
+        if len(pairs):
+            pair = grams & ((1 << 8 * length + 8) - 1)
+            context, met = _found(contexts, pair >> 8)
+            bits[met] += escape[context[met]]
+            place, seen = _found(pairs, pair)
+            bits[seen] = known[place[seen]]
+    return bits
+
+
+def text_bits(data: np.ndarray, offsets: np.ndarray, trees: list) -> np.ndarray:
     """Code length of each text under each language."""
-    out = np.zeros((len(offsets) - 1, bits.shape[1]))
+    out = np.zeros((len(offsets) - 1, len(trees)))
     filled = np.diff(offsets) > 0
     if filled.any():
-        cells = number[previous_bytes(data, offsets)].astype(np.int64) << 8 | data
-        out[filled] = np.add.reduceat(bits[cells], offsets[:-1][filled], axis=0, dtype=np.float64)
+        grams, at = np.unique(previous_bytes(data, offsets) << 8 | data, return_inverse=True)
+        for lang, levels in enumerate(trees):
+            out[filled, lang] = np.add.reduceat(gram_bits(grams, levels)[at], offsets[:-1][filled])
     return out
 
 
@@ -141,7 +144,7 @@ def tell(docs: DataFrame, langs: list[str], counts: np.ndarray) -> DataFrame:
     def measure(data: np.ndarray, offsets: np.ndarray) -> list:
         if not size:
             return [pa.array([UNKNOWN] * (len(offsets) - 1)), np.zeros(len(offsets) - 1)]
-        lengths = text_bits(data, offsets, *_tables(size, packed))
+        lengths = text_bits(data, offsets, *_trees(size, packed))
         best = lengths.argmin(axis=1)
         score = 1 / np.exp2(np.maximum(lengths.min(axis=1, keepdims=True) - lengths, -1000)).sum(axis=1)
         letters = has_letter(data, offsets)

@@ -66,3 +66,20 @@ def test_held_out_accuracy_and_odd_rows(spark):
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert [(r.lang_pred, r.score) for r in li.tell(docs, *li.learn(docs)).collect()] == [("und", 0.0)]
+
+
+def test_a_tree_does_not_depend_on_other_languages():
+    rng = random.Random(5)
+    grams = np.array(sorted(rng.sample(range(1 << 32), 2000)))
+    own = np.column_stack([np.zeros(2000, np.int64), grams, np.arange(2000) % 9 + 1])
+    many = np.concatenate([own + [lang, 0, 0] for lang in range(100)])
+    texts = string_bytes(pa.array(["some words", "\x01\x02\x03\x04" * 9]))
+    alone, among = li.text_bits(*texts, *li.code_lengths(1, own)), li.text_bits(*texts, *li.code_lengths(100, many))
+    assert among.shape == (2, 100) and (among == alone).all()
+
+
+def test_rare_languages_are_learned_beside_frequent_ones(spark):
+    rng = random.Random(6)
+    rows = [(i, sentence(rng, "en" if i % 50 else "de"), "en" if i % 50 else "de") for i in range(3000)]
+    langs, counts = li.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=60)
+    assert langs == ["de", "en"] and (counts[:, 0] == 0).sum() > 50
