@@ -4,6 +4,7 @@ import datetime
 import os
 import tempfile
 
+from dimflow.functions.items import END_MARK
 from dimflow.schemas import FEED_ITEMS, FEED_POLLS
 from dimflow.streaming import feed_stream as fs
 from dimflow.streaming import item_stream as its
@@ -78,3 +79,11 @@ def test_a_batch_reads_only_its_own_fetches(spark, tmp_path, sf_small):
     ids = spark.createDataFrame([(0, low), (0, low + 1)], "shard int, item_id long")
     plan = fs.fetch_batch(ids, items)._jdf.queryExecution().executedPlan().toString()
     assert f"GreaterThanOrEqual(item_id,{low})" in plan and f"LessThanOrEqual(item_id,{low + 1})" in plan
+
+
+def test_payloads_are_parsed_once_per_fetch(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame([], FEED_ITEMS).write.parquet(landing)
+    known = its.known_items(spark.read.schema(FEED_ITEMS).parquet(landing))
+    # The parsing compares with its end mark once, and appends it once.
+    assert known._jdf.queryExecution().optimizedPlan().toString().count(END_MARK) <= 2
