@@ -62,3 +62,13 @@ def test_dimension_operators_aggregate_facts_before_they_cluster_by_actor(spark)
         assert _exchanges(cu.snapshot_step(states, facts, 2016)[0]) == 3
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_a_step_from_stored_snapshots_does_not_compare_film_arrays(spark, sf_small):
+    from dimflow.operators import cumulative as cu
+    states = dimension.states(spark, sf_small).dropDuplicates(["actorid", "current_year"])
+    facts = dimension.facts(spark, sf_small)
+    step, refused = cu.snapshot_step(states, facts, 2016, unique_prev=True)
+    # Two windows and a distinct step would each hold the largest array again.
+    assert "Window" not in _plan(step) and refused.isEmpty()
+    assert step.exceptAll(cu.snapshot_step(states, facts, 2016)[0]).isEmpty()
