@@ -72,3 +72,15 @@ def test_a_step_from_stored_snapshots_does_not_compare_film_arrays(spark, sf_sma
     # Two windows and a distinct step would each hold the largest array again.
     assert "Window" not in _plan(step) and refused.isEmpty()
     assert step.exceptAll(cu.snapshot_step(states, facts, 2016)[0]).isEmpty()
+
+
+def test_a_store_by_period_does_not_sort_its_rows(spark, tmp_path):
+    from dimflow.sources import tables
+    spark.sql(f"CREATE TABLE by_period (id LONG, period LONG) USING parquet PARTITIONED BY (period) LOCATION '{tmp_path}/table'")
+    insert = "EXPLAIN INSERT INTO by_period SELECT id, id % 5 FROM range(50)"
+    assert "Sort" in spark.sql(insert).first()[0]
+    with tables.open_files(spark, tables.OPEN_FILES):
+        assert "Sort" not in spark.sql(insert).first()[0]
+    assert "Sort" in spark.sql(insert).first()[0]
+    tables.store_partitions(spark.range(50).selectExpr("id", "id % 5 AS period"), str(tmp_path / "stored"), "period")
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "stored")).collect())) == [(i, i % 5) for i in range(50)]
