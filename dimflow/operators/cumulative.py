@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from dimflow.functions.ratings import classify_rating, classify_sum, tenths
+from dimflow.operators.joins import shuffle_partitions
 from dimflow.operators.rows import flag_conflicts
 from dimflow.schemas import FILMS, SNAPSHOT_COLUMNS
 
@@ -38,6 +39,8 @@ class CumulativeSpec:
 
 
 DEFAULT = CumulativeSpec()
+# Facts of one key and period that one task joins with the key's snapshot rows.
+FACTS_A_TASK = 1000
 
 
 def _item(spec: CumulativeSpec, sort_first: bool) -> Column:
@@ -114,12 +117,12 @@ def snapshot_step(prev: DataFrame, facts: DataFrame, period: int, spec: Cumulati
     ``prev`` count once; keys with several ``prev`` rows are quarantined: they
     get no row and are returned as the second frame. One full outer join on
     the key, one-to-one because facts are rolled up per key first.
-    """
-    key = spec.key
 
     With ``unique_prev`` the caller states that ``prev`` has one row per key and
     period, as every stored result of this step has. Rows are then not compared, so
     an item array of millions of items is not held several times over.
+    """
+    key = spec.key
     before = prev.where(F.col(spec.snapshot_period) == period - 1)
     flagged = before.withColumn("_conflict", F.lit(False)) if unique_prev else flag_snapshot_conflicts(before, spec)
     quarantined = flagged.where("_conflict").select(key).distinct()
@@ -149,6 +152,10 @@ def snapshot_step_literal(prev: DataFrame, facts: DataFrame, period: int,
 
     Every (prev row, fact) pair of a key gives one row, classified by that
     fact's rating alone; the old item ID wins. Repeats on either side multiply.
+
+    A key's facts times its items so far can be far more than the input. So facts are
+    the side that a task reads row by row, and those of a key with more than
+    ``FACTS_A_TASK`` are dealt over several tasks, each with a copy of the key's rows.
     """
     key = spec.key
     p = prev.where(F.col(spec.snapshot_period) == period - 1).select(
@@ -158,7 +165,16 @@ def snapshot_step_literal(prev: DataFrame, facts: DataFrame, period: int,
         key, F.col(spec.item_id).alias("f_filmid"), F.col(spec.title).alias("f_film"),
         F.col(spec.votes).alias("f_votes"), F.col(spec.rating).alias("f_rating"),
         F.lit(True).alias("f_present"))
-    j = p.join(f, key, "full")
+    many = f.groupBy(key).count().where(F.col("count") > FACTS_A_TASK)
+    shares = F.broadcast(many.select(key, F.ceil(F.col("count") / FACTS_A_TASK).cast("int").alias("_shares")))
+    share = F.coalesce(F.pmod(F.xxhash64(*f.columns), "_shares").cast("int"), F.lit(0))
+    dealt = f.join(shares, key, "left").withColumn("_share", share).drop("_shares")
+    copies = p.join(shares, key, "left").withColumn(
+        "_share", F.explode(F.sequence(F.lit(0), F.coalesce("_shares", F.lit(1)) - 1))).drop("_shares")
+    without_facts = p.join(f.select(key), key, "left_anti")
+    # A fixed number of tasks: by the size of its input, the join would get few.
+    dealt, copies = (side.repartition(shuffle_partitions(p), key, "_share") for side in (dealt, copies))
+    j = dealt.join(copies, [key, "_share"], "left").unionByName(without_facts, allowMissingColumns=True)
     active = F.coalesce(F.col("f_present") & F.col("f_film").isNotNull(), F.lit(False))
     item = F.struct(F.col("f_film").alias("film"), F.col("f_votes").alias("votes"),
                     F.col("f_rating").alias("rating"), F.col("f_filmid").alias("filmid"))

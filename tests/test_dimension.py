@@ -129,3 +129,12 @@ def test_arrays_that_differ_only_by_nulls_conflict(spark):
                                "films array<struct<film:string,votes:int,rating:float,filmid:string>>, is_active boolean")
     history, quarantined = scd.scd2_backfill(df, 2020)
     assert sorted(r.actorid for r in quarantined.collect()) == ["a", "b"] and [r.actorid for r in history.collect()] == ["c"]
+
+
+def test_literal_step_deals_the_facts_of_a_key_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cu, "FACTS_A_TASK", 5)
+    facts = spark.createDataFrame([("a", f"t{i}", "F", 2020, 1, 8.5) for i in range(40)] + [("b", "t1", None, 2020, 1, 8.5)], ACTOR_FILMS)
+    old = [("a", "t0", 2019, "good", [], True), ("a", "t0", 2019, "bad", [], True), ("c", "t2", 2019, "star", [], False)]
+    out = cu.snapshot_step_literal(spark.createDataFrame(old, SNAPSHOT), facts, 2020)
+    assert out.groupBy("actorid").count().orderBy("actorid").collect() == [("a", 80), ("b", 1), ("c", 1)]
+    assert out.where("actorid = 'a'").select(F.spark_partition_id()).distinct().count() > 1
