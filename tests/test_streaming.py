@@ -87,3 +87,11 @@ def test_payloads_are_parsed_once_per_fetch(spark, tmp_path):
     known = its.known_items(spark.read.schema(FEED_ITEMS).parquet(landing))
     # The parsing compares with its end mark once, and appends it once.
     assert known._jdf.queryExecution().optimizedPlan().toString().count(END_MARK) <= 2
+
+
+def test_payloads_of_one_file_are_typed_by_several_tasks(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame([], FEED_ITEMS).write.parquet(landing)
+    plan = its.known_items(spark.read.schema(FEED_ITEMS).parquet(landing))._jdf.queryExecution().optimizedPlan().toString()
+    # The plan reads upwards: fetches are dealt by item before anything parses them.
+    assert plan.rindex("RepartitionByExpression [item_id") > plan.rindex(END_MARK)
