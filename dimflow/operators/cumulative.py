@@ -199,11 +199,14 @@ def snapshot_range(facts: DataFrame, first: int, last: int,
     is expanded over the periods up to the key's next fact period (those
     periods are inactive copies). One row per key and period from the key's
     first fact period through ``last``. Without ``films`` the rows hold only how
-    many items there are so far, in ``n_films``.
+    many items there are so far, in ``n_films``; small roll-up rows then become many
+    snapshot rows, so they are dealt over a fixed number of tasks, not by their size.
     """
     key, per = spec.key, spec.period
     facts = facts.where(F.col(per).between(first, last))
     r = yearly_rollup(facts, spec, films)
+    if not films:
+        r = r.repartition(shuffle_partitions(r), key)
     w = Window.partitionBy(key).orderBy(per)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     active = F.col("n_titled") > 0

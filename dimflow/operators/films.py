@@ -12,8 +12,27 @@ def film_records(credits: DataFrame) -> DataFrame:
 
     Each field takes the value that most of the film's distinct credits carry (the
     smallest of several), so a record can combine fields of different credits.
-    ``conflicts`` names the fields with more than one value.
+    ``conflicts`` names the fields with more than one value. Values are counted only for
+    films with conflicts: in all others, each field has one value at most.
     """
+    # Credits of one actor are folded first, so that actors need no distinct count.
+    by_actor = credits.repartition("filmid").groupBy("filmid", "actorid").agg(
+        *[f(c).alias(f"{end}_{c}") for c in SETTLED for end, f in (("low", F.min), ("high", F.max))])
+    found = by_actor.groupBy("filmid").agg(
+        *[f(f"{end}_{c}").alias(f"{end}_{c}") for c in SETTLED for end, f in (("low", F.min), ("high", F.max))],
+        F.count("actorid").alias("actors"))
+    settled = F.lit(True)
+    for c in SETTLED:
+        settled = settled & F.col(f"low_{c}").eqNullSafe(F.col(f"high_{c}"))
+    plain = found.where(settled).select("filmid", *[F.col(f"low_{c}").alias(c) for c in SETTLED], "actors",
+                                        F.array().cast("array<string>").alias("conflicts"))
+    unsettled = found.where(~settled).select(F.col("filmid").alias("_unsettled"))
+    return plain.unionByName(counted_records(
+        credits.join(unsettled, F.col("filmid").eqNullSafe(F.col("_unsettled")), "left_semi")))
+
+
+def counted_records(credits: DataFrame) -> DataFrame:
+    """The records of ``film_records``, with the values of every field counted."""
     settled = [F.mode(c, True).alias(c) for c in SETTLED]
     differs = F.array(*[F.when(F.min(c) < F.max(c), F.lit(c)) for c in sorted(SETTLED)])
     distinct = credits.select("actorid", "filmid", *SETTLED).distinct()

@@ -47,7 +47,7 @@ def load_star(credits: DataFrame, as_of: int, target: str, before: str | None =
     """
     spark = credits.sparkSession
     snapshots = cu.snapshot_range(credits, FIRST_YEAR, as_of, films=False)
-    history, _ = scd.scd2_backfill(snapshots, as_of)
+    history, _ = scd.scd2_backfill(snapshots, as_of, unique=True)
     dimensions = {"films": (fm.film_records(credits), ["filmid"], "film_key"),
                   "actors": (history, ["actorid", "start_date"], "actor_key")}
     for name, (rows, by, key) in dimensions.items():

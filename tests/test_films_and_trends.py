@@ -56,3 +56,14 @@ def test_rises_compare_with_the_calendar_day_before(spark):
     day = lambda d: datetime.date(2024, 3, d)
     assert [tuple(r) for r in got] == [(day(1), 1, "rain", 1, 0.5, 0.5), (day(1), 2, "sun", 1, 0.5, 0.5),
                                        (day(2), 1, "rain", 1, 1.0, 0.5), (day(4), 1, "rain", 1, 1.0, 1.0)]
+
+
+def test_values_are_counted_only_for_films_with_conflicts(spark, tmp_path):
+    rows = [("a", "f", "A", 2001, None, 5.0), ("b", "f", "A", 2001, 7, 5.0), ("b", "f", "A", 2001, 7, None),
+            (None, "f", None, 2001, 7, 5.0), ("a", None, "X", 2001, 1, 1.0), ("b", None, "Y", 2001, 1, 1.0),
+            ("c", None, "Y", 2001, 1, 1.0)]
+    credits = spark.createDataFrame(rows, CREDIT)
+    got = {r.filmid: tuple(r)[1:] for r in fm.film_records(credits).collect()}
+    assert got == {"f": ("A", 2001, 7, 5.0, 2, []), None: ("Y", 2001, 1, 1.0, 3, ["film"])}
+    plan = fm.film_records(credits)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan.split("mode(")[-1]
