@@ -74,6 +74,15 @@ def test_a_step_from_stored_snapshots_does_not_compare_film_arrays(spark, sf_sma
     assert step.exceptAll(cu.snapshot_step(states, facts, 2016)[0]).isEmpty()
 
 
+def test_history_of_built_snapshots_spreads_rows_and_does_not_compare_them(spark, sf_small):
+    from dimflow.operators import cumulative as cu
+    from dimflow.operators import scd
+    snapshots = cu.snapshot_range(dimension.facts(spark, sf_small), 2000, 2023, films=False)
+    history, refused = scd.scd2_backfill(snapshots, 2023, unique=True)
+    assert "REPARTITION_BY_NUM" in _plan(history) and "_many" not in _plan(history) and refused.isEmpty()
+    assert history.exceptAll(scd.scd2_backfill(snapshots, 2023)[0]).isEmpty()
+
+
 def test_a_store_by_period_does_not_sort_its_rows(spark, tmp_path):
     from dimflow.sources import tables
     spark.sql(f"CREATE TABLE by_period (id LONG, period LONG) USING parquet PARTITIONED BY (period) LOCATION '{tmp_path}/table'")
