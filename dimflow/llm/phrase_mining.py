@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +36,11 @@ LEAST_COUNT = 10
 REPORTED = 2000
 # A phrase inside a longer one leaves if the longer one has this share of its occurrences.
 INSIDE_PERCENT = 50
-# Text per prefix range, and phrases that a task gathers before it sends them on.
-RANGE_BYTES = 32 << 20
-GATHERED = 4_000_000
-SLICE_BYTES = 4 << 20
+# Text per prefix range, and phrases that a task gathers before it sends them on. Every core
+# holds one of each at a time, and its process keeps that memory, so both are small.
+RANGE_BYTES = 8 << 20
+GATHERED = 1_000_000
+SLICE_BYTES = 1 << 20
 # Parts of a language that are ranked on their own first.
 RANKED_PARTS = 256
 
@@ -67,32 +69,34 @@ def state_ranges(automaton: PhraseAutomaton, side: int) -> list[np.ndarray]:
     return [(h % np.uint64(side * side)).astype(np.int64) for h in automaton.part_hashes()]
 
 
+def gathered_phrases(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[tuple[str, PhraseAutomaton]]:
+    """The phrases of all texts by language, in automata sent on as soon as they count over ``most`` phrases."""
+    gathered: dict[str, list[PhraseAutomaton]] = defaultdict(list)
+    held = 0
+    for batch in batches:
+        for lang in pc.unique(batch.column("lang")).to_pylist():
+            rows = batch.filter(pc.equal(batch.column("lang"), lang))
+            for _, data, offsets in text_slices(iter([rows]), "text", SLICE_BYTES):
+                gathered[lang].append(PhraseAutomaton.of_sequence(*phrase_words(data, offsets), LONGEST))
+                held += gathered[lang][-1].states()
+                if held > most:
+                    while gathered:
+                        known, automata = gathered.popitem()
+                        yield known, PhraseAutomaton.union(automata)
+                    held = 0
+    for lang, automata in gathered.items():
+        yield lang, PhraseAutomaton.union(automata)
+
+
 def counted_phrases(texts: DataFrame, side: int, least: int) -> DataFrame:
     """One automaton per language and prefix range with all phrases that occur ``least`` times."""
     cut = "lang string, prefix int, shard int, automaton binary"
 
     def count(batches):
-        gathered: dict[str, list[PhraseAutomaton]] = defaultdict(list)
-        held, shard = 0, TaskContext.get().partitionId() % side
-
-        def send():
-            for lang, automata in gathered.items():
-                whole = PhraseAutomaton.union(automata)
-                cuts = whole.split([r // side for r in state_ranges(whole, side)], side)
-                for prefix, part in cuts:
-                    yield row(lang, prefix, shard, part)
-            gathered.clear()
-
-        for batch in batches:
-            for lang in pc.unique(batch.column("lang")).to_pylist():
-                rows = batch.filter(pc.equal(batch.column("lang"), lang))
-                for _, data, offsets in text_slices(iter([rows]), "text", SLICE_BYTES):
-                    gathered[lang].append(PhraseAutomaton.of_sequence(*phrase_words(data, offsets), LONGEST))
-                    held += gathered[lang][-1].states()
-                    if held > GATHERED:
-                        yield from send()
-                        held = 0
-        yield from send()
+        shard = TaskContext.get().partitionId() % side
+        for lang, whole in gathered_phrases(batches, GATHERED):
+            for prefix, part in whole.split([r // side for r in state_ranges(whole, side)], side):
+                yield row(lang, prefix, shard, part)
 
     def row(lang, prefix, shard, automaton):
         return pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([prefix], pa.int32()), pa.array([shard], pa.int32()),

@@ -120,7 +120,7 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers.get("up", ())) < n:
-        size = max(n, 2 * SLICE_BYTES)
+        size = 1 << (n - 1).bit_length()
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2 ** 64))):
             table = np.full(size, base, np.uint64)
             table[0] = 1

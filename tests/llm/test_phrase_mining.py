@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -71,3 +72,14 @@ def test_automata_count_every_path():
     asked = [*total, ("zz",), ("a", "zz"), ("a", "b", "zz")]
     columns = [pa.array([p[i] if len(p) > i else None for p in asked], pa.large_string()) for i in range(3)]
     assert whole.weights(columns).tolist() == [total[p] for p in asked]
+
+
+def test_counting_holds_little_memory():
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(20_000)}" for _ in range(1000)) for _ in range(1500)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    tracemalloc.start()
+    words = sum(int(automaton.depths[0][2].sum()) for _, automaton in pm.gathered_phrases([batch], pm.GATHERED))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words == 1_500_000 and peak < 200 << 20
