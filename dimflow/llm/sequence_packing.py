@@ -19,6 +19,7 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ BLOCK_TOKENS = 4_000_000
 # A window with more free tokens than this share of its length is loose.
 LOOSE = 1 / 128
 BATCH_PIECES = 10_000
+MARKS = ".,;:!?"
 
 Piece = tuple[int, int, int]        # document, first token, length
 
@@ -45,11 +47,15 @@ def word_ids(vocabulary: str) -> KnownIds:
     """Ids of words, one map for all tasks of a worker.
 
     The vocabulary drops white space and merges nothing across it, so the ids of
-    a text are those of its words one after another.
+    a text are those of its words one after another. Whether it ignores case and
+    keeps marks at the end of a word apart is asked of its own rules.
     """
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(vocabulary)
-    return KnownIds(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    normal, cut = tokenizer.normalizer, tokenizer.pre_tokenizer
+    return KnownIds(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)],
+                    any_case=normal is not None and normal.normalize_str(ascii_uppercase) == ascii_lowercase,
+                    ends="".join(m for m in MARKS if cut is not None and len(cut.pre_tokenize_str("a" + m)) == 2))
 
 
 class OpenWindows:

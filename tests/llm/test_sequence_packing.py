@@ -37,7 +37,7 @@ def test_every_token_once_with_little_padding(spark):
     plain = Tokenizer.from_file(PATH)
     rng = random.Random(3)
     letters = "abcDEF éüß́  \n\t'.,012😀漢字 "
-    texts = [None, "", " ", "I'm  we'll it's", "<|endoftext|> x", "a" * 5000, "Σ ΑΣ ΣΑ"]
+    texts = [None, "", " ", "One one. ONE, x.. é. A<|endoftext|>. 'S. it's! a1. H\u0331. <|ENDOFTEXT|>?", "I'm  we'll it's", "<|endoftext|> x", "a" * 5000, "Σ ΑΣ ΣΑ"]
     texts += ["".join(rng.choice(letters) for _ in range(rng.choice([5, 200, 3000]))) for _ in range(300)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, length string")
     expected = {i: plain.encode(t or "", add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
@@ -74,3 +74,13 @@ def test_best_fit_equals_a_plain_search():
 def test_odd_tables(spark, rows):
     got = sp.packed_documents(spark.createDataFrame(rows, "doc_id long, text string"), PATH).collect()
     assert sum(r.length for r in got) == (7 if rows else 0)
+
+
+def test_words_in_other_case_or_with_marks_are_not_encoded_again():
+    known = sp.word_ids(open(PATH, encoding="utf-8").read())
+    plain, encoded = known.encode, []
+    fresh = sp.KnownIds(lambda words: encoded.extend(words) or plain(words), any_case=known.any_case, ends=known.ends)
+    words = ["word", "Word", "word.", "WORD,", "word..", "é."]
+    ids = np.frombuffer(fresh.join(words), "<u4").tolist()
+    assert ids == [i for part in plain(words) for i in part]
+    assert sorted(filter(None, encoded)) == sorted(["word", ".", ",", "word..", "é."])
